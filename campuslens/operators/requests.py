@@ -48,3 +48,50 @@ def count_daily_requests(requests: DataFrame, by_dump: bool = True) -> DataFrame
     keys = (["dump_seq"] if by_dump else []) + ROLLUP_KEYS
     return (drop_null_keys(dedupe_requests(requests))
             .groupBy(*keys).agg(F.count("id").alias("requests")))
+
+
+# Sentinel dump number for the stored summary: it folds before any dump.
+STORED = -1
+
+
+def fold_reference(counts: DataFrame, order_col: str = "dump_seq",
+                   keys: list[str] = ROLLUP_KEYS) -> DataFrame:
+    """Fold per-dump counts in dump order with the original merge rule (T1, D6).
+
+    Per key the value starts at its first count; each later count leaves it
+    unchanged when equal to it and is added otherwise.  The counts of one key
+    (at most one per dump) are collected, sorted by dump and folded with
+    ``aggregate``, all inside the JVM.  ``collect_list`` merges partially on
+    the map side, and a key's list is bounded by the number of dumps.
+    """
+    folded = (counts.groupBy(*keys)
+              .agg(F.array_sort(F.collect_list(F.struct(order_col, "requests"))).alias("seq")))
+    first = F.col("seq")[0]["requests"]
+    rest = F.slice("seq", 2, F.size("seq") - 1)
+    value = F.aggregate(
+        rest, first,
+        lambda acc, x: F.when(x["requests"] == acc, acc).otherwise(acc + x["requests"]))
+    return folded.select(*keys, value.cast("bigint").alias("requests"))
+
+
+def fold_additive(counts: DataFrame, keys: list[str] = ROLLUP_KEYS) -> DataFrame:
+    """Add every dump's counts: the result ignores dump order (T1, additive mode)."""
+    return counts.groupBy(*keys).agg(F.sum("requests").cast("bigint").alias("requests"))
+
+
+def merge_counts(stored: DataFrame, new_counts: DataFrame, mode: str = "reference",
+                 keys: list[str] = ROLLUP_KEYS) -> DataFrame:
+    """Fold one or more dumps' counts into a stored summary (T1).
+
+    ``new_counts`` has ``dump_seq`` plus the keys and ``requests``; the stored
+    summary folds first.  In ``reference`` mode a dump whose count equals the
+    stored one changes nothing, so replaying a dump can undercount or
+    overcount; ``additive`` mode always adds.
+    """
+    base = stored.select(F.lit(STORED).alias("dump_seq"), *keys, "requests")
+    merged = base.unionByName(new_counts.select("dump_seq", *keys, "requests"))
+    if mode == "reference":
+        return fold_reference(merged, keys=keys)
+    if mode == "additive":
+        return fold_additive(merged, keys=keys)
+    raise ValueError(f"unknown merge mode {mode!r}")
