@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campuslens.functions.columns import http_status_code, whole_seconds_between
+from campuslens.functions.columns import http_status_code, week_start, whole_seconds_between
+from campuslens.operators.accounts import account_closure, with_lms_ids
 from campuslens.operators.requests import distinct_requests
 from campuslens.sources.tables import Tables
 
@@ -295,3 +296,41 @@ FROM {_DISTINCT} r JOIN course_dim c ON c.id = r.course_id
 LEFT JOIN enrollment_term_dim t ON t.id = c.enrollment_term_id
 GROUP BY ALL
 """
+
+
+def account_weekly_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly requests and users per account, counting every account below it too.
+
+    Requests are folded to (course, week, user) counts, mapped to the course's
+    account, then fanned out along the account closure (one row per ancestor,
+    bounded by the tree's depth) before the final aggregate.
+    """
+    t = Tables(spark, root)
+    folded = (distinct_requests(t.requests).where(F.col("course_id").isNotNull())
+              .groupBy("course_id", week_start("timestamp").alias("week_start"), "user_id")
+              .agg(F.count("*").alias("n")))
+    courses = t.course_dim.select(F.col("id").alias("course_id"),
+                                  F.col("account_id").alias("descendant_id"))
+    closure = with_lms_ids(account_closure(t.account_dim), t.account_dim)
+    return (folded.join(courses, "course_id").join(closure, "descendant_id")
+            .groupBy(F.col("ancestor_lms_id").alias("account_lms_id"), "week_start")
+            .agg(F.sum("n").alias("requests"), F.countDistinct("user_id").alias("users")))
+
+
+ACCOUNT_WEEKLY_REQUESTS_SQL = """
+WITH RECURSIVE walk(descendant_id, ancestor_id, distance) AS (
+  SELECT id, id, 0 FROM account_dim
+  UNION
+  SELECT w.descendant_id, p.id, w.distance + 1
+  FROM walk w JOIN account_dim c ON c.id = w.ancestor_id
+  JOIN account_dim p ON p.id = c.parent_account_id
+  WHERE w.distance < (SELECT count(*) FROM account_dim)),
+closure AS (SELECT DISTINCT descendant_id, ancestor_id FROM walk)
+SELECT a.lms_id AS account_lms_id, CAST(date_trunc('week', r."timestamp") AS DATE) AS week_start,
+       count(*) AS requests, count(DISTINCT r.user_id) AS users
+FROM (SELECT DISTINCT * EXCLUDE (dump_seq) FROM requests WHERE course_id IS NOT NULL) r
+JOIN course_dim c ON c.id = r.course_id
+JOIN closure w ON w.descendant_id = c.account_id
+JOIN account_dim a ON a.id = w.ancestor_id
+GROUP BY ALL
+"""
