@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from campuslens.sources import state
 
@@ -15,15 +14,14 @@ def write_snapshot(spark: SparkSession, df: DataFrame, root: str, table: str) ->
 
     The new rows become a new version that readers switch to only once it
     is complete; an empty dump leaves the previous snapshot in force.  The
-    row count is observed during the write itself, so the data is read once.
-    Returns (rows, written).
+    row count is taken from the written snapshot, which Parquet answers from
+    its file footers without reading the data again.  Returns (rows, written).
     """
     if df.isEmpty():
         return 0, False
-    seen = Observation(f"rows_{table}")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    state.write_state(spark, os.path.join(root, table), observed, applied=[])
-    return int(seen.get["rows"]), True
+    path = os.path.join(root, table)
+    version = state.write_state(spark, path, df, applied=[])
+    return state.read_version(spark, path, version).count(), True
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
