@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Cut the plan's lineage with a checkpoint after this many walk steps.
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 8
 
 
 def parent_links(accounts: DataFrame) -> DataFrame:
@@ -34,11 +34,15 @@ def account_closure(accounts: DataFrame) -> DataFrame:
     found at distance ``d - 1`` by one link and keeps only pairs not seen
     before, so the walk ends after the tree's depth and, if links form a
     cycle, each pair keeps its shortest distance.  Each step is one join of
-    the frontier (at most one row per account) with the links.
+    the frontier (at most one row per account) with the links; the frontier
+    is cached and counted once, so no step recomputes the ones before it,
+    and a checkpoint cuts the plan every few steps.  Account ids are unique,
+    so an account has one parent and the frontier holds at most one pair per
+    descendant.
     """
-    links = parent_links(accounts)
+    links = parent_links(accounts).cache()
     seen = accounts.select(F.col("id").alias("descendant_id"),
-                           F.col("id").alias("ancestor_id"), F.lit(0).alias("distance"))
+                           F.col("id").alias("ancestor_id"), F.lit(0).alias("distance")).cache()
     frontier = seen
     step = 0
     while True:
@@ -46,14 +50,13 @@ def account_closure(accounts: DataFrame) -> DataFrame:
         nxt = (frontier.join(links, frontier["ancestor_id"] == links["child_id"])
                .select("descendant_id", F.col("parent_id").alias("ancestor_id"),
                        (F.col("distance") + 1).alias("distance"))
-               .join(seen, ["descendant_id", "ancestor_id"], "left_anti")
-               .dropDuplicates(["descendant_id", "ancestor_id"]))
-        if step % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-            seen = seen.checkpoint()
-        if nxt.isEmpty():
+               .join(seen, ["descendant_id", "ancestor_id"], "left_anti"))
+        nxt = nxt.checkpoint() if step % CHECKPOINT_EVERY == 0 else nxt.cache()
+        if nxt.count() == 0:
             return seen
         seen = seen.unionByName(nxt)
+        if step % CHECKPOINT_EVERY == 0:
+            seen = seen.checkpoint()
         frontier = nxt
 
 

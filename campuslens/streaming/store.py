@@ -34,9 +34,14 @@ def store_schema(schema: StructType) -> StructType:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; every other partition stays."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    """Replace only the partitions present in ``df``; every other partition stays.
+
+    A ``rebalance`` on the partition columns lets adaptive execution gather
+    each partition's rows into few files, and split a heavy day over several
+    tasks instead of funnelling it through one.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def touched_days(df: DataFrame) -> list[str]:
