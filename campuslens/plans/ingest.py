@@ -11,6 +11,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType)
 
@@ -78,27 +79,47 @@ def refresh_dimensions(spark: SparkSession, dump_root: str, snapshot_root: str |
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 
 
+def same_multiset(left: DataFrame, right: DataFrame) -> tuple[int, int, bool]:
+    """Row counts of both sides, and whether they hold the same rows as multisets.
+
+    One pass: rows are tagged +1 (left) and -1 (right) and summed per distinct
+    row (grouping treats nulls as equal); the sides agree when every sum is 0.
+    Partial aggregation keeps even a much-repeated row to one record per task.
+    """
+    tagged = (left.withColumn("_side", F.lit(1))
+              .unionByName(right.withColumn("_side", F.lit(-1))))
+    cols = [c for c in tagged.columns if c != "_side"]
+    per_row = tagged.groupBy(*cols).agg(
+        F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_l"),
+        F.sum(F.when(F.col("_side") == -1, 1).otherwise(0)).alias("_r"))
+    totals = per_row.agg(F.coalesce(F.sum("_l"), F.lit(0)).alias("l"),
+                         F.coalesce(F.sum("_r"), F.lit(0)).alias("r"),
+                         F.count(F.when(F.col("_l") != F.col("_r"), True)).alias("diff")).first()
+    return int(totals["l"]), int(totals["r"]), totals["diff"] == 0
+
+
 def feather_snapshot_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None,
                                tables: list[str] | None = None) -> DataFrame:
     """Export the snapshot columns of each dimension as Feather and read them back.
 
     One row per table: rows written, rows read, and whether the read-back rows
-    equal the written ones as a multiset (compared by Spark with ``exceptAll``
-    in both directions, nulls and microsecond timestamps included).
+    equal the written ones as a multiset, values, nulls and microsecond
+    timestamps included.  Tables run one after another: Python data sources
+    are looked up from the registering thread only.
     """
     register_feather(spark)
     base = out_dir or work_dir(spark, "feather", fresh=True)
-    results = []
-    for table in tables or DIMENSIONS:
+    names = tables or DIMENSIONS
+
+    def roundtrip(table: str) -> tuple:
         written = read_dimension_dump(spark, root, table)
         target = os.path.join(base, table)
         written.write.format("feather").mode("append").save(target)
         back = spark.read.format("feather").schema(snapshot_schema(table)).load(target)
-        n_written, n_read = written.count(), back.count()
-        same = (n_written == n_read and written.exceptAll(back).isEmpty()
-                and back.exceptAll(written).isEmpty())
-        results.append((table, n_written, n_read, same))
-    return spark.createDataFrame(results, ROUNDTRIP_SCHEMA)
+        n_written, n_read, same = same_multiset(written, back)
+        return table, n_written, n_read, same
+
+    return spark.createDataFrame([roundtrip(t) for t in names], ROUNDTRIP_SCHEMA)
 
 
 def read_request_dumps(spark: SparkSession, path: str, catalog: list[dict[str, str]],

@@ -109,11 +109,11 @@ def _model() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-5,
                            regParam=0.01, elasticNetParam=0.0)])
 
 
-def cross_fitted_risk(features: DataFrame, folds: int = 5, seed: int = 17) -> DataFrame:
+def cross_fitted_risk(features: DataFrame, folds: int = 3, seed: int = 17) -> DataFrame:
     """Out-of-fold probabilities: each fold is scored by a model fitted without it."""
     data = features.withColumn("fold", F.pmod(F.xxhash64("enrollment_id", F.lit(seed)),
                                               F.lit(folds))).checkpoint()
@@ -128,7 +128,7 @@ def cross_fitted_risk(features: DataFrame, folds: int = 5, seed: int = 17) -> Da
     return scored.select("enrollment_id", F.col("label").cast("int"), "risk")
 
 
-def dropout_risk_scores(spark: SparkSession, root: str, folds: int = 5,
+def dropout_risk_scores(spark: SparkSession, root: str, folds: int = 3,
                         seed: int = 17) -> DataFrame:
     """Risk of ending inactive or deleted for each fall student enrollment, in [0, 1]."""
     return cross_fitted_risk(enrollment_features(Tables(spark, root)), folds, seed)

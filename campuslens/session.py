@@ -16,9 +16,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed partitions.
+# partition counts from runtime sizes and splits skewed partitions.  A join
+# side is broadcast only when adaptive execution has measured it below the
+# adaptive threshold; planning-time estimates from compressed file sizes
+# never trigger a broadcast, and any larger side is sort-merge joined.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

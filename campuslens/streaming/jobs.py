@@ -46,9 +46,20 @@ LEDGER_SCHEMA = StructType([
 
 def _run(spark: SparkSession, landing: str, checkpoint: str,
          handler: Callable[[DataFrame, int], None], archive_dir: str | None = None) -> None:
-    """Process every dump now in ``landing``, then stop (``availableNow``)."""
+    """Process every dump now in ``landing``, then stop (``availableNow``).
+
+    Each micro-batch is cached while its handler runs, so the handler's few
+    actions read the new files once.
+    """
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (request_stream(spark, landing, archive_dir).writeStream
-             .foreachBatch(handler)
+             .foreachBatch(cached)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
