@@ -113,6 +113,12 @@ def _model() -> Pipeline:
                            regParam=0.01, elasticNetParam=0.0)])
 
 
+# Decimals of the reported risk.  Spark combines partial gradient sums in
+# task-completion order, which moves the last bits of a fit between runs;
+# six decimals keep reruns with the same seed identical.
+RISK_DECIMALS = 6
+
+
 def cross_fitted_risk(features: DataFrame, folds: int = 3, seed: int = 17) -> DataFrame:
     """Out-of-fold probabilities: each fold is scored by a model fitted without it."""
     data = features.withColumn("fold", F.pmod(F.xxhash64("enrollment_id", F.lit(seed)),
@@ -123,7 +129,8 @@ def cross_fitted_risk(features: DataFrame, folds: int = 3, seed: int = 17) -> Da
             .withColumn("label", F.col("label").cast("double"))
         model = _model().fit(train)
         part = model.transform(data.where(F.col("fold") == k)).select(
-            "enrollment_id", "label", vector_to_array("probability")[1].alias("risk"))
+            "enrollment_id", "label",
+            F.round(vector_to_array("probability")[1], RISK_DECIMALS).alias("risk"))
         scored = part if scored is None else scored.unionByName(part)
     return scored.select("enrollment_id", F.col("label").cast("int"), "risk")
 
