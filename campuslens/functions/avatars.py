@@ -45,12 +45,12 @@ def placeholder_marker(url: Column | str = "avatar_url",
 
 def has_real_avatar(url: Column | str = "avatar_url",
                     markers: tuple[str, ...] = PLACEHOLDER_MARKERS) -> Column:
-    """True when the URL is set and contains none of the markers (P8, D13)."""
+    """True when the URL is set and contains none of the markers."""
     return placeholder_marker(url, markers).isNull()
 
 
 def image_name(sis_id: Column | str, extension: str = PHOTO_EXTENSION) -> Column:
-    """Photo file name: the SIS id followed by the extension; null for a null id (F4)."""
+    """Photo file name: the SIS id followed by the extension; null for a null id."""
     return F.concat(col_or_name(sis_id), F.lit(extension))
 
 
@@ -71,11 +71,11 @@ def file_extension(name: Column | str) -> Column:
 
 
 def media_type(name: Column | str) -> Column:
-    """Media type from the file extension, null when unknown (F5)."""
+    """Media type from the file extension, null when unknown."""
     lookup = F.create_map(*[F.lit(x) for kv in MEDIA_TYPES.items() for x in kv])
     return F.try_element_at(lookup, file_extension(name))
 
 
 def is_allowed_media(mtype: Column) -> Column:
-    """True exactly for the uploadable types; false for unknown ones (P9)."""
+    """True exactly for the uploadable types; false for unknown ones."""
     return F.coalesce(mtype.isin(*ALLOWED_MEDIA_TYPES), F.lit(False))

@@ -16,7 +16,7 @@ def col_or_name(c: Column | str) -> Column:
 
 
 def epoch_if_null(c: Column | str) -> Column:
-    """Replace a null timestamp with the epoch (F1).
+    """Replace a null timestamp with the epoch.
 
     ``fillna`` skips timestamp columns, so this is a ``coalesce`` with a
     ``TIMESTAMP_NTZ`` literal.
@@ -26,12 +26,12 @@ def epoch_if_null(c: Column | str) -> Column:
 
 def latest_login(current: Column | str = "current_login_at",
                  previous: Column | str = "last_login_at") -> Column:
-    """The later of the current and previous sign-in; ``greatest`` skips nulls (F2)."""
+    """The later of the current and previous sign-in; ``greatest`` skips nulls."""
     return F.greatest(col_or_name(current), col_or_name(previous))
 
 
 def date_stamp(run_date: dt.date | dt.datetime) -> str:
-    """``yyyyMMdd`` text of a run date, used to name dated reports (F3)."""
+    """``yyyyMMdd`` text of a run date, used to name dated reports."""
     return run_date.strftime("%Y%m%d")
 
 

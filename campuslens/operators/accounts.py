@@ -18,7 +18,7 @@ def parent_links(accounts: DataFrame) -> DataFrame:
 
 
 def child_accounts(accounts: DataFrame) -> DataFrame:
-    """Direct sub-accounts of every account, one level down (J9)."""
+    """Direct sub-accounts of every account, one level down."""
     parents = accounts.select(F.col("id").alias("parent_id"),
                               F.col("lms_id").alias("parent_lms_id"))
     return (accounts.join(parents, accounts["parent_account_id"] == parents["parent_id"])
@@ -69,5 +69,5 @@ def with_lms_ids(closure: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def lookup_by_lms_id(accounts: DataFrame, ids: list[int]) -> DataFrame:
-    """Accounts with the given public ids, any state (P7)."""
+    """Accounts with the given public ids, any state."""
     return accounts.where(F.col("lms_id").isin(list(ids)))

@@ -38,7 +38,7 @@ def latest_profiles_by_sis(profiles: DataFrame) -> DataFrame:
 
 
 def resolve_roster(roster: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Roster rows with the matching profile's id, name and avatar, and a found flag (J5).
+    """Roster rows with the matching profile's id, name and avatar, and a found flag.
 
     The profile side holds one row per SIS id, so the left join keeps exactly
     one row per roster row.
@@ -51,7 +51,7 @@ def resolve_roster(roster: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def match_available_images(roster: DataFrame, files: DataFrame,
                            extension: str = PHOTO_EXTENSION) -> DataFrame:
-    """Roster rows with the expected photo name, whether the folder has it, and its size (J6).
+    """Roster rows with the expected photo name, whether the folder has it, and its size.
 
     File names are unique in a folder listing, so the left join cannot
     multiply rows.
@@ -64,7 +64,7 @@ def match_available_images(roster: DataFrame, files: DataFrame,
 
 def plan_actions(roster: DataFrame, profiles: DataFrame, files: DataFrame,
                  extension: str = PHOTO_EXTENSION) -> DataFrame:
-    """Label each roster row with the first applicable action (Q5).
+    """Label each roster row with the first applicable action.
 
     ``user_not_found``, ``avatar_exists``, ``image_not_found``,
     ``invalid_mime``, else ``upload``.  Every guard is a column of the same
@@ -83,14 +83,14 @@ def plan_actions(roster: DataFrame, profiles: DataFrame, files: DataFrame,
 
 
 def explode_avatar_options(profiles: DataFrame) -> DataFrame:
-    """One row per avatar option of each profile, with its 0-based position (F7)."""
+    """One row per avatar option of each profile, with its 0-based position."""
     return profiles.select(F.col("id").alias("user_id"), "sis_user_id",
                            F.posexplode("avatar_options").alias("position", "o")) \
         .select("user_id", "sis_user_id", "position", "o.*")
 
 
 def match_avatar_tokens(options: DataFrame, extension: str = PHOTO_EXTENSION) -> DataFrame:
-    """Per user, the token of the last option named like the uploaded photo (J8, D14)."""
+    """Per user, the token of the last option named like the uploaded photo."""
     wanted = options.where(F.col("display_name") == image_name("sis_user_id", extension))
     return wanted.groupBy("user_id", "sis_user_id").agg(
         F.max("position").alias("position"),
@@ -99,7 +99,7 @@ def match_avatar_tokens(options: DataFrame, extension: str = PHOTO_EXTENSION) ->
 
 
 def classify_upload_results(results: DataFrame) -> DataFrame:
-    """Label each upload attempt by its first failed step, or as a success (P10, D15).
+    """Label each upload attempt by its first failed step, or as a success.
 
     ``results`` has one row per attempt with the HTTP status of the upload
     request, of the file transfer, the confirmed file id, and the status of
@@ -115,7 +115,7 @@ def classify_upload_results(results: DataFrame) -> DataFrame:
 
 
 def attach_file_info(results: DataFrame, files: DataFrame) -> DataFrame:
-    """Confirmed uploads with the stored file record of their file id (J7).
+    """Confirmed uploads with the stored file record of their file id.
 
     ``files`` is keyed by ``id``; attempts without a file id keep null fields.
     """

@@ -18,17 +18,17 @@ TEACHING = ("TeacherEnrollment", "TaEnrollment")
 
 
 def filter_active(enrollments: DataFrame) -> DataFrame:
-    """Keep enrollments whose workflow_state is 'active' (P3)."""
+    """Keep enrollments whose workflow_state is 'active'."""
     return enrollments.where(F.col("workflow_state") == ACTIVE)
 
 
 def filter_enrollment_type(enrollments: DataFrame, kind: str = STUDENT) -> DataFrame:
-    """Keep one enrollment type, students by default (P4)."""
+    """Keep one enrollment type, students by default."""
     return enrollments.where(F.col("type") == kind)
 
 
 def terms_with_code(terms: DataFrame, term: str) -> DataFrame:
-    """Term ids whose SIS id equals ``term`` exactly; null SIS ids never match (P5)."""
+    """Term ids whose SIS id equals ``term`` exactly; null SIS ids never match."""
     return terms.where(F.col("sis_source_id") == term).select(F.col("id").alias("term_id"))
 
 
@@ -58,7 +58,7 @@ def term_student_enrollments(enrollments: DataFrame, sections: DataFrame,
 
 
 def join_user_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
-    """Users with each of their logins, one row per login; users without one drop out (J1)."""
+    """Users with each of their logins, one row per login; users without one drop out."""
     u = users.select(F.col("id").alias("user_id"), "name", "sortable_name")
     p = logins.select(F.col("id").alias("login_id"), F.col("user_id").alias("login_user_id"),
                       "sis_user_id", "unique_name", "last_request_at", "last_login_at",
@@ -67,7 +67,7 @@ def join_user_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
 
 
 def join_section_terms(sections: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every section with its term's name, dates and SIS id, null when it has none (J2)."""
+    """Every section with its term's name, dates and SIS id, null when it has none."""
     s = sections.select(F.col("id").alias("section_id"), F.col("name").alias("section_name"),
                         F.col("sis_source_id").alias("section_sis_id"),
                         F.col("enrollment_term_id").alias("section_term_id"))
@@ -77,7 +77,7 @@ def join_section_terms(sections: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def join_enrollment_sections(enrollments: DataFrame, section_terms: DataFrame) -> DataFrame:
-    """Every enrollment with its section and the section's term, nulls when missing (J3)."""
+    """Every enrollment with its section and the section's term, nulls when missing."""
     e = enrollments.select(F.col("id").alias("enrollment_id"), "user_id", "type",
                            "workflow_state", "course_id", "course_section_id",
                            "last_activity_at")

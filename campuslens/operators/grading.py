@@ -30,7 +30,7 @@ def owners(accounts: DataFrame | None = None, courses: DataFrame | None = None)
 def attach_standards(owner_rows: DataFrame, standards: DataFrame,
                      owner_type: str | None = None, id_col: str = "owner_id",
                      type_col: str = "owner_type") -> DataFrame:
-    """One row per owner and owned standard, or one null row for an owner with none (J11).
+    """One row per owner and owned standard, or one null row for an owner with none.
 
     ``owner_type`` fixes the type for every row; otherwise ``type_col`` says it.
     """

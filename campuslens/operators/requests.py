@@ -4,7 +4,7 @@ The log arrives in daily dumps (``dump_seq``).  A dump can repeat a row, and a
 later dump can deliver a row again; two notions of "a request" follow:
 
 * within the rollup, rows equal in every column *including* ``dump_seq`` are
-  one row, so a re-delivery in a later dump counts again (A1);
+  one row, so a re-delivery in a later dump counts again;
 * in the analytic reports, rows equal in every column *except* ``dump_seq``
   are one request, so re-deliveries count once.
 
@@ -21,7 +21,7 @@ ROLLUP_KEYS = ["user_id", "course_id", "timestamp_day"]
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """Drop rows equal in all columns, ``dump_seq`` included (A1); nulls compare equal."""
+    """Drop rows equal in all columns, ``dump_seq`` included; nulls compare equal."""
     return requests.dropDuplicates()
 
 
@@ -36,14 +36,14 @@ def distinct_requests(requests: DataFrame, columns: list[str] | None = None) ->
 
 
 def drop_null_keys(df: DataFrame, keys: list[str] = ROLLUP_KEYS) -> DataFrame:
-    """Drop rows with a null group key; pandas grouping drops them (D4)."""
+    """Drop rows with a null group key; pandas grouping drops them."""
     return df.dropna(subset=keys)
 
 
 def count_daily_requests(requests: DataFrame, by_dump: bool = True) -> DataFrame:
-    """Requests per (dump_seq,) user, course and day after A1 and D4 (A2).
+    """Requests per (dump_seq,) user, course and day, after the merge and the key check.
 
-    ``requests`` counts non-null ids, so a group whose ids are all null has 0 (D5).
+    ``requests`` counts non-null ids, so a group whose ids are all null has 0.
     """
     keys = (["dump_seq"] if by_dump else []) + ROLLUP_KEYS
     return (drop_null_keys(dedupe_requests(requests))
@@ -54,9 +54,9 @@ def count_daily_requests(requests: DataFrame, by_dump: bool = True) -> DataFrame
 STORED = -1
 
 
-def fold_reference(counts: DataFrame, order_col: str = "dump_seq",
+def fold_keep_equal(counts: DataFrame, order_col: str = "dump_seq",
                    keys: list[str] = ROLLUP_KEYS) -> DataFrame:
-    """Fold per-dump counts in dump order with the original merge rule (T1, D6).
+    """Fold per-dump counts in dump order with the keep-equal merge rule.
 
     Per key the value starts at its first count; each later count leaves it
     unchanged when equal to it and is added otherwise.  The counts of one key
@@ -75,23 +75,23 @@ def fold_reference(counts: DataFrame, order_col: str = "dump_seq",
 
 
 def fold_additive(counts: DataFrame, keys: list[str] = ROLLUP_KEYS) -> DataFrame:
-    """Add every dump's counts: the result ignores dump order (T1, additive mode)."""
+    """Add every dump's counts: the result ignores dump order (additive mode)."""
     return counts.groupBy(*keys).agg(F.sum("requests").cast("bigint").alias("requests"))
 
 
-def merge_counts(stored: DataFrame, new_counts: DataFrame, mode: str = "reference",
+def merge_counts(stored: DataFrame, new_counts: DataFrame, mode: str = "keep_equal",
                  keys: list[str] = ROLLUP_KEYS) -> DataFrame:
-    """Fold one or more dumps' counts into a stored summary (T1).
+    """Fold one or more dumps' counts into a stored summary.
 
     ``new_counts`` has ``dump_seq`` plus the keys and ``requests``; the stored
-    summary folds first.  In ``reference`` mode a dump whose count equals the
+    summary folds first.  In ``keep_equal`` mode a dump whose count equals the
     stored one changes nothing, so replaying a dump can undercount or
     overcount; ``additive`` mode always adds.
     """
     base = stored.select(F.lit(STORED).alias("dump_seq"), *keys, "requests")
     merged = base.unionByName(new_counts.select("dump_seq", *keys, "requests"))
-    if mode == "reference":
-        return fold_reference(merged, keys=keys)
+    if mode == "keep_equal":
+        return fold_keep_equal(merged, keys=keys)
     if mode == "additive":
         return fold_additive(merged, keys=keys)
     raise ValueError(f"unknown merge mode {mode!r}")

@@ -2,7 +2,7 @@
 
 The central job, :func:`student_last_activity`, reports for each active
 student of a term the latest SIS id, course activity, request and sign-in,
-keyed by sortable name as the original report was.  The other jobs here are
+keyed by sortable name, the report's long-standing layout.  The other jobs here are
 its building blocks as tables, its by-user correction, and audits of the rows
 it silently drops.
 """
@@ -47,7 +47,7 @@ def _login_summary(logins: DataFrame) -> DataFrame:
 def last_activity_report(enrollments: DataFrame, sections: DataFrame, terms: DataFrame,
                          users: DataFrame, logins: DataFrame, term: str = DEFAULT_TERM,
                          key: str = "sortable_name") -> DataFrame:
-    """The last-activity report over five dimension tables (Q3).
+    """The last-activity report over five dimension tables.
 
     Every output value is a maximum, and a maximum over the enrollment x login
     fan-out equals the maximum of per-user maxima.  So enrollments and logins
@@ -55,7 +55,7 @@ def last_activity_report(enrollments: DataFrame, sections: DataFrame, terms: Dat
     aggregation on the map side), and the joins are one-to-one on user id:
     no fan-out, and a prolific user cannot skew a join.
 
-    ``key='sortable_name'`` merges namesakes as the original report did;
+    ``key='sortable_name'`` merges namesakes, as the name-keyed layout does;
     ``key='user_id'`` keeps them apart.
     """
     selected = term_student_enrollments(enrollments, sections, terms, term)
@@ -133,7 +133,7 @@ def enrollment_activity_detail(spark: SparkSession, root: str,
                                term: str = DEFAULT_TERM) -> DataFrame:
     """The detail rows behind the report: one row per selected enrollment and login.
 
-    Ordered by sortable name, then section SIS id, nulls last (O1).
+    Ordered by sortable name, then section SIS id, nulls last.
     """
     t = Tables(spark, root)
     selected = term_student_enrollments(t.enrollment_dim, t.course_section_dim,
@@ -163,7 +163,7 @@ JOIN pseudonym_dim p ON p.user_id = u.id
 
 
 def user_logins(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's logins, one row per login; users without one are left out (J1)."""
+    """Each user's logins, one row per login; users without one are left out."""
     t = Tables(spark, root)
     return join_user_logins(t.user_dim, t.pseudonym_dim).select(
         "login_id", "user_id", "name", "sortable_name", "sis_user_id", "unique_name",
@@ -178,7 +178,7 @@ FROM user_dim u JOIN pseudonym_dim p ON p.user_id = u.id
 
 
 def section_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Every section with its own term's name, dates and SIS id (J2)."""
+    """Every section with its own term's name, dates and SIS id."""
     t = Tables(spark, root)
     return join_section_terms(t.course_section_dim, t.enrollment_term_dim).select(
         "section_id", "section_name", "section_sis_id", "term_name", "date_start", "date_end",
@@ -193,7 +193,7 @@ FROM course_section_dim s LEFT JOIN enrollment_term_dim t ON t.id = s.enrollment
 
 
 def enrollment_sections(spark: SparkSession, root: str) -> DataFrame:
-    """Every enrollment with its section and the section's term (J3)."""
+    """Every enrollment with its section and the section's term."""
     t = Tables(spark, root)
     joined = join_enrollment_sections(
         t.enrollment_dim, join_section_terms(t.course_section_dim, t.enrollment_term_dim))

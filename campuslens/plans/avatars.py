@@ -1,10 +1,9 @@
 """The profile-photo run as tables: who gets a photo, why not, and what to send.
 
-The original run looked people up and uploaded photos one HTTP call at a
-time.  Here the lookups are joins over the landed roster, the profiles
-fetched from the API and the listing of the photo folder; the decisions are
-one labelled table, and the calls to make are written as an outbox that a
-separate sender works through.
+Rather than one web API call per person, the lookups are joins over the
+landed roster, the profiles fetched from the API and the listing of the photo
+folder; the decisions are one labelled table, and the calls to make are
+written as an outbox that a separate sender works through.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ _LATEST_BY_SIS = """(SELECT * FROM (
 
 
 def resolve_roster(spark: SparkSession, root: str) -> DataFrame:
-    """Each roster row resolved to the latest profile with exactly its SIS id (J5)."""
+    """Each roster row resolved to the latest profile with exactly its SIS id."""
     t = Tables(spark, root)
     return ops.resolve_roster(t.photo_roster, t.user_profiles).select(
         "roster_file", "line_number", "sis_id", "found", "user_id", "name", "avatar_url")
@@ -66,7 +65,7 @@ GROUP BY sis_id
 
 
 def placeholder_avatar_users(spark: SparkSession, root: str) -> DataFrame:
-    """Latest profiles still showing a placeholder picture, with the marker found (P8)."""
+    """Latest profiles still showing a placeholder picture, with the marker found."""
     p = ops.latest_profiles(Tables(spark, root).user_profiles)
     return (p.select(F.col("id").alias("user_id"), "sis_user_id", "avatar_url",
                      placeholder_marker("avatar_url").alias("marker"))
@@ -86,7 +85,7 @@ WHERE marker IS NOT NULL
 
 
 def match_available_images(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each roster row's photo exists under the expected name (J6)."""
+    """Whether each roster row's photo exists under the expected name."""
     t = Tables(spark, root)
     return ops.match_available_images(t.photo_roster, t.photo_files).select(
         "roster_file", "line_number", "sis_id", "expected_name", "found", "size_bytes")
@@ -100,7 +99,7 @@ FROM photo_roster r LEFT JOIN photo_files f ON f.file_name = r.sis_id || '.jpg'
 
 
 def photo_media_types(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of the photo folder with its media type and whether it may be uploaded (F5, P9)."""
+    """Every file of the photo folder with its media type and whether it may be uploaded."""
     f = Tables(spark, root).photo_files
     return f.select("file_name", file_extension("file_name").alias("extension"),
                     media_type("file_name").alias("media_type")) \
@@ -129,7 +128,7 @@ FROM m
 
 def build_image_refs(spark: SparkSession, root: str,
                      base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Photo file name, its URL and the acting-user reference for each roster row (F4)."""
+    """Photo file name, its URL and the acting-user reference for each roster row."""
     r = Tables(spark, root).photo_roster
     name = image_name("sis_id")
     return r.select("roster_file", "line_number", "sis_id", name.alias("image_name"),
@@ -146,7 +145,7 @@ FROM photo_roster
 
 
 def explode_avatar_options(spark: SparkSession, root: str) -> DataFrame:
-    """One row per avatar choice of each user's latest profile (F7)."""
+    """One row per avatar choice of each user's latest profile."""
     p = ops.latest_profiles(Tables(spark, root).user_profiles)
     return ops.explode_avatar_options(p).select(
         "user_id", F.col("position").cast("int"), "type", "display_name", "token", "url")
@@ -162,7 +161,7 @@ FROM (SELECT id, avatar_options, unnest(range(1, len(avatar_options) + 1)) AS i
 
 
 def match_avatar_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """The token of the last avatar choice named like each user's uploaded photo (J8)."""
+    """The token of the last avatar choice named like each user's uploaded photo."""
     p = ops.latest_profiles(Tables(spark, root).user_profiles)
     return ops.match_avatar_tokens(ops.explode_avatar_options(p)).select(
         "user_id", "sis_user_id", F.col("position").cast("int"), "token", "matches")
@@ -184,7 +183,7 @@ GROUP BY user_id, sis_user_id
 
 def photo_run_plan(roster: DataFrame, profiles: DataFrame, files: DataFrame,
                    base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Every roster row with its action and, for uploads, the upload request fields (F8)."""
+    """Every roster row with its action and, for uploads, the upload request fields."""
     planned = ops.plan_actions(roster, profiles, files)
     upload = F.col("action") == "upload"
     return planned.select(
@@ -198,11 +197,11 @@ def photo_run_plan(roster: DataFrame, profiles: DataFrame, files: DataFrame,
 
 def avatar_plan(spark: SparkSession, root: str, roster_path: str | None = None,
                 outbox_dir: str | None = None, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Decide for each roster row whether to upload a photo, or why not (Q5).
+    """Decide for each roster row whether to upload a photo, or why not.
 
     The roster comes from CSV files under ``roster_path`` when given (read as
     text), else from the landed ``photo_roster`` table.  The plan is computed
-    once, written as an outbox partitioned by action (K6), and returned.
+    once, written as an outbox partitioned by action, and returned.
     """
     t = Tables(spark, root)
     roster = scan_roster(spark, roster_path) if roster_path else t.photo_roster
@@ -227,7 +226,7 @@ LEFT JOIN photo_files f ON f.file_name = r.sis_id || '.jpg'
 
 def avatar_upload_outbox(spark: SparkSession, root: str, outbox_dir: str | None = None,
                          base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """One upload request per roster row planned for upload, written as the outbox (F8, K6)."""
+    """One upload request per roster row planned for upload, written as the outbox."""
     t = Tables(spark, root)
     plan = photo_run_plan(t.photo_roster, t.user_profiles, t.photo_files, base_url)
     uploads = plan.where(F.col("action") == "upload").checkpoint()

@@ -1,4 +1,4 @@
-"""Which term is current: names the term export of the request rollup (O4)."""
+"""Which term is current: names the term export of the request rollup."""
 
 from __future__ import annotations
 

@@ -23,7 +23,7 @@ ACADEMIC_LMS_ID = 126
 
 def account_lookup(spark: SparkSession, root: str,
                    ids: tuple[int, ...] = (ROOT_LMS_ID, ACADEMIC_LMS_ID)) -> DataFrame:
-    """Accounts with the given public ids, with their parent's public id (P7)."""
+    """Accounts with the given public ids, with their parent's public id."""
     a = Tables(spark, root).account_dim
     parents = a.select(F.col("id").alias("pid"), F.col("lms_id").alias("parent_lms_id"))
     chosen = lookup_by_lms_id(a, list(ids))
@@ -40,7 +40,7 @@ WHERE a.lms_id IN (1, 126)
 
 
 def child_accounts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Direct sub-accounts of every account (J9)."""
+    """Direct sub-accounts of every account."""
     return child_accounts(Tables(spark, root).account_dim)
 
 
@@ -58,7 +58,7 @@ def _course_terms(t: Tables) -> DataFrame:
 
 
 def account_courses(spark: SparkSession, root: str) -> DataFrame:
-    """Each account's own courses with the term's SIS id (J10)."""
+    """Each account's own courses with the term's SIS id."""
     t = Tables(spark, root)
     accts = t.account_dim.select(F.col("id").alias("aid"), F.col("lms_id").alias("account_lms_id"))
     c = _course_terms(t)
@@ -77,7 +77,7 @@ LEFT JOIN enrollment_term_dim t ON t.id = c.enrollment_term_id
 
 
 def courses_of_term(courses: DataFrame, terms: DataFrame, term: str) -> DataFrame:
-    """Courses whose term's SIS id equals ``term`` exactly (P6)."""
+    """Courses whose term's SIS id equals ``term`` exactly."""
     ids = terms.where(F.col("sis_source_id") == term).select(F.col("id").alias("tid"))
     return courses.join(ids, courses["enrollment_term_id"] == ids["tid"], "left_semi")
 
@@ -97,7 +97,7 @@ WHERE t.sis_source_id = '2021.Fall'
 
 
 def attach_grading_standards(spark: SparkSession, root: str) -> DataFrame:
-    """Standards of every account and course, keeping owners without any (J11)."""
+    """Standards of every account and course, keeping owners without any."""
     t = Tables(spark, root)
     return attach_standards(owners(t.account_dim, t.course_dim), t.grading_standards).select(
         "owner_type", "owner_id", "standard_id", "title")
@@ -120,7 +120,7 @@ def _departments(t: Tables, parent_lms_id: int) -> DataFrame:
 def grading_audit(spark: SparkSession, root: str, term: str = AUDIT_TERM,
                   account_ids: tuple[int, ...] = (ROOT_LMS_ID, ACADEMIC_LMS_ID),
                   parent_lms_id: int = ACADEMIC_LMS_ID) -> DataFrame:
-    """Standards of the named accounts, then of each term course in each department (Q4).
+    """Standards of the named accounts, then of each term course in each department.
 
     Departments are the direct sub-accounts of ``parent_lms_id``; a department
     without courses in the term still gives one row.
@@ -299,7 +299,7 @@ LEFT JOIN grading_standards g ON g.context_type = b.source_type AND g.context_id
 
 
 def catalog_listing(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Every account with its standards, then the first account's first ``n`` courses (Q6).
+    """Every account with its standards, then the first account's first ``n`` courses.
 
     The first account has the smallest public id; its courses are those of
     it and of every account below it, the ``n`` with the smallest public ids,

@@ -37,7 +37,7 @@ ROUNDTRIP_SCHEMA = StructType([
 def read_dimension_dump(spark: SparkSession, dump_root: str, table: str,
                         fmt: str = "parquet", catalog: list[dict[str, str]] | None = None,
                         lenient: bool = False) -> DataFrame:
-    """One dimension dump, read with a declared schema and cut to its allow-list (P1).
+    """One dimension dump, read with a declared schema and cut to its allow-list.
 
     ``fmt='parquet'`` reads ``<dump_root>/<table>.parquet`` by column name;
     ``fmt='tsv'`` reads ``<dump_root>/<table>/`` as dump text bound by the
@@ -58,7 +58,7 @@ def read_dimension_dump(spark: SparkSession, dump_root: str, table: str,
 def refresh_dimensions(spark: SparkSession, dump_root: str, snapshot_root: str | None = None,
                        tables: list[str] | None = None, fmt: str = "parquet",
                        catalogs: dict[str, list[dict[str, str]]] | None = None) -> DataFrame:
-    """Refresh every dimension snapshot from its dump (Q1).
+    """Refresh every dimension snapshot from its dump.
 
     Tables are independent, so their jobs run concurrently from a small
     thread pool; Spark schedules the tasks of all of them on the cluster.
@@ -124,7 +124,7 @@ def feather_snapshot_roundtrip(spark: SparkSession, root: str, out_dir: str | No
 
 def read_request_dumps(spark: SparkSession, path: str, catalog: list[dict[str, str]],
                        lenient: bool = False) -> DataFrame:
-    """Request dumps landed as dump text, typed by the catalog (S1, S2).
+    """Request dumps landed as dump text, typed by the catalog.
 
     ``path`` may hold many dump files or folders; each line is one row.
     """

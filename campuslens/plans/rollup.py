@@ -29,7 +29,7 @@ SUMMARY_SCHEMA = StructType([
 
 
 def dedupe_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    """Request rows with exact repeats (all columns, dump_seq included) merged (A1)."""
+    """Request rows with exact repeats (all columns, dump_seq included) merged."""
     return dedupe_requests(Tables(spark, root).requests).select(
         "id", "timestamp", "timestamp_day", "user_id", "course_id", "url", "session_id",
         "dump_seq")
@@ -42,7 +42,7 @@ FROM (SELECT DISTINCT * FROM requests) r
 
 
 def latest_dump(requests: DataFrame) -> DataFrame:
-    """Rows of the newest dump only (S3).
+    """Rows of the newest dump only.
 
     The greatest ``dump_seq`` is looked up first and applied as a literal, so
     the scan skips every file or row group of older dumps.
@@ -64,7 +64,7 @@ WHERE dump_seq = (SELECT max(dump_seq) FROM requests)
 
 
 def dump_request_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Requests per dump, user, course and day: the rollup's per-dump input (A2)."""
+    """Requests per dump, user, course and day: the rollup's per-dump input."""
     return count_daily_requests(Tables(spark, root).requests).select(
         "dump_seq", *ROLLUP_KEYS, "requests")
 
@@ -93,7 +93,7 @@ FROM ({_DUMP_COUNTS_SQL}) c GROUP BY user_id, course_id, timestamp_day
 
 
 def apply_dumps(spark: SparkSession, requests: DataFrame, state_dir: str,
-                mode: str = "reference") -> tuple[DataFrame, list[int]]:
+                mode: str = "keep_equal") -> tuple[DataFrame, list[int]]:
     """Fold every dump of ``requests`` not yet applied into the stored summary.
 
     Returns the new summary (lazy) and the dump numbers it adds.  Dumps are
@@ -120,7 +120,7 @@ def _run_rollup(spark: SparkSession, root: str, mode: str, state_dir: str | None
         state.write_state(spark, state_dir, summary, done + new_ids)
     version = state.latest_version(spark, state_dir)
     result = state.read_version(spark, state_dir, version)
-    if export_dir is not None or mode == "reference":
+    if export_dir is not None or mode == "keep_equal":
         term = current_term_row(t.enrollment_term_dim, run_date or dt.date.today())
         name_term, name_year = (term or ("", "all"))
         write_term_csv(result, export_dir or work_dir(spark, "exports", fresh=True),
@@ -130,13 +130,13 @@ def _run_rollup(spark: SparkSession, root: str, mode: str, state_dir: str | None
 
 def request_rollup(spark: SparkSession, root: str, state_dir: str | None = None,
                    export_dir: str | None = None, run_date: dt.date | None = None) -> DataFrame:
-    """Daily request counts folded dump by dump with the original merge rule (Q2).
+    """Daily request counts folded dump by dump with the keep-equal merge rule.
 
     Loads the stored summary (or starts empty), applies the new dumps in
     ``dump_seq`` order, writes a new summary version, and exports the full
     summary as ``<term><year>_requests.csv``.
     """
-    return _run_rollup(spark, root, "reference", state_dir, export_dir, run_date)
+    return _run_rollup(spark, root, "keep_equal", state_dir, export_dir, run_date)
 
 
 def request_rollup_additive(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -147,7 +147,7 @@ def request_rollup_additive(spark: SparkSession, root: str, state_dir: str | Non
 
 
 def request_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per dump, rows read and what remains after each step of the rollup (A6)."""
+    """Per dump, rows read and what remains after each step of the rollup."""
     r = Tables(spark, root).requests
     read = r.groupBy("dump_seq").agg(F.count("*").alias("rows_read"))
     keyed = (F.col("user_id").isNotNull() & F.col("course_id").isNotNull()

@@ -38,7 +38,7 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None,
 def write_dated_report(df: DataFrame, directory: str, prefix: str,
                        run_date: dt.date | dt.datetime, key: str,
                        single_file: bool = False) -> str:
-    """Write ``<prefix>_<yyyyMMdd>.csv`` ordered by its group key, key column first (K5)."""
+    """Write ``<prefix>_<yyyyMMdd>.csv`` ordered by its group key, key column first."""
     ordered = df.select(key, *[c for c in df.columns if c != key])
     path = os.path.join(directory, f"{prefix}_{date_stamp(run_date)}.csv")
     return write_csv(ordered, path, sort_by=[key], single_file=single_file)
@@ -46,13 +46,13 @@ def write_dated_report(df: DataFrame, directory: str, prefix: str,
 
 def write_term_csv(df: DataFrame, directory: str, term: str, year: str,
                    keys: list[str], single_file: bool = False) -> str:
-    """Write the full summary as ``<term><year>_requests.csv`` with a header (K4)."""
+    """Write the full summary as ``<term><year>_requests.csv`` with a header."""
     path = os.path.join(directory, f"{term}{year}_requests.csv")
     return write_csv(df, path, sort_by=keys, single_file=single_file)
 
 
 def write_action_outbox(df: DataFrame, path: str, action_col: str = "action") -> str:
-    """Write planned actions as JSON lines partitioned by action (K6).
+    """Write planned actions as JSON lines partitioned by action.
 
     The outbox carries only what each call needs; no credentials are part of
     any row.

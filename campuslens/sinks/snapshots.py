@@ -1,4 +1,4 @@
-"""Dimension snapshots: one versioned Parquet table per dimension (K1)."""
+"""Dimension snapshots: one versioned Parquet table per dimension."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from campuslens.sources import state
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str, table: str) -> tuple[int, bool]:
-    """Replace ``table``'s snapshot with ``df`` unless ``df`` is empty (D11).
+    """Replace ``table``'s snapshot with ``df`` unless ``df`` is empty.
 
     The new rows become a new version that readers switch to only once it
     is complete; an empty dump leaves the previous snapshot in force.  The
@@ -25,7 +25,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, root: str, table: str) ->
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The current snapshot of ``table`` (S4)."""
+    """The current snapshot of ``table``."""
     path = os.path.join(root, table)
     version = state.latest_version(spark, path)
     if version is None:

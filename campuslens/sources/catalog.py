@@ -2,7 +2,7 @@
 
 The export service describes each table as an ordered list of columns with
 a type name.  Dumps carry no header, so columns are bound to these names by
-position, and their types come from this mapping (S2).
+position, and their types come from this mapping.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def load_catalog(spark: SparkSession, path: str, table: str) -> list[dict[str, s
 
 def apply_catalog_types(df: DataFrame, columns: list[dict[str, str]],
                         lenient: bool = False) -> DataFrame:
-    """Name and type a text-typed table from its catalog entries (S2).
+    """Name and type a text-typed table from its catalog entries.
 
     Columns are bound by position.  A value that does not parse fails the job,
     or becomes null when ``lenient``.

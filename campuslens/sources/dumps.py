@@ -34,7 +34,7 @@ DUMP_OPTIONS = {
 def scan_dump(spark: SparkSession, path: str, columns: list[dict[str, str]],
               lenient: bool = False, extra_nulls: tuple[str, ...] = (),
               quote: str = '"') -> DataFrame:
-    """Read a dump with the schema built from its catalog entries (S1, S2).
+    """Read a dump with the schema built from its catalog entries.
 
     Columns are bound by position.  A value that does not parse as its type
     fails the job (``FAILFAST``), or becomes null when ``lenient``.
@@ -53,7 +53,7 @@ def scan_dump(spark: SparkSession, path: str, columns: list[dict[str, str]],
 
 def scan_latest_dump(spark: SparkSession, root: str, table: str,
                      columns: list[dict[str, str]], lenient: bool = False) -> DataFrame:
-    """Only the newest dump of ``table``, landed as ``<root>/<table>/dump_seq=N/`` (S3).
+    """Only the newest dump of ``table``, landed as ``<root>/<table>/dump_seq=N/``.
 
     The greatest sequence number comes from the folder names, so only that
     folder is read.

@@ -19,7 +19,7 @@ ROSTER_OPTIONS = {
 
 
 def scan_roster(spark: SparkSession, path: str) -> DataFrame:
-    """Read roster CSV files with a header, every column as text (S7).
+    """Read roster CSV files with a header, every column as text.
 
     Adds ``roster_file`` (the file's name) and ``line_number`` (the physical
     line of each row, the header being line 1), unless the files carry such
@@ -50,5 +50,5 @@ def scan_roster(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_api_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read landed API pages (JSON objects or arrays of them) with a declared schema (S8)."""
+    """Read landed API pages (JSON objects or arrays of them) with a declared schema."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)

@@ -52,7 +52,7 @@ def applied_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The latest committed table, or an empty one of ``schema`` on the first run (S6)."""
+    """The latest committed table, or an empty one of ``schema`` on the first run."""
     v = latest_version(spark, path)
     if v is None:
         return spark.createDataFrame([], schema)
@@ -61,7 +61,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_state(spark: SparkSession, path: str, df: DataFrame, applied: list[int],
                 partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the next version, recording ``applied`` ids; return its number (K2).
+    """Write ``df`` as the next version, recording ``applied`` ids; return its number.
 
     The data is written first; the marker that makes it visible is written
     only after the write job succeeded.

@@ -13,7 +13,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Load a stored snapshot or landed table (S4).
+    """Load a stored snapshot or landed table.
 
     The scan is lazy: Catalyst prunes it to the columns a job uses and pushes
     the job's filters into the Parquet reader.

@@ -68,7 +68,7 @@ def _run(spark: SparkSession, landing: str, checkpoint: str,
 
 def stream_request_rollup(spark: SparkSession, landing: str, work: str,
                           archive_dir: str | None = None) -> str:
-    """Keep the daily request counts current, additively, as dumps stream in (T2).
+    """Keep the daily request counts current, additively, as dumps stream in.
 
     Each batch folds its dumps' counts into the summary and writes the result
     as a new version that records the batch id; a batch already recorded is

@@ -31,7 +31,7 @@ REQUEST_SCHEMA = StructType([StructField(n, t, True) for n, t in REQUEST_COLUMNS
 
 
 def request_stream(spark: SparkSession, landing: str, archive_dir: str | None = None) -> DataFrame:
-    """Stream new request dump files from ``landing`` with the declared schema (T3).
+    """Stream new request dump files from ``landing`` with the declared schema.
 
     With ``archive_dir`` set, each consumed file is moved there once its
     micro-batch has committed; otherwise input stays where it is.

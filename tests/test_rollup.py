@@ -13,7 +13,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_reference_mode_matches_sql(spark, request, which, scratch):
+def test_keep_equal_mode_matches_sql(spark, request, which, scratch):
     root = request.getfixturevalue(which)
     df = rollup.request_rollup(spark, root, state_dir=os.path.join(scratch, "s"),
                                export_dir=os.path.join(scratch, "x"))
@@ -40,7 +40,7 @@ def test_incremental_equals_one_shot(spark, sf_small, scratch):
     requests = spark.read.parquet(os.path.join(sf_small, "requests.parquet"))
     seqs = sorted(r[0] for r in requests.select("dump_seq").distinct().collect())
     half = seqs[len(seqs) // 2]
-    for mode in ("reference", "additive"):
+    for mode in ("keep_equal", "additive"):
         path = os.path.join(scratch, mode)
         early, ids = rollup.apply_dumps(spark, requests.where(f"dump_seq <= {half}"), path, mode)
         state.write_state(spark, path, early, ids)
@@ -62,20 +62,20 @@ def _dump(spark, seq, n, prefix):
     return count_daily_requests(spark.createDataFrame(rows))
 
 
-@pytest.mark.parametrize("stored,new,reference,additive", [
-    (3, 3, 3, 6),   # equal counts: the reference rule keeps the stored value
+@pytest.mark.parametrize("stored,new,keep_equal,additive", [
+    (3, 3, 3, 6),   # equal counts: the keep-equal rule keeps the stored value
     (3, 2, 5, 5),   # unequal counts add in both modes
 ])
-def test_merge_rule(spark, stored, new, reference, additive):
+def test_merge_rule(spark, stored, new, keep_equal, additive):
     s = _summary(spark, [stored])
     d = _dump(spark, 7, new, "b")
-    assert merge_counts(s, d, "reference").first()["requests"] == reference
+    assert merge_counts(s, d, "keep_equal").first()["requests"] == keep_equal
     assert merge_counts(s, d, "additive").first()["requests"] == additive
 
 
-def test_reference_replay_overcounts(spark):
-    s = merge_counts(_summary(spark, [3]), _dump(spark, 7, 2, "b"), "reference")
-    assert merge_counts(s, _dump(spark, 7, 2, "b"), "reference").first()["requests"] == 7
+def test_keep_equal_replay_overcounts(spark):
+    s = merge_counts(_summary(spark, [3]), _dump(spark, 7, 2, "b"), "keep_equal")
+    assert merge_counts(s, _dump(spark, 7, 2, "b"), "keep_equal").first()["requests"] == 7
 
 
 def test_null_ids_and_keys(spark):
