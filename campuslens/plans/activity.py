@@ -531,3 +531,47 @@ LEFT JOIN enrollment_term_dim ts ON ts.id = s.enrollment_term_id
 LEFT JOIN enrollment_term_dim tc ON tc.id = c.enrollment_term_id
 WHERE s.enrollment_term_id IS NULL OR s.enrollment_term_id <> c.enrollment_term_id
 """
+
+
+def section_activity_summary(spark: SparkSession, root: str, term: str = DEFAULT_TERM,
+                             cutoff: dt.datetime = dt.datetime(2022, 12, 2),
+                             recent_days: int = 7) -> DataFrame:
+    """Per section of ``term``: active students, how many were active recently or never.
+
+    A student counts once per section (distinct user); their latest course
+    activity is the greatest ``last_activity_at`` over their active student
+    enrollments in the section.  ``recent`` means on or after ``cutoff`` minus
+    ``recent_days`` and before ``cutoff``.
+    """
+    t = Tables(spark, root)
+    selected = term_student_enrollments(t.enrollment_dim, t.course_section_dim,
+                                        t.enrollment_term_dim, term)
+    per_student = selected.groupBy("course_section_id", "user_id").agg(
+        F.max("last_activity_at").alias("latest"))
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    start = F.lit(cutoff - dt.timedelta(days=recent_days)).cast("timestamp_ntz")
+    recent = (F.col("latest") >= start) & (F.col("latest") < cut)
+    sections = t.course_section_dim.select(F.col("id").alias("course_section_id"),
+                                           F.col("course_id"), F.col("name").alias("section_name"))
+    return (per_student.groupBy("course_section_id").agg(
+        F.count("*").alias("students"),
+        F.count(F.when(recent, True)).alias("recently_active"),
+        F.count(F.when(F.col("latest").isNull(), True)).alias("never_active"),
+        F.max("latest").alias("latest_activity_at"))
+        .join(sections, "course_section_id")
+        .select(F.col("course_section_id").alias("section_id"), "course_id", "section_name",
+                "students", "recently_active", "never_active", "latest_activity_at"))
+
+
+SECTION_ACTIVITY_SUMMARY_SQL = f"""
+WITH s AS (SELECT course_section_id, user_id, max(last_activity_at) AS latest
+           FROM ({_SELECTED_ENROLLMENTS_SQL}) e GROUP BY course_section_id, user_id)
+SELECT s.course_section_id AS section_id, c.course_id, c.name AS section_name,
+       count(*) AS students,
+       count(*) FILTER (WHERE latest >= TIMESTAMP '2022-11-25 00:00:00'
+                          AND latest < TIMESTAMP '2022-12-02 00:00:00') AS recently_active,
+       count(*) FILTER (WHERE latest IS NULL) AS never_active,
+       max(latest) AS latest_activity_at
+FROM s JOIN course_section_dim c ON c.id = s.course_section_id
+GROUP BY s.course_section_id, c.course_id, c.name
+"""

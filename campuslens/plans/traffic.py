@@ -334,3 +334,45 @@ JOIN closure w ON w.descendant_id = c.account_id
 JOIN account_dim a ON a.id = w.ancestor_id
 GROUP BY ALL
 """
+
+
+def course_weekly_active_students(spark: SparkSession, root: str) -> DataFrame:
+    """Per course and week: requests, and how many of its enrolled students made them.
+
+    A course's students are the distinct users with an active student
+    enrollment in it.  Requests (merged log, non-null course) are folded to
+    (course, week, user) counts before they meet the student list, so the
+    join moves aggregates.
+    """
+    t = Tables(spark, root)
+    folded = (distinct_requests(t.requests).where(F.col("course_id").isNotNull())
+              .groupBy("course_id", week_start("timestamp").alias("week_start"), "user_id")
+              .agg(F.count("*").alias("n")))
+    students = (t.enrollment_dim.where((F.col("workflow_state") == "active")
+                                       & (F.col("type") == "StudentEnrollment"))
+                .select("course_id", "user_id").distinct())
+    enrolled = students.groupBy("course_id").agg(F.count("*").alias("enrolled_students"))
+    marked = folded.join(students.withColumn("is_student", F.lit(True)),
+                         ["course_id", "user_id"], "left")
+    weekly = marked.groupBy("course_id", "week_start").agg(
+        F.sum("n").alias("requests"),
+        F.sum(F.when(F.col("is_student"), F.col("n")).otherwise(0)).alias("student_requests"),
+        F.count(F.when(F.col("is_student"), True)).alias("active_students"))
+    return (weekly.join(enrolled, "course_id", "left")
+            .select("course_id", "week_start", "requests", "student_requests", "active_students",
+                    F.coalesce("enrolled_students", F.lit(0)).alias("enrolled_students")))
+
+
+COURSE_WEEKLY_ACTIVE_STUDENTS_SQL = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (dump_seq) FROM requests WHERE course_id IS NOT NULL),
+st AS (SELECT DISTINCT course_id, user_id FROM enrollment_dim
+       WHERE workflow_state = 'active' AND type = 'StudentEnrollment'),
+en AS (SELECT course_id, count(*) AS enrolled_students FROM st GROUP BY course_id)
+SELECT r.course_id, CAST(date_trunc('week', r."timestamp") AS DATE) AS week_start,
+       count(*) AS requests, count(st.user_id) AS student_requests,
+       count(DISTINCT st.user_id) AS active_students,
+       coalesce(any_value(en.enrolled_students), 0) AS enrolled_students
+FROM r LEFT JOIN st ON st.course_id = r.course_id AND st.user_id = r.user_id
+LEFT JOIN en ON en.course_id = r.course_id
+GROUP BY r.course_id, week_start
+"""

@@ -24,6 +24,7 @@ CASES = [
     (a.user_last_login, a.USER_LAST_LOGIN_SQL),
     (a.activity_request_gap, a.ACTIVITY_REQUEST_GAP_SQL),
     (a.course_term_mismatch, a.COURSE_TERM_MISMATCH_SQL),
+    (a.section_activity_summary, a.SECTION_ACTIVITY_SUMMARY_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (rollup.late_request_rows, rollup.LATE_REQUEST_ROWS_SQL),
     (rollup.redelivered_requests, rollup.REDELIVERED_REQUESTS_SQL),
     (calendar.current_term, calendar.CURRENT_TERM_SQL),
+    (traffic.course_weekly_active_students, traffic.COURSE_WEEKLY_ACTIVE_STUDENTS_SQL),
 ]
 
 
