@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.avatars import (
     PHOTO_EXTENSION, has_real_avatar, image_name, is_allowed_media, media_type)
+from campuslens.functions.records import (
+    UPLOAD_CONFIRMATION, UPLOAD_TICKET, has_field, json_fields)
 
 
 def latest_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -122,3 +124,19 @@ def attach_file_info(results: DataFrame, files: DataFrame) -> DataFrame:
     f = files.select(F.col("id").alias("file_id"), *[F.col(c).alias(f"file_{c}")
                                                      for c in files.columns if c != "id"])
     return results.join(f, "file_id", "left")
+
+
+def read_upload_responses(responses: DataFrame) -> DataFrame:
+    """Upload attempts with the ticket and confirmation bodies parsed.
+
+    ``responses`` holds the HTTP statuses of each step and the raw JSON
+    bodies ``ticket_json`` and ``confirmation_json``; the result adds the
+    upload URL and parameters, and ``file_id`` when the confirmation carries
+    an id, ready for :func:`classify_upload_results`.
+    """
+    ticket = json_fields("ticket_json", UPLOAD_TICKET)
+    confirmation = json_fields("confirmation_json", UPLOAD_CONFIRMATION)
+    return (responses
+            .withColumn("upload_url", ticket["upload_url"])
+            .withColumn("upload_params", ticket["upload_params"])
+            .withColumn("file_id", F.when(has_field(confirmation, "id"), confirmation["id"])))
