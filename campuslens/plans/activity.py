@@ -18,9 +18,9 @@ from campuslens.functions.columns import epoch_if_null, latest_login, whole_seco
 from campuslens.operators.enrollments import (
     STUDENT, TEACHING, join_enrollment_sections, join_section_terms, join_user_logins,
     term_student_enrollments)
-from campuslens.operators.requests import distinct_requests
 from campuslens.session import work_dir
 from campuslens.sinks.files import write_dated_report
+from campuslens.sources.merged import merged_requests
 from campuslens.sources.tables import Tables
 
 DEFAULT_TERM = "2022.Fall"
@@ -292,7 +292,7 @@ def student_request_activity(spark: SparkSession, root: str,
     pairs = (term_student_enrollments(t.enrollment_dim, t.course_section_dim,
                                       t.enrollment_term_dim, term)
              .select("user_id", "course_id").distinct())
-    usage = (distinct_requests(t.requests)
+    usage = (merged_requests(spark, root)
              .where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull())
              .groupBy("user_id", "course_id")
              .agg(F.count("*").alias("requests"),

@@ -3,8 +3,9 @@
 Unless a report says otherwise, a request is a log row with ``dump_seq``
 ignored, and rows equal in every other column are one request, so repeats
 within a dump and re-deliveries in later dumps do not inflate any count.
-Reports that only need distinct counts or maxima skip that merge, because
-duplicates cannot change them.
+Reports read that merged log (see :mod:`campuslens.sources.merged`), built
+once per version of the log's files.  Reports that only need distinct
+counts or maxima read the raw log, because duplicates cannot change them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.columns import http_status_code, week_start, whole_seconds_between
 from campuslens.operators.accounts import account_closure, with_lms_ids
-from campuslens.operators.requests import distinct_requests
+from campuslens.sources.merged import merged_requests
 from campuslens.sources.tables import Tables
 
 # Relative standard deviation asked of the distinct-count sketches; five times
@@ -28,7 +29,7 @@ _DISTINCT = "(SELECT DISTINCT * EXCLUDE (dump_seq) FROM requests)"
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct signed-in users and requests per calendar day of the log."""
-    r = distinct_requests(Tables(spark, root).requests)
+    r = merged_requests(spark, root)
     return r.groupBy("timestamp_day").agg(F.countDistinct("user_id").alias("active_users"),
                                           F.count("*").alias("requests"))
 
@@ -61,7 +62,7 @@ def approx_course_reach(spark: SparkSession, root: str, rsd: float = SKETCH_RSD)
 
 def course_daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Requests, distinct users and sessions, and error responses per course and day."""
-    r = distinct_requests(Tables(spark, root).requests).where(F.col("course_id").isNotNull())
+    r = merged_requests(spark, root).where(F.col("course_id").isNotNull())
     return course_day_counts(r)
 
 
@@ -88,7 +89,7 @@ def top_courses_by_requests(spark: SparkSession, root: str, n: int = 10) -> Data
     Ranking runs over per-(day, course) counts, so a window partition holds one
     day's courses, never its requests.
     """
-    r = distinct_requests(Tables(spark, root).requests, ["timestamp_day", "course_id"])
+    r = merged_requests(spark, root).select("timestamp_day", "course_id")
     counts = (r.where(F.col("course_id").isNotNull())
               .groupBy("timestamp_day", "course_id").agg(F.count("*").alias("requests")))
     w = Window.partitionBy("timestamp_day").orderBy(F.desc("requests"), F.asc("course_id"))
@@ -112,7 +113,7 @@ def heavy_users(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     The top ``n`` come from a distributed top-k (each task keeps its best
     ``n``); the grand total is a scalar subquery, evaluated once.
     """
-    r = distinct_requests(Tables(spark, root).requests, ["user_id", "timestamp_day"])
+    r = merged_requests(spark, root).select("user_id", "timestamp_day")
     total = r.agg(F.count("*")).scalar()
     per_user = (r.where(F.col("user_id").isNotNull()).groupBy("user_id")
                 .agg(F.count("*").alias("requests"),
@@ -135,7 +136,7 @@ ORDER BY requests DESC, user_id LIMIT 20
 
 def hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Requests and distinct users by weekday (1 = Monday) and hour, as stored."""
-    r = distinct_requests(Tables(spark, root).requests, ["timestamp", "user_id"])
+    r = merged_requests(spark, root).select("timestamp", "user_id")
     return (r.select((F.weekday("timestamp") + 1).alias("weekday"),
                      F.hour("timestamp").alias("hour"), "user_id")
             .groupBy("weekday", "hour")
@@ -151,7 +152,7 @@ FROM {_DISTINCT} r GROUP BY ALL
 
 def http_error_rates(spark: SparkSession, root: str) -> DataFrame:
     """Client (4xx) and server (5xx) errors per day and controller."""
-    r = distinct_requests(Tables(spark, root).requests)
+    r = merged_requests(spark, root)
     code = http_status_code()
     return r.groupBy("timestamp_day", "web_application_controller").agg(
         F.count("*").alias("requests"),
@@ -214,7 +215,7 @@ FROM f WHERE bad_user OR bad_course GROUP BY timestamp_day
 
 def masquerade_requests(spark: SparkSession, root: str) -> DataFrame:
     """Who acted as whom: requests where real_user_id differs from user_id."""
-    r = distinct_requests(Tables(spark, root).requests)
+    r = merged_requests(spark, root)
     acting = r.where(F.col("real_user_id").isNotNull()
                      & ~F.col("real_user_id").eqNullSafe(F.col("user_id")))
     return acting.groupBy("real_user_id", "user_id").agg(
@@ -233,7 +234,7 @@ GROUP BY real_user_id, user_id
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """One row per logged session: user, start, end, length, requests, courses."""
-    r = distinct_requests(Tables(spark, root).requests).where(F.col("session_id").isNotNull())
+    r = merged_requests(spark, root).where(F.col("session_id").isNotNull())
     s = r.groupBy("session_id").agg(
         F.max("user_id").alias("user_id"), F.min("timestamp").alias("started_at"),
         F.max("timestamp").alias("ended_at"), F.count("*").alias("requests"),
@@ -260,7 +261,7 @@ def interaction_time_percentiles(spark: SparkSession, root: str,
     ``percentile_approx`` keeps a mergeable quantile summary per group, so
     the shuffle carries summaries, and its answers are values of the group.
     """
-    r = (distinct_requests(Tables(spark, root).requests)
+    r = (merged_requests(spark, root)
          .where(F.col("interaction_micros").isNotNull()))
     q = F.percentile_approx("interaction_micros", [0.5, 0.95, 0.99], accuracy)
     agg = r.groupBy("web_application_controller", "web_application_action").agg(
@@ -277,7 +278,7 @@ def term_daily_requests(spark: SparkSession, root: str) -> DataFrame:
     course and term tables.
     """
     t = Tables(spark, root)
-    folded = (distinct_requests(t.requests).where(F.col("course_id").isNotNull())
+    folded = (merged_requests(spark, root).where(F.col("course_id").isNotNull())
               .groupBy("course_id", "timestamp_day", "user_id").agg(F.count("*").alias("n")))
     courses = t.course_dim.select(F.col("id").alias("course_id"),
                                   F.col("enrollment_term_id").alias("term_id"))
@@ -306,7 +307,7 @@ def account_weekly_requests(spark: SparkSession, root: str) -> DataFrame:
     bounded by the tree's depth) before the final aggregate.
     """
     t = Tables(spark, root)
-    folded = (distinct_requests(t.requests).where(F.col("course_id").isNotNull())
+    folded = (merged_requests(spark, root).where(F.col("course_id").isNotNull())
               .groupBy("course_id", week_start("timestamp").alias("week_start"), "user_id")
               .agg(F.count("*").alias("n")))
     courses = t.course_dim.select(F.col("id").alias("course_id"),
@@ -345,7 +346,7 @@ def course_weekly_active_students(spark: SparkSession, root: str) -> DataFrame:
     join moves aggregates.
     """
     t = Tables(spark, root)
-    folded = (distinct_requests(t.requests).where(F.col("course_id").isNotNull())
+    folded = (merged_requests(spark, root).where(F.col("course_id").isNotNull())
               .groupBy("course_id", week_start("timestamp").alias("week_start"), "user_id")
               .agg(F.count("*").alias("n")))
     students = (t.enrollment_dim.where((F.col("workflow_state") == "active")

@@ -66,3 +66,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times.
+
+    Listing is metadata only; any added, removed or rewritten file changes it.
+    """
+    import hashlib
+
+    fs, p = _fs(spark, path)
+    digest = hashlib.sha1(path.encode())
+    if not fs.exists(p):
+        return digest.hexdigest()
+    files = fs.listFiles(p, True)
+    entries = []
+    while files.hasNext():
+        s = files.next()
+        entries.append(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()
