@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from campuslens.operators.requests import (
-    ROLLUP_KEYS, count_daily_requests, dedupe_requests, merge_counts)
+    ROLLUP_KEYS, count_daily_requests, drop_null_keys, merge_counts)
 from campuslens.plans.calendar import current_term_row
 from campuslens.session import work_dir
 from campuslens.sinks.files import write_term_csv
 from campuslens.sources import state
+from campuslens.sources.merged import deduped_dumps
 from campuslens.sources.tables import Tables
 
 SUMMARY_SCHEMA = StructType([
@@ -30,7 +31,7 @@ SUMMARY_SCHEMA = StructType([
 
 def dedupe_requests_job(spark: SparkSession, root: str) -> DataFrame:
     """Request rows with exact repeats (all columns, dump_seq included) merged."""
-    return dedupe_requests(Tables(spark, root).requests).select(
+    return deduped_dumps(spark, root).select(
         "id", "timestamp", "timestamp_day", "user_id", "course_id", "url", "session_id",
         "dump_seq")
 
@@ -65,8 +66,8 @@ WHERE dump_seq = (SELECT max(dump_seq) FROM requests)
 
 def dump_request_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per dump, user, course and day: the rollup's per-dump input."""
-    return count_daily_requests(Tables(spark, root).requests).select(
-        "dump_seq", *ROLLUP_KEYS, "requests")
+    return (drop_null_keys(deduped_dumps(spark, root))
+            .groupBy("dump_seq", *ROLLUP_KEYS).agg(F.count("id").alias("requests")))
 
 
 _DUMP_COUNTS_SQL = """
@@ -152,7 +153,7 @@ def request_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     read = r.groupBy("dump_seq").agg(F.count("*").alias("rows_read"))
     keyed = (F.col("user_id").isNotNull() & F.col("course_id").isNotNull()
              & F.col("timestamp_day").isNotNull())
-    d = dedupe_requests(r).groupBy("dump_seq").agg(
+    d = deduped_dumps(spark, root).groupBy("dump_seq").agg(
         F.count("*").alias("distinct_rows"),
         F.count(F.when(keyed, True)).alias("keyed_rows"),
         F.count(F.when(keyed & F.col("id").isNotNull(), True)).alias("counted_requests"),
@@ -183,7 +184,7 @@ def late_request_rows(spark: SparkSession, root: str) -> DataFrame:
     Rows are folded to (dump, day) counts first; the per-dump window then
     spans at most one row per calendar day.
     """
-    r = (dedupe_requests(Tables(spark, root).requests)
+    r = (deduped_dumps(spark, root)
          .where(F.col("timestamp_day").isNotNull())
          .groupBy("dump_seq", "timestamp_day").agg(F.count("*").alias("rows")))
     day = F.to_date("timestamp_day")

@@ -1,17 +1,25 @@
-"""The merged request log: each logged request once, partitioned by day.
-
-Analytic reports count a request once however many dumps deliver it, which
-takes a shuffle of whole rows.  Rather than repeat that shuffle in every
-report, the log is merged once per version of its files into a table
-partitioned by ``timestamp_day`` under the shared work folder, and reports
-read that table (pruning days where they filter on them).  The table is
-keyed by a fingerprint of the source files, so new or rewritten dumps yield
-a fresh merge; it is written as a versioned table, so a failed or concurrent
-build never leaves a half-written table in use.
+"""Merged forms of the request log, materialized once per version of its files.
+
+Counting each logged request once takes a shuffle of whole rows.  Rather
+than repeat that shuffle in every report, the log is merged once into a
+partitioned table under the shared work folder, and reports read that table
+(pruning partitions where they filter on them).  Two forms exist:
+
+* :func:`merged_requests`: rows equal in every column but ``dump_seq`` are
+  one request (re-deliveries count once), partitioned by ``timestamp_day``;
+* :func:`deduped_dumps`: rows equal in every column, ``dump_seq`` included,
+  are one row (a re-delivery in a later dump stays), partitioned by
+  ``dump_seq``.
+
+Each is keyed by a fingerprint of the source files, so new or rewritten
+dumps yield a fresh build, and written as a versioned table, so a failed or
+concurrent build never leaves a half-written table in use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,16 +33,28 @@ def merge_request_log(requests: DataFrame) -> DataFrame:
     return requests.drop("dump_seq").dropDuplicates()
 
 
-def merged_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The merged log of ``<root>/requests.parquet``, built on first use."""
+def _materialized(spark: SparkSession, root: str, name: str,
+                  build: Callable[[DataFrame], DataFrame], partition_by: str,
+                  keep_dump_seq: bool) -> DataFrame:
     source = table_path(root, "requests")
     raw = spark.read.parquet(source)
-    schema = StructType([f for f in raw.schema.fields if f.name != "dump_seq"])
-    path = work_dir(spark, "merged_requests", source=fs.fingerprint(spark, source))
+    schema = StructType([f for f in raw.schema.fields
+                         if keep_dump_seq or f.name != "dump_seq"])
+    path = work_dir(spark, name, source=fs.fingerprint(spark, source))
     version = state.latest_version(spark, path)
     if version is None:
-        merged = merge_request_log(raw).hint("rebalance", "timestamp_day")
-        version = state.write_state(spark, path, merged, applied=[],
-                                    partition_by=["timestamp_day"])
-    data = state.version_dir(path, version) + "/data"
-    return spark.read.schema(schema).parquet(data)
+        table = build(raw).hint("rebalance", partition_by)
+        version = state.write_state(spark, path, table, applied=[], partition_by=[partition_by])
+    return spark.read.schema(schema).parquet(state.version_dir(path, version) + "/data")
+
+
+def merged_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged request of ``<root>/requests.parquet`` once, built on first use."""
+    return _materialized(spark, root, "merged_requests", merge_request_log,
+                         "timestamp_day", keep_dump_seq=False)
+
+
+def deduped_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """Each dump's rows with exact repeats merged, built on first use."""
+    return _materialized(spark, root, "deduped_dumps", lambda r: r.dropDuplicates(),
+                         "dump_seq", keep_dump_seq=True)
