@@ -15,13 +15,23 @@ def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.date | dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a wall-clock time.
+
+    Built from text, so no session or machine time zone can shift it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_if_null(c: Column | str) -> Column:
     """Replace a null timestamp with the epoch.
 
     ``fillna`` skips timestamp columns, so this is a ``coalesce`` with a
     ``TIMESTAMP_NTZ`` literal.
     """
-    return F.coalesce(col_or_name(c), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.coalesce(col_or_name(c), ntz_literal(EPOCH))
 
 
 def latest_login(current: Column | str = "current_login_at",

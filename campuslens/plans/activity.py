@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.functions.columns import epoch_if_null, latest_login, whole_seconds_between
+from campuslens.functions.columns import (
+    epoch_if_null, latest_login, ntz_literal, whole_seconds_between)
 from campuslens.operators.enrollments import (
     STUDENT, TEACHING, join_enrollment_sections, join_section_terms, join_user_logins,
     term_student_enrollments)
@@ -244,7 +245,7 @@ def inactive_students(spark: SparkSession, root: str, term: str = DEFAULT_TERM,
     """Active students of ``term`` not seen since ``cutoff``, or never seen at all."""
     seen = _last_seen(spark, root, term).select(
         "user_id", F.greatest("last_activity_at", "last_request_at").alias("last_seen"))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     return (seen.where(F.col("last_seen").isNull() | (F.col("last_seen") < cut))
             .select("user_id", "last_seen", F.col("last_seen").isNull().alias("never_seen")))
 
@@ -548,8 +549,8 @@ def section_activity_summary(spark: SparkSession, root: str, term: str = DEFAULT
                                         t.enrollment_term_dim, term)
     per_student = selected.groupBy("course_section_id", "user_id").agg(
         F.max("last_activity_at").alias("latest"))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    start = F.lit(cutoff - dt.timedelta(days=recent_days)).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
+    start = ntz_literal(cutoff - dt.timedelta(days=recent_days))
     recent = (F.col("latest") >= start) & (F.col("latest") < cut)
     sections = t.course_section_dim.select(F.col("id").alias("course_section_id"),
                                            F.col("course_id"), F.col("name").alias("section_name"))

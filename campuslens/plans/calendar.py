@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.functions.columns import split_term_code
+from campuslens.functions.columns import ntz_literal, split_term_code
 from campuslens.sources.tables import Tables
 
 DEFAULT_RUN_DATE = dt.datetime(2022, 10, 15)
@@ -19,8 +19,7 @@ def current_term_of(terms: DataFrame, run_date: dt.date | dt.datetime) -> DataFr
     At most one row; the year and term are the parts of the SIS id around its
     first '.'.
     """
-    when = F.lit(run_date if isinstance(run_date, dt.datetime)
-                 else dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz")
+    when = ntz_literal(run_date)
     candidates = terms.where(F.col("date_start").isNotNull() & F.col("date_end").isNotNull()
                              & (F.col("date_start") <= when) & (when <= F.col("date_end")))
     year, term = split_term_code("sis_source_id")

@@ -46,3 +46,16 @@ def test_last_activity_plan_has_no_python(spark, sf_small):
     plan = a.student_last_activity_by_user(spark, sf_small)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("job,sql", [
+    (a.student_last_activity, a.STUDENT_LAST_ACTIVITY_SQL),
+    (a.inactive_students, a.INACTIVE_STUDENTS_SQL),
+    (a.section_activity_summary, a.SECTION_ACTIVITY_SUMMARY_SQL),
+], ids=["last_activity", "inactive", "section_summary"])
+def test_results_ignore_session_time_zone(spark, sf_mid, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, sf_mid), sf_mid, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
