@@ -506,8 +506,8 @@ def course_term_mismatch(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     courses = t.course_dim.select(F.col("id").alias("course_id"),
                                   F.col("enrollment_term_id").alias("course_term_id"))
-    section_codes = t.enrollment_term_dim.select(F.col("id").alias("section_term_id"),
-                                                 F.col("sis_source_id").alias("section_term_sis_id"))
+    section_codes = t.enrollment_term_dim.select(
+        F.col("id").alias("section_term_id"), F.col("sis_source_id").alias("section_term_sis_id"))
     course_codes = t.enrollment_term_dim.select(F.col("id").alias("course_term_id"),
                                                 F.col("sis_source_id").alias("course_term_sis_id"))
     s = (t.course_section_dim.select(F.col("id").alias("section_id"), "course_id",

@@ -237,7 +237,8 @@ def account_subtree(spark: SparkSession, root: str) -> DataFrame:
 ACCOUNT_SUBTREE_SQL = _WALK_SQL + """
 SELECT a.lms_id AS ancestor_lms_id, d.lms_id AS descendant_lms_id,
        CAST(c.distance AS INTEGER) AS distance
-FROM closure c JOIN account_dim a ON a.id = c.ancestor_id JOIN account_dim d ON d.id = c.descendant_id
+FROM closure c JOIN account_dim a ON a.id = c.ancestor_id
+JOIN account_dim d ON d.id = c.descendant_id
 """
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.operators.enrollments import STUDENT
+from campuslens.sources.merged import merged_requests
 from campuslens.sources.tables import Tables
 
 FALL_TERMS = ("2022.Fall", "2022.FallLS")
@@ -32,12 +33,14 @@ def _days_between(later, earlier):
     return F.datediff(later, earlier).cast("double")
 
 
-def enrollment_features(t: Tables, terms: tuple[str, ...] = FALL_TERMS) -> DataFrame:
+def enrollment_features(t: Tables, requests: DataFrame,
+                        terms: tuple[str, ...] = FALL_TERMS) -> DataFrame:
     """One row per fall student enrollment: label and numeric features.
 
     Features never read ``workflow_state``, ``completed_at`` or ``updated_at``
-    of the enrollment.  Requests are folded to one row per (user, course) and
-    logins to one row per user before they meet the enrollments.
+    of the enrollment.  ``requests`` is the merged request log; it is folded
+    to one row per (user, course) and logins to one row per user before they
+    meet the enrollments.
     """
     term_rows = (t.enrollment_term_dim.where(F.col("sis_source_id").isin(*terms))
                  .select(F.col("id").alias("term_id"), "date_start", "date_end"))
@@ -49,14 +52,14 @@ def enrollment_features(t: Tables, terms: tuple[str, ...] = FALL_TERMS) -> DataF
          .select(F.col("id").alias("enrollment_id"), "user_id", "course_id", "course_section_id",
                  "created_at", "self_enrolled", "last_activity_at", "sis_source_id", "role_id",
                  "date_start", "date_end", "workflow_state"))
-    usage = (t.requests.where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull())
+    usage = (requests.where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull())
              .groupBy("user_id", "course_id")
              .agg(F.count("*").alias("req"), F.countDistinct("timestamp_day").alias("req_days"),
                   F.countDistinct("session_id").alias("req_sessions"),
                   F.max("timestamp").alias("req_last"), F.min("timestamp").alias("req_first"),
                   F.count(F.when(F.col("web_application_action") == "create", True))
                   .alias("req_create")))
-    overall = (t.requests.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    overall = (requests.where(F.col("user_id").isNotNull()).groupBy("user_id")
                .agg(F.count("*").alias("user_req"),
                     F.countDistinct("course_id").alias("user_courses")))
     logins = t.pseudonym_dim.groupBy("user_id").agg(
@@ -138,7 +141,8 @@ def cross_fitted_risk(features: DataFrame, folds: int = 3, seed: int = 17) -> Da
 def dropout_risk_scores(spark: SparkSession, root: str, folds: int = 3,
                         seed: int = 17) -> DataFrame:
     """Risk of ending inactive or deleted for each fall student enrollment, in [0, 1]."""
-    return cross_fitted_risk(enrollment_features(Tables(spark, root)), folds, seed)
+    features = enrollment_features(Tables(spark, root), merged_requests(spark, root))
+    return cross_fitted_risk(features, folds, seed)
 
 
 # The scored rows and their labels (the risk itself has no fixed value).

@@ -192,7 +192,8 @@ def request_orphans(spark: SparkSession, root: str) -> DataFrame:
     return flagged.groupBy("timestamp_day").agg(
         F.sum(F.when(F.col("bad_user"), F.col("n")).otherwise(0)).alias("unknown_user_rows"),
         F.sum(F.when(F.col("bad_course"), F.col("n")).otherwise(0)).alias("unknown_course_rows"),
-        F.countDistinct(F.when(F.col("bad_user"), F.col("user_id"))).alias("distinct_unknown_users"),
+        F.countDistinct(F.when(F.col("bad_user"), F.col("user_id")))
+        .alias("distinct_unknown_users"),
         F.countDistinct(F.when(F.col("bad_course"), F.col("course_id")))
         .alias("distinct_unknown_courses"))
 
@@ -202,7 +203,8 @@ WITH f AS (
   SELECT r.timestamp_day, r.user_id, r.course_id,
          r.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM user_dim u WHERE u.id = r.user_id)
            AS bad_user,
-         r.course_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM course_dim c WHERE c.id = r.course_id)
+         r.course_id IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM course_dim c WHERE c.id = r.course_id)
            AS bad_course
   FROM requests r)
 SELECT timestamp_day, count(*) FILTER (WHERE bad_user) AS unknown_user_rows,

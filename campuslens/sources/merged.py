@@ -45,7 +45,7 @@ def _materialized(spark: SparkSession, root: str, name: str,
     if version is None:
         table = build(raw).hint("rebalance", partition_by)
         version = state.write_state(spark, path, table, applied=[], partition_by=[partition_by])
-    return spark.read.schema(schema).parquet(state.version_dir(path, version) + "/data")
+    return state.read_version(spark, path, version, schema)
 
 
 def merged_requests(spark: SparkSession, root: str) -> DataFrame:

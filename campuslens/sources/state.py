@@ -2,18 +2,23 @@
 
 Layout::
 
-    <path>/v=00000001/data/      Parquet rows of the table
-    <path>/v=00000001/_COMMITTED JSON: the ids (dumps or batches) applied so far
+    <path>/v=00000001/<write id>/ Parquet rows of the table
+    <path>/v=00000001/_COMMITTED  JSON: the data folder, and the ids (dumps or
+                                  batches) applied so far
 
 Readers take the highest version that has its marker, so a crash mid-write
 leaves the previous version in force, and a job never overwrites the folder
-it is reading from.  Old versions stay until a retention job removes them.
+it is reading from.  Every write gets a folder of its own, so two writers
+racing for the same version number each leave a complete table and the
+marker written last decides.  Old versions stay until a retention job
+removes them.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,13 +47,21 @@ def version_dir(path: str, version: int) -> str:
     return os.path.join(path, f"v={version:08d}")
 
 
+def _meta(spark: SparkSession, path: str, version: int) -> dict:
+    return json.loads(fs.read_text(spark, os.path.join(version_dir(path, version), MARKER)))
+
+
 def applied_ids(spark: SparkSession, path: str) -> list[int]:
     """Ids recorded with the latest committed version; empty before the first write."""
     v = latest_version(spark, path)
     if v is None:
         return []
-    meta = json.loads(fs.read_text(spark, os.path.join(version_dir(path, v), MARKER)))
-    return list(meta.get("applied", []))
+    return list(_meta(spark, path, v).get("applied", []))
+
+
+def data_dir(spark: SparkSession, path: str, version: int) -> str:
+    """The folder holding the rows of a committed version."""
+    return os.path.join(version_dir(path, version), _meta(spark, path, version)["data"])
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -56,7 +69,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     v = latest_version(spark, path)
     if v is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(version_dir(path, v), "data"))
+    return spark.read.schema(schema).parquet(data_dir(spark, path, v))
 
 
 def write_state(spark: SparkSession, path: str, df: DataFrame, applied: list[int],
@@ -69,14 +82,18 @@ def write_state(spark: SparkSession, path: str, df: DataFrame, applied: list[int
     current = latest_version(spark, path)
     version = 1 if current is None else current + 1
     target = version_dir(path, version)
-    writer = df.write.mode("overwrite")
+    folder = f"data-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(target, "data"))
+    writer.parquet(os.path.join(target, folder))
     fs.write_text(spark, os.path.join(target, MARKER),
-                  json.dumps({"applied": sorted(set(int(i) for i in applied))}))
+                  json.dumps({"data": folder, "applied": sorted(set(int(i) for i in applied))}))
     return version
 
 
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(version_dir(path, version), "data"))
+def read_version(spark: SparkSession, path: str, version: int,
+                 schema: StructType | None = None) -> DataFrame:
+    """The rows of one committed version, with a declared schema when given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(data_dir(spark, path, version))

@@ -5,6 +5,10 @@ source remembers which files it has consumed, and each batch's writes are
 idempotent (see :mod:`campuslens.streaming.store` and
 :mod:`campuslens.sources.state`), so a replayed batch changes nothing.
 Nothing is dropped for lateness: a late row updates its own day.
+
+Each job returns the folder of its output table.  By default it processes
+every dump present and returns; with ``every`` (such as ``"10 minutes"``) it
+keeps running in the background (see ``spark.streams.active``).
 """
 
 from __future__ import annotations
@@ -45,11 +49,15 @@ LEDGER_SCHEMA = StructType([
 
 
 def _run(spark: SparkSession, landing: str, checkpoint: str,
-         handler: Callable[[DataFrame, int], None], archive_dir: str | None = None) -> None:
-    """Process every dump now in ``landing``, then stop (``availableNow``).
-
-    Each micro-batch is cached while its handler runs, so the handler's few
-    actions read the new files once.
+         handler: Callable[[DataFrame, int], None], archive_dir: str | None = None,
+         every: str | None = None):
+    """Process the dumps in ``landing``.
+
+    By default every dump present is processed and the call returns when done
+    (``availableNow``), which suits a nightly schedule.  With ``every`` (such
+    as ``"10 minutes"``) the job keeps running and the started query is
+    returned.  Each micro-batch is cached while its handler runs, so the
+    handler's few actions read the new files once.
     """
     def cached(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -58,16 +66,18 @@ def _run(spark: SparkSession, landing: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    query = (request_stream(spark, landing, archive_dir).writeStream
-             .foreachBatch(cached)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (request_stream(spark, landing, archive_dir).writeStream
+              .foreachBatch(cached)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def stream_request_rollup(spark: SparkSession, landing: str, work: str,
-                          archive_dir: str | None = None) -> str:
+                          archive_dir: str | None = None, every: str | None = None) -> str:
     """Keep the daily request counts current, additively, as dumps stream in.
 
     Each batch folds its dumps' counts into the summary and writes the result
@@ -84,7 +94,7 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
         state.write_state(spark, summary_dir, merged,
                           state.applied_ids(spark, summary_dir) + [batch_id])
 
-    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir)
+    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return summary_dir
 
 
@@ -94,7 +104,7 @@ def read_rollup(spark: SparkSession, summary_dir: str) -> DataFrame:
 
 def _recompute_days(spark: SparkSession, landing: str, work: str,
                     compute: Callable[[DataFrame], DataFrame], result_name: str,
-                    archive_dir: str | None) -> str:
+                    archive_dir: str | None, every: str | None) -> str:
     """Shared shape of day-keyed streams: store new requests, recompute touched days."""
     store_dir = os.path.join(work, "requests")
     result_dir = os.path.join(work, result_name)
@@ -105,26 +115,27 @@ def _recompute_days(spark: SparkSession, landing: str, work: str,
             merged = read_store(spark, store_dir, batch.schema, days).drop("batch_id")
             write_partitions(compute(merged), result_dir, ["timestamp_day"])
 
-    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir)
+    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return result_dir
 
 
 def stream_daily_active_users(spark: SparkSession, landing: str, work: str,
-                              archive_dir: str | None = None) -> str:
+                              archive_dir: str | None = None, every: str | None = None) -> str:
     """Distinct users and requests per day, kept current with late rows updating old days."""
     def compute(merged: DataFrame) -> DataFrame:
         return merged.groupBy("timestamp_day").agg(
             F.countDistinct("user_id").alias("active_users"), F.count("*").alias("requests"))
-    return _recompute_days(spark, landing, work, compute, "daily_active_users", archive_dir)
+    return _recompute_days(spark, landing, work, compute, "daily_active_users", archive_dir,
+                           every)
 
 
 def stream_course_daily_engagement(spark: SparkSession, landing: str, work: str,
-                                   archive_dir: str | None = None) -> str:
+                                   archive_dir: str | None = None, every: str | None = None) -> str:
     """Per-course daily requests, users, sessions and errors, upserted by day."""
     def compute(merged: DataFrame) -> DataFrame:
         return course_day_counts(merged.where(F.col("course_id").isNotNull()))
     return _recompute_days(spark, landing, work, compute, "course_daily_engagement",
-                           archive_dir)
+                           archive_dir, every)
 
 
 def read_day_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -168,7 +179,7 @@ def merge_last_requests(stored: DataFrame, update: DataFrame) -> DataFrame:
 
 
 def stream_last_request_per_user(spark: SparkSession, landing: str, work: str,
-                                 archive_dir: str | None = None) -> str:
+                                 archive_dir: str | None = None, every: str | None = None) -> str:
     """Upsert each user's latest request, its course, request count and dump range."""
     store_dir = os.path.join(work, "requests")
     table_dir = os.path.join(work, "last_request_per_user")
@@ -182,7 +193,7 @@ def stream_last_request_per_user(spark: SparkSession, landing: str, work: str,
         state.write_state(spark, table_dir, merged,
                           state.applied_ids(spark, table_dir) + [batch_id])
 
-    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir)
+    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return table_dir
 
 
@@ -191,7 +202,7 @@ def read_last_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_dump_ledger(spark: SparkSession, landing: str, work: str,
-                       archive_dir: str | None = None) -> str:
+                       archive_dir: str | None = None, every: str | None = None) -> str:
     """Record each consumed dump with its row counts and day range.
 
     A dump is recorded in the same batch that consumed it, by overwriting its
@@ -216,7 +227,7 @@ def stream_dump_ledger(spark: SparkSession, landing: str, work: str,
         write_partitions(entries.select("rows", "distinct_rows", "first_day", "last_day",
                                         "batch_id", "dump_seq"), ledger_dir, ["dump_seq"])
 
-    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir)
+    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return ledger_dir
 
 

@@ -84,3 +84,17 @@ def test_archive_retires_consumed_files(spark, scratch):
     jobs.stream_dump_ledger(spark, landing, work, archive_dir=archive)
     archived = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".parquet")]
     assert archived
+
+
+def test_continuous_mode_picks_up_new_dumps(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
+    path = jobs.stream_request_rollup(spark, landing, work, every="1 second")
+    query = [q for q in spark.streams.active][0]
+    try:
+        query.processAllAvailable()
+        _land(spark, _rows(spark, [("b", "2022-09-01", 1, 7, 2)]), landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r.requests for r in jobs.read_rollup(spark, path).collect()] == [2]
