@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.session import checkpointed
+
 # Cut the plan's lineage with a checkpoint after this many walk steps.
 CHECKPOINT_EVERY = 8
 
@@ -51,12 +53,12 @@ def account_closure(accounts: DataFrame) -> DataFrame:
                .select("descendant_id", F.col("parent_id").alias("ancestor_id"),
                        (F.col("distance") + 1).alias("distance"))
                .join(seen, ["descendant_id", "ancestor_id"], "left_anti"))
-        nxt = nxt.checkpoint() if step % CHECKPOINT_EVERY == 0 else nxt.cache()
+        nxt = checkpointed(nxt) if step % CHECKPOINT_EVERY == 0 else nxt.cache()
         if nxt.count() == 0:
             return seen
         seen = seen.unionByName(nxt)
         if step % CHECKPOINT_EVERY == 0:
-            seen = seen.checkpoint()
+            seen = checkpointed(seen)
         frontier = nxt
 
 

@@ -19,7 +19,7 @@ from campuslens.functions.columns import (
 from campuslens.operators.enrollments import (
     STUDENT, TEACHING, join_enrollment_sections, join_section_terms, join_user_logins,
     term_student_enrollments)
-from campuslens.session import work_dir
+from campuslens.session import checkpointed, work_dir
 from campuslens.sinks.files import write_dated_report
 from campuslens.sources.merged import merged_requests
 from campuslens.sources.tables import Tables
@@ -87,7 +87,7 @@ def student_last_activity(spark: SparkSession, root: str, term: str = DEFAULT_TE
     t = Tables(spark, root)
     report = last_activity_report(t.enrollment_dim, t.course_section_dim,
                                   t.enrollment_term_dim, t.user_dim, t.pseudonym_dim, term)
-    report = report.checkpoint()
+    report = checkpointed(report)
     directory = report_dir or work_dir(spark, "reports", fresh=True)
     write_dated_report(report, directory, "last_activity", run_date or dt.date.today(),
                        key="sortable_name")

@@ -15,7 +15,7 @@ from campuslens.functions.avatars import (
     DEFAULT_BASE_URL, UPLOAD_FOLDER, as_user_ref, file_extension, image_name, image_url,
     is_allowed_media, media_type, placeholder_marker)
 from campuslens.operators import avatars as ops
-from campuslens.session import work_dir
+from campuslens.session import checkpointed, work_dir
 from campuslens.sinks.files import write_action_outbox
 from campuslens.sources.records import scan_roster
 from campuslens.sources.tables import Tables
@@ -205,7 +205,7 @@ def avatar_plan(spark: SparkSession, root: str, roster_path: str | None = None,
     """
     t = Tables(spark, root)
     roster = scan_roster(spark, roster_path) if roster_path else t.photo_roster
-    plan = photo_run_plan(roster, t.user_profiles, t.photo_files, base_url).checkpoint()
+    plan = checkpointed(photo_run_plan(roster, t.user_profiles, t.photo_files, base_url))
     write_action_outbox(plan, outbox_dir or work_dir(spark, "photo_outbox", fresh=True))
     return plan.select("roster_file", "line_number", "sis_id", "user_id", "action")
 
@@ -229,7 +229,7 @@ def avatar_upload_outbox(spark: SparkSession, root: str, outbox_dir: str | None
     """One upload request per roster row planned for upload, written as the outbox."""
     t = Tables(spark, root)
     plan = photo_run_plan(t.photo_roster, t.user_profiles, t.photo_files, base_url)
-    uploads = plan.where(F.col("action") == "upload").checkpoint()
+    uploads = checkpointed(plan.where(F.col("action") == "upload"))
     write_action_outbox(uploads, outbox_dir or work_dir(spark, "photo_outbox", fresh=True))
     return uploads.select("roster_file", "line_number", "sis_id", "user_id", "url", "name",
                           "content_type", "parent_folder_path", "as_user_id")

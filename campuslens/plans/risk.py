@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.operators.enrollments import STUDENT
+from campuslens.session import checkpointed
 from campuslens.sources.merged import merged_requests
 from campuslens.sources.tables import Tables
 
@@ -124,8 +125,8 @@ RISK_DECIMALS = 6
 
 def cross_fitted_risk(features: DataFrame, folds: int = 3, seed: int = 17) -> DataFrame:
     """Out-of-fold probabilities: each fold is scored by a model fitted without it."""
-    data = features.withColumn("fold", F.pmod(F.xxhash64("enrollment_id", F.lit(seed)),
-                                              F.lit(folds))).checkpoint()
+    data = checkpointed(features.withColumn(
+        "fold", F.pmod(F.xxhash64("enrollment_id", F.lit(seed)), F.lit(folds))))
     scored = None
     for k in range(folds):
         train = data.where((F.col("fold") != k) & F.col("label").isNotNull()) \

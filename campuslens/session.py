@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed partitions.  A join
@@ -86,3 +86,14 @@ def work_dir(spark: SparkSession, job: str, source: str | None = None,
     if fresh:
         parts.append(uuid.uuid4().hex)
     return os.path.join(*parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Cuts the plan's lineage, so later actions and lost executors read the
+    written rows instead of recomputing them.  Resolves the folder first
+    (see :func:`checkpoint_root`).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campuslens.session import checkpointed
+
 # Read text exactly as typed: no trimming, every column a string, a quoted
 # empty cell as empty text and only an unquoted empty cell as null.
 ROSTER_OPTIONS = {
@@ -37,7 +39,7 @@ def scan_roster(spark: SparkSession, path: str) -> DataFrame:
         return raw.withColumn("line_number", F.col("line_number").cast("int"))
     rows = (raw.withColumn("_block", F.col("_metadata.file_block_start"))
             .withColumn("_seq", F.monotonically_increasing_id()))
-    rows = rows.checkpoint()
+    rows = checkpointed(rows)
     blocks = rows.groupBy("roster_file", "_block").agg(F.count("*").alias("_n"),
                                                        F.min("_seq").alias("_first"))
     before = Window.partitionBy("roster_file").orderBy("_block") \
