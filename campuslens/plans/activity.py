@@ -134,7 +134,9 @@ def enrollment_activity_detail(spark: SparkSession, root: str,
                                term: str = DEFAULT_TERM) -> DataFrame:
     """The detail rows behind the report: one row per selected enrollment and login.
 
-    Ordered by sortable name, then section SIS id, nulls last.
+    Ordered by sortable name, then section SIS id, nulls last.  Enrollment and
+    login ids break ties, so every sort key is unique and the range
+    partitioning of the sort can split even a very common name across tasks.
     """
     t = Tables(spark, root)
     selected = term_student_enrollments(t.enrollment_dim, t.course_section_dim,
@@ -147,7 +149,8 @@ def enrollment_activity_detail(spark: SparkSession, root: str,
                         "section_name", "section_sis_id", "term_name", "sortable_name",
                         "sis_user_id", "unique_name", "last_request_at", "last_login_at",
                         "current_login_at", "last_activity_at", "login_id")
-            .orderBy(F.asc_nulls_last("sortable_name"), F.asc_nulls_last("section_sis_id")))
+            .orderBy(F.asc_nulls_last("sortable_name"), F.asc_nulls_last("section_sis_id"),
+                     "enrollment_id", "login_id"))
 
 
 ENROLLMENT_ACTIVITY_DETAIL_SQL = f"""
