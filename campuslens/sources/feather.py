@@ -7,9 +7,13 @@ Registered under the format name ``feather``::
     spark.read.format("feather").schema(s).load(path)
 
 Each write task streams its rows as Arrow record batches into one file of
-its own; each read task opens one file and streams its batches back, cast to
-the declared schema (nanosecond timestamps, as pandas writes them, become
-microseconds).  Files are never gathered on the driver.  Parquet remains the
+its own; when the job commits, the files of the successful task attempts are
+listed in a ``_manifest`` file, so a failed or retried attempt that left a
+file behind never adds rows.  Each read task opens one file and streams its
+batches back, cast to the declared schema (nanosecond timestamps, as pandas
+writes them, become microseconds).  A folder without a manifest, such as one
+written by other tools, is read whole.  Files are never gathered on the
+driver.  Parquet remains the
 native storage format; Feather serves tools that still consume it.
 """
 
@@ -24,6 +28,7 @@ from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage)
 
 SUFFIX = ".feather"
+MANIFEST = "_manifest"
 
 
 def _filesystem(path: str):
@@ -50,6 +55,11 @@ class FeatherReader(DataSourceReader):
     def partitions(self):
         import pyarrow.fs as pafs
         filesystem, base = _filesystem(self.path)
+        manifest = f"{base}/{MANIFEST}"
+        if filesystem.get_file_info(manifest).type == pafs.FileType.File:
+            with filesystem.open_input_stream(manifest) as f:
+                names = [n for n in f.read().decode("utf-8").splitlines() if n]
+            return [FeatherFile(f"{base}/{n}") for n in sorted(names)]
         infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
         files = sorted(i.path for i in infos
                        if i.type == pafs.FileType.File and i.base_name.endswith(SUFFIX))
@@ -99,6 +109,28 @@ class FeatherWriter(DataSourceArrowWriter):
             return WrittenFile("", 0)
         return WrittenFile(target, rows)
 
+    def commit(self, messages):
+        """List the files of the successful attempts; the folder is readable from now on."""
+        import pyarrow.fs as pafs
+
+        filesystem, base = _filesystem(self.path)
+        filesystem.create_dir(base, recursive=True)
+        names = [m.path.rsplit("/", 1)[-1] for m in messages if m is not None and m.path]
+        manifest = f"{base}/{MANIFEST}"
+        previous = []
+        if filesystem.get_file_info(manifest).type == pafs.FileType.File:
+            with filesystem.open_input_stream(manifest) as f:
+                previous = [n for n in f.read().decode("utf-8").splitlines() if n]
+        with filesystem.open_output_stream(manifest) as out:
+            out.write("\n".join(previous + names).encode("utf-8"))
+
+    def abort(self, messages):
+        """Remove the files this failed job wrote; nothing else is touched."""
+        filesystem, _ = _filesystem(self.path)
+        for m in messages:
+            if m is not None and m.path:
+                filesystem.delete_file(m.path)
+
 
 class FeatherDataSource(DataSource):
     """Arrow IPC files in one folder; reading needs a declared schema."""

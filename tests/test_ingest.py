@@ -76,3 +76,21 @@ def test_bad_value_fails_unless_lenient(spark, scratch):
         scan_dump(spark, path, CATALOG).collect()
     row = scan_dump(spark, path, CATALOG, lenient=True).first()
     assert row.n is None and row.k == 2
+
+
+def test_feather_reads_only_committed_files(spark, scratch):
+    from campuslens.sources.feather import register_feather
+
+    register_feather(spark)
+    df = spark.range(10).selectExpr("id", "cast(id as string) AS s")
+    target = os.path.join(scratch, "f")
+    df.repartition(2).write.format("feather").mode("append").save(target)
+    # a stray file, as a failed task attempt could leave behind
+    stray = [f for f in os.listdir(target) if f.endswith(".feather")][0]
+    with open(os.path.join(target, stray), "rb") as src, \
+            open(os.path.join(target, "part-stray.feather"), "wb") as dst:
+        dst.write(src.read())
+    back = spark.read.format("feather").schema(df.schema).load(target)
+    assert sorted(back.collect()) == sorted(df.collect())
+    df.write.format("feather").mode("append").save(target)
+    assert spark.read.format("feather").schema(df.schema).load(target).count() == 20
