@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from campuslens.session import checkpointed
+from campuslens.sources.merged import materialized
 
 # Cut the plan's lineage with a checkpoint after this many walk steps.
 CHECKPOINT_EVERY = 8
@@ -62,6 +64,19 @@ def account_closure(accounts: DataFrame) -> DataFrame:
         frontier = nxt
 
 
+CLOSURE_SCHEMA = StructType([
+    StructField("descendant_id", LongType()), StructField("ancestor_id", LongType()),
+    StructField("distance", IntegerType())])
+
+
+def stored_account_closure(spark: SparkSession, accounts_path: str) -> DataFrame:
+    """The closure of the account table at ``accounts_path``, walked once per version of it.
+
+    Reports over the tree share one walk instead of repeating its steps.
+    """
+    return materialized(spark, accounts_path, "account_closure", account_closure, CLOSURE_SCHEMA)
+
+
 def with_lms_ids(closure: DataFrame, accounts: DataFrame) -> DataFrame:
     """Closure pairs with the public ids of both ends."""
     d = accounts.select(F.col("id").alias("descendant_id"),

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.operators.accounts import (
-    account_closure, child_accounts, lookup_by_lms_id, with_lms_ids)
+    child_accounts, lookup_by_lms_id, stored_account_closure, with_lms_ids)
 from campuslens.operators.grading import attach_standards, owners, standard_owner_ids
-from campuslens.sources.tables import Tables
+from campuslens.sources.tables import Tables, table_path
 
 AUDIT_TERM = "2021.Fall"
 ROOT_LMS_ID = 1
@@ -51,6 +51,11 @@ FROM account_dim c JOIN account_dim p ON p.id = c.parent_account_id
 """
 
 
+def _closure(spark: SparkSession, root: str) -> DataFrame:
+    """(descendant_id, ancestor_id, distance) of the account tree, walked once per version."""
+    return stored_account_closure(spark, table_path(root, "account_dim"))
+
+
 def _course_terms(t: Tables) -> DataFrame:
     terms = t.enrollment_term_dim.select(F.col("id").alias("term_id"),
                                          F.col("sis_source_id").alias("term_sis_id"))
@@ -230,7 +235,7 @@ closure AS (SELECT descendant_id, ancestor_id, min(distance) AS distance FROM wa
 def account_subtree(spark: SparkSession, root: str) -> DataFrame:
     """Every ancestor and descendant pair of the account tree with its distance."""
     a = Tables(spark, root).account_dim
-    return with_lms_ids(account_closure(a), a).select(
+    return with_lms_ids(_closure(spark, root), a).select(
         "ancestor_lms_id", "descendant_lms_id", F.col("distance").cast("int"))
 
 
@@ -251,7 +256,7 @@ def inherited_grading_standards(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     a = t.account_dim
-    closure = with_lms_ids(account_closure(a), a)
+    closure = with_lms_ids(_closure(spark, root), a)
     acct_owners = standard_owner_ids(t.grading_standards, "Account")
     courses = t.course_dim.select(F.col("lms_id").alias("course_lms_id"), "account_id")
     from_accounts = (courses.join(closure, courses["account_id"] == closure["descendant_id"])
@@ -316,7 +321,7 @@ def catalog_listing(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
                         F.lit(None).cast("string").alias("term_sis_id"), "standard_id"))
     first = a.orderBy("lms_id").limit(1).select(F.col("id").alias("first_id"),
                                                 F.col("lms_id").alias("account_id"))
-    below = (account_closure(a).join(first, F.col("ancestor_id") == first["first_id"])
+    below = (_closure(spark, root).join(first, F.col("ancestor_id") == first["first_id"])
              .select(F.col("descendant_id").alias("acct"), "account_id"))
     c = _course_terms(t)
     courses = (c.join(below, c["account_id"] == below["acct"])

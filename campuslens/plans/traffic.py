@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslens.functions.columns import http_status_code, week_start, whole_seconds_between
-from campuslens.operators.accounts import account_closure, with_lms_ids
+from campuslens.operators.accounts import stored_account_closure, with_lms_ids
 from campuslens.sources.merged import merged_requests
-from campuslens.sources.tables import Tables
+from campuslens.sources.tables import Tables, table_path
 
 # Relative standard deviation asked of the distinct-count sketches; five times
 # it stays below the 5% error these estimates promise.
@@ -314,7 +314,8 @@ def account_weekly_requests(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count("*").alias("n")))
     courses = t.course_dim.select(F.col("id").alias("course_id"),
                                   F.col("account_id").alias("descendant_id"))
-    closure = with_lms_ids(account_closure(t.account_dim), t.account_dim)
+    closure = with_lms_ids(stored_account_closure(spark, table_path(root, "account_dim")),
+                           t.account_dim)
     return (folded.join(courses, "course_id").join(closure, "descendant_id")
             .groupBy(F.col("ancestor_lms_id").alias("account_lms_id"), "week_start")
             .agg(F.sum("n").alias("requests"), F.countDistinct("user_id").alias("users")))

@@ -33,6 +33,26 @@ def merge_request_log(requests: DataFrame) -> DataFrame:
     return requests.drop("dump_seq").dropDuplicates()
 
 
+def materialized(spark: SparkSession, source: str, name: str,
+                 build: Callable[[DataFrame], DataFrame], schema: StructType | None = None,
+                 partition_by: str | None = None) -> DataFrame:
+    """``build`` applied to the table at ``source``, written once per version of its files.
+
+    Later calls with unchanged source files read the written table.
+    ``schema`` declares the stored columns, so partition values keep their
+    types on the way back.
+    """
+    path = work_dir(spark, name, source=fs.fingerprint(spark, source))
+    version = state.latest_version(spark, path)
+    if version is None:
+        table = build(spark.read.parquet(source))
+        if partition_by:
+            table = table.hint("rebalance", partition_by)
+        version = state.write_state(spark, path, table, applied=[],
+                                    partition_by=[partition_by] if partition_by else None)
+    return state.read_version(spark, path, version, schema)
+
+
 def _materialized(spark: SparkSession, root: str, name: str,
                   build: Callable[[DataFrame], DataFrame], partition_by: str,
                   keep_dump_seq: bool) -> DataFrame:
@@ -40,12 +60,7 @@ def _materialized(spark: SparkSession, root: str, name: str,
     raw = spark.read.parquet(source)
     schema = StructType([f for f in raw.schema.fields
                          if keep_dump_seq or f.name != "dump_seq"])
-    path = work_dir(spark, name, source=fs.fingerprint(spark, source))
-    version = state.latest_version(spark, path)
-    if version is None:
-        table = build(raw).hint("rebalance", partition_by)
-        version = state.write_state(spark, path, table, applied=[], partition_by=[partition_by])
-    return state.read_version(spark, path, version, schema)
+    return materialized(spark, source, name, build, schema, partition_by)
 
 
 def merged_requests(spark: SparkSession, root: str) -> DataFrame:
