@@ -59,6 +59,14 @@ def applied_ids(spark: SparkSession, path: str) -> list[int]:
     return list(_meta(spark, path, v).get("applied", []))
 
 
+def recorded(spark: SparkSession, path: str, key: str) -> list:
+    """A list recorded under ``key`` with the latest committed version; empty before it."""
+    v = latest_version(spark, path)
+    if v is None:
+        return []
+    return list(_meta(spark, path, v).get(key, []))
+
+
 def data_dir(spark: SparkSession, path: str, version: int) -> str:
     """The folder holding the rows of a committed version."""
     return os.path.join(version_dir(path, version), _meta(spark, path, version)["data"])
@@ -73,9 +81,12 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_state(spark: SparkSession, path: str, df: DataFrame, applied: list[int],
-                partition_by: list[str] | None = None) -> int:
+                partition_by: list[str] | None = None,
+                extra: dict[str, list] | None = None) -> int:
     """Write ``df`` as the next version, recording ``applied`` ids; return its number.
 
+    ``extra`` lists are recorded in the marker too (see :func:`recorded`).
+
     The data is written first; the marker that makes it visible is written
     only after the write job succeeded.
     """
@@ -87,8 +98,9 @@ def write_state(spark: SparkSession, path: str, df: DataFrame, applied: list[int
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(target, folder))
-    fs.write_text(spark, os.path.join(target, MARKER),
-                  json.dumps({"data": folder, "applied": sorted(set(int(i) for i in applied))}))
+    meta = {"data": folder, "applied": sorted(set(int(i) for i in applied))}
+    meta.update(extra or {})
+    fs.write_text(spark, os.path.join(target, MARKER), json.dumps(meta))
     return version
 
 

@@ -81,18 +81,27 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
     """Keep the daily request counts current, additively, as dumps stream in.
 
     Each batch folds its dumps' counts into the summary and writes the result
-    as a new version that records the batch id; a batch already recorded is
-    skipped.  Returns the summary folder (read it with :func:`read_rollup`).
+    as a new version that records the batch id and the dumps applied; a
+    batch already recorded is skipped.  Repeats merge within a dump, so a
+    dump must arrive whole: a batch bringing more rows of a dump already
+    applied is refused rather than counted twice.  Returns the summary
+    folder (read it with :func:`read_rollup`).
     """
     summary_dir = os.path.join(work, "summary")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in state.applied_ids(spark, summary_dir):
             return
+        done = state.recorded(spark, summary_dir, "dumps")
+        dumps = sorted(r[0] for r in batch.select("dump_seq").distinct().collect())
+        split = sorted(set(dumps) & set(done))
+        if split:
+            raise ValueError(f"dumps {split} arrived after they were applied; land dumps whole")
         stored = state.read_state(spark, summary_dir, SUMMARY_SCHEMA)
         merged = merge_counts(stored, count_daily_requests(batch), "additive")
         state.write_state(spark, summary_dir, merged,
-                          state.applied_ids(spark, summary_dir) + [batch_id])
+                          state.applied_ids(spark, summary_dir) + [batch_id],
+                          extra={"dumps": sorted(set(done) | set(dumps))})
 
     _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return summary_dir

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from campuslens.streaming import jobs
 from campuslens.streaming.source import REQUEST_SCHEMA
 from campuslens.streaming.store import read_store, store_new_requests
@@ -98,3 +100,13 @@ def test_continuous_mode_picks_up_new_dumps(spark, scratch):
     finally:
         query.stop()
     assert [r.requests for r in jobs.read_rollup(spark, path).collect()] == [2]
+
+
+def test_rollup_stream_refuses_a_split_dump(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
+    jobs.stream_request_rollup(spark, landing, work)
+    # more rows of dump 1 land after dump 1 was applied
+    _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
+    with pytest.raises(Exception, match="land dumps whole"):
+        jobs.stream_request_rollup(spark, landing, work)
