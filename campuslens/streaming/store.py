@@ -2,14 +2,17 @@
 
 A request is a log row with ``dump_seq`` ignored; rows equal in every other
 column are one request, however many dumps deliver it.  The store holds each
-request once, as Parquet partitioned by ``timestamp_day`` and ``batch_id``.
-
-A micro-batch's new requests are its distinct rows absent from the store
-partitions of the same days written by *earlier* batches.  The batch then
-overwrites only its own ``batch_id`` partitions (dynamic partition
-overwrite, set on the write itself).  A replayed batch therefore finds the
-same new rows and rewrites the same partitions, so a retry after a failure
-never stores a request twice.
+request once, as Parquet partitioned by ``batch_id``, rows sorted by
+``timestamp_day`` within each batch so that day filters skip row groups by
+their statistics.  A batch with rows months late still writes one set of
+files, not one small file per old day.
+
+A micro-batch's new requests are its distinct rows absent from the rows of
+the same days stored by *earlier* batches.  The batch then overwrites only
+its own ``batch_id`` partition (dynamic partition overwrite, set on the
+write itself).  A replayed batch therefore finds the same new rows and
+rewrites the same partition, so a retry after a failure never stores a
+request twice.
 """
 
 from __future__ import annotations
@@ -33,15 +36,19 @@ def store_schema(schema: StructType) -> StructType:
                       + [StructField("batch_id", IntegerType(), True)])
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str],
+                     sort_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df``; every other partition stays.
 
     A ``rebalance`` on the partition columns lets adaptive execution gather
-    each partition's rows into few files, and split a heavy day over several
-    tasks instead of funnelling it through one.
+    each partition's rows into few files, and split a heavy partition over
+    several tasks instead of funnelling it through one.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    out = df.hint("rebalance", *partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def touched_days(df: DataFrame) -> list[str]:
@@ -78,8 +85,8 @@ def store_new_requests(spark: SparkSession, batch: DataFrame, batch_id: int,
                        .where(F.col("batch_id") < batch_id).select(*cols))
             cond = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(earlier[c]) for c in cols])
             new = distinct.join(earlier, cond, "left_anti")
-        write_partitions(new.withColumn("batch_id", F.lit(batch_id)), store_dir,
-                         ["timestamp_day", "batch_id"])
+        write_partitions(new.withColumn("batch_id", F.lit(batch_id)), store_dir, ["batch_id"],
+                         sort_by=["timestamp_day"])
     finally:
         distinct.unpersist()
     stored = (read_store(spark, store_dir, batch.schema, days)
