@@ -26,29 +26,39 @@ def scan_roster(spark: SparkSession, path: str) -> DataFrame:
     Adds ``roster_file`` (the file's name) and ``line_number`` (the physical
     line of each row, the header being line 1), unless the files carry such
     columns themselves, as exported rosters do.  Blank lines are skipped, as
-    CSV readers do, and are assumed absent when numbering.
+    CSV readers do, but still counted, so line numbers match an editor's.
+    A quoted field must not span lines.
 
-    Numbering stays distributed: each split of a file counts its rows, a
-    running sum over the (few) splits of each file gives every split its
-    first line, and a row's line is that plus its place in the split.
+    Numbering stays distributed: lines are read as text, each split of a
+    file counts its lines, a running sum over the (few) splits of each file
+    gives every split its first line, and a line's number is that plus its
+    place in the split.  Each line is then parsed with ``from_csv``.
     """
-    raw = spark.read.options(**ROSTER_OPTIONS).csv(path)
-    if "roster_file" not in raw.columns:
-        raw = raw.withColumn("roster_file", F.col("_metadata.file_name"))
-    if "line_number" in raw.columns:
-        return raw.withColumn("line_number", F.col("line_number").cast("int"))
-    rows = (raw.withColumn("_block", F.col("_metadata.file_block_start"))
-            .withColumn("_seq", F.monotonically_increasing_id()))
-    rows = checkpointed(rows)
-    blocks = rows.groupBy("roster_file", "_block").agg(F.count("*").alias("_n"),
-                                                       F.min("_seq").alias("_first"))
-    before = Window.partitionBy("roster_file").orderBy("_block") \
+    columns = spark.read.options(**ROSTER_OPTIONS).csv(path).columns
+    lines = (spark.read.text(path)
+             .withColumn("_file", F.col("_metadata.file_name"))
+             .withColumn("_block", F.col("_metadata.file_block_start"))
+             .withColumn("_seq", F.monotonically_increasing_id()))
+    lines = checkpointed(lines)
+    blocks = lines.groupBy("_file", "_block").agg(F.count("*").alias("_n"),
+                                                  F.min("_seq").alias("_first"))
+    before = Window.partitionBy("_file").orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = rows.join(blocks, ["roster_file", "_block"])
-    line = (F.lit(2) + F.col("_before") + F.col("_seq") - F.col("_first")).cast("int")
-    return numbered.withColumn("line_number", line).drop("_block", "_seq", "_n", "_first",
-                                                         "_before")
+    numbered = (lines.join(blocks, ["_file", "_block"])
+                .withColumn("_line", (F.lit(1) + F.col("_before") + F.col("_seq")
+                                      - F.col("_first")).cast("int"))
+                .where((F.col("_line") > 1) & (F.col("value") != "")))
+    ddl = ", ".join(f"`{c}` STRING" for c in columns)
+    csv_options = {k: v for k, v in ROSTER_OPTIONS.items() if k not in ("header", "inferSchema")}
+    parsed = numbered.select("_file", "_line",
+                             F.from_csv("value", ddl, csv_options).alias("_row"))
+    out = parsed.select(*[F.col("_row").getField(c).alias(c) for c in columns], "_file", "_line")
+    out = (out.withColumnRenamed("_file", "roster_file") if "roster_file" not in columns
+           else out.drop("_file"))
+    if "line_number" in columns:
+        return out.drop("_line").withColumn("line_number", F.col("line_number").cast("int"))
+    return out.withColumnRenamed("_line", "line_number")
 
 
 def scan_api_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

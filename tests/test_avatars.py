@@ -86,3 +86,11 @@ def test_classify_first_failure_wins(spark):
                                      "assign_status int")
     assert [r.outcome for r in ops.classify_upload_results(df).collect()] == [
         "request_failed", "upload_failed", "no_file_id", "assign_failed", "success"]
+
+
+def test_scan_roster_counts_blank_lines(spark, scratch):
+    path = os.path.join(scratch, "batch_b.csv")
+    with open(path, "w") as f:
+        f.write('sis_id\nP000000001\n\nP000000002\n"P,3"\n')
+    got = sorted((r.line_number, r.sis_id) for r in scan_roster(spark, path).collect())
+    assert got == [(2, "P000000001"), (4, "P000000002"), (5, "P,3")]
