@@ -25,28 +25,60 @@ from campuslens.session import checkpointed
 
 CAPACITY = 2048
 END_ID = 0
+KEPT_WORDS = 1_000_000
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def _token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each text followed by the end id, and their offsets.
+class TokenIds:
+    """Ids of texts under a vocabulary that drops white space.
 
-    The vocabulary drops white space and never joins characters across it, so
-    each distinct word of the slice is tokenized once.
+    Such a vocabulary never joins characters across white space, nor a letter
+    with a sentence mark after it, so each distinct word is tokenized once and
+    its ids are kept for later texts, up to ``KEPT_WORDS`` words.
     """
-    words = Words(texts)
-    _, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    coded = [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(
-        words.strings(sample), add_special_tokens=False)]
-    coded.append(np.array([END_ID], np.uint32))
-    order = np.insert(which, words.first[1:], len(coded) - 1)
-    sizes = np.array([len(x) for x in coded])
-    starts = np.cumsum(sizes) - sizes
-    lengths = sizes[order]
-    stops = np.cumsum(lengths)
-    at = np.arange(stops[-1]) + np.repeat(starts[order] - (stops - lengths), lengths)
-    text_ends = words.first[1:] + np.arange(len(texts))
-    return np.concatenate(coded)[at], np.concatenate([[0], stops[text_ends]])
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.array([END_ID], np.uint32)
+
+    def _learn(self, words: Words, hashes: np.ndarray) -> None:
+        distinct, sample = np.unique(hashes, return_index=True)
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, np.uint64(0))[at] != distinct
+        new |= at == len(self.hashes)
+        sample, coded = sample[new], []
+        for k in range(0, len(sample), 10_000):
+            coded += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(
+                words.strings(sample[k:k + 10_000]), add_special_tokens=False)]
+        sizes = np.array([len(x) for x in coded], np.int64)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.hashes = np.insert(self.hashes, at[new], distinct[new])
+        self.starts = np.insert(self.starts, at[new], starts)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.ids = np.concatenate([self.ids, *coded])
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each followed by the end id, and their offsets."""
+        if len(self.hashes) > KEPT_WORDS:
+            self._forget()
+        words = Words(texts, cut_marks=True)
+        if b"<|" not in words.data.tobytes():  # special tokens are told apart by case
+            words.lower()
+        hashes = words.hashes()
+        self._learn(words, hashes)
+        known = np.searchsorted(self.hashes, hashes)
+        starts = np.insert(self.starts[known], words.first[1:], 0)
+        sizes = np.insert(self.sizes[known], words.first[1:], 1)
+        stops = np.cumsum(sizes)
+        at = np.arange(stops[-1]) + np.repeat(starts - (stops - sizes), sizes)
+        text_ends = words.first[1:] + np.arange(len(texts))
+        return self.ids[at], np.concatenate([[0], stops[text_ends]])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str,
@@ -61,10 +93,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str,
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(vocabulary.value)
+        tokens = TokenIds(vocabulary.value)
         for rows, texts in text_slices(batches):
-            ids, offsets = _token_ids(texts, tokenizer)
+            ids, offsets = tokens.of(texts)
             pieces = -(-np.diff(offsets) // capacity)
             doc = np.repeat(np.arange(len(rows)), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

@@ -64,10 +64,11 @@ class Words:
     """The words of a slice of texts as positions in its bytes.
 
     ``first[i]:first[i + 1]`` are the words of text ``i``; ``starts`` and
-    ``ends`` are byte positions, ends exclusive.
+    ``ends`` are byte positions, ends exclusive.  With ``cut_marks`` a word also
+    ends between an ASCII letter and a sentence mark after it.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, cut_marks: bool = False):
         self.data, offsets = raw_bytes(texts)
         is_blank = np.zeros(256, bool)
         is_blank[list(BLANKS)] = True
@@ -78,6 +79,12 @@ class Words:
         inner = offsets[(offsets > 0) & (offsets < len(solid))]
         begins[inner] = solid[inner]
         stops[inner - 1] = solid[inner - 1]
+        if cut_marks:
+            is_letter, is_mark = np.zeros(256, bool), np.zeros(256, bool)
+            is_letter[[*range(65, 91), *range(97, 123)]] = True
+            is_mark[list(b".,;:!?#$%&*")] = True
+            cuts = np.flatnonzero(is_letter[self.data[:-1]] & is_mark[self.data[1:]])
+            stops[cuts], begins[cuts + 1] = True, True
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, offsets)
@@ -93,11 +100,10 @@ class Words:
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         values = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
-        powers = np.cumprod(np.full(len(self.data) + 1, MULTIPLIER, np.uint64))
-        inverse = np.uint64(pow(MULTIPLIER, -1, 1 << 64))
-        back = np.cumprod(np.full(len(self.data) + 1, inverse, np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64),
-                               np.cumsum(values[self.data] * powers[:-1])])
+        size = len(self.data)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[self.data] * powers(MULTIPLIER, size), out=sums[1:])
+        back = powers(pow(MULTIPLIER, -1, 1 << 64), size)
         return mixed((sums[self.ends] - sums[self.starts]) * back[self.starts])
 
     def strings(self, which: np.ndarray) -> list[str]:
@@ -108,6 +114,15 @@ class Words:
                                 strict=True)]
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of a number from 1 on, modulo 2**64."""
+    width = 2048
+    short = np.cumprod(np.full(width, base, np.uint64))
+    steps = np.full(count // width + 1, pow(base, width, 1 << 64), np.uint64)
+    steps[0] = 1
+    return np.multiply.outer(np.cumprod(steps), short).ravel()[:count]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
