@@ -10,6 +10,7 @@ pieces of its length, so no task ever sees more than its own rows.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from campuslens.session import checkpointed
 
 CAPACITY = 2048
 END_ID = 0
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
@@ -38,6 +39,7 @@ class TokenIds:
     """
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self._forget()
@@ -53,9 +55,9 @@ class TokenIds:
         new = np.append(self.hashes, np.uint64(0))[at] != distinct
         new |= at == len(self.hashes)
         sample, coded = sample[new], []
-        for k in range(0, len(sample), 10_000):
+        for k in range(0, len(sample), 2_000):
             coded += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(
-                words.strings(sample[k:k + 10_000]), add_special_tokens=False)]
+                words.strings(sample[k:k + 2_000]), add_special_tokens=False)]
         sizes = np.array([len(x) for x in coded], np.int64)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.hashes = np.insert(self.hashes, at[new], distinct[new])

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import language, mixing, packing, secrets, topk
+from campuslens.llm import language, mixing, packing, pages, secrets, topk, toxicity
 from campuslens.llm.text import fold_of
 
 
@@ -55,3 +55,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     model = secrets.train_markov(secrets.labelled_strings(docs))
     return secrets.find_secrets(docs, model).select(
         "doc_id", *secrets.span_digest("secrets"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return pages.extract_text(_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of three quarters."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold_of("doc_id", 4) == 2
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    examples = toxicity.fit_examples(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score_documents(docs, examples).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")

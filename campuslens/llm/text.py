@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = (9, 10, 11, 12, 13, 32)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -95,16 +95,21 @@ class Words:
         table[65:91] += 32
         self.data = table[self.data]
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every batch and task."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
+    def hashes(self, *prefixes: int) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every batch and task.
+
+        With ``prefixes`` there is one more row for each, with the hashes of the
+        first so many bytes of every word; a word is its own longer prefix.
+        """
         values = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
         size = len(self.data)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(values[self.data] * powers(MULTIPLIER, size), out=sums[1:])
         back = powers(pow(MULTIPLIER, -1, 1 << 64), size)
-        return mixed((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        ends = self.ends
+        if prefixes:
+            ends = np.stack([ends, *(np.minimum(ends, self.starts + size) for size in prefixes)])
+        return mixed((sums[ends] - sums[self.starts]) * np.append(back, back[:1])[self.starts])
 
     def strings(self, which: np.ndarray) -> list[str]:
         """The given words as strings."""
