@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import language, mixing, packing, pages, secrets, topk, toxicity
+from campuslens.llm import jaccard, language, mixing, packing, pages, secrets, topk, toxicity
 from campuslens.llm.text import fold_of
 
 
@@ -71,3 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs, examples).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"), size=3, percent=90)
