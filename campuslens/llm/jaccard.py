@@ -8,7 +8,8 @@ longer.  A passage that thousands of documents quote therefore brings no two of
 them together by itself.  Equal sets are one node throughout.  Sets that share
 an index entry are compared exactly: first with a few members of each entry, and
 then all pairs that these comparisons have not connected yet, so a large group of
-near copies costs one comparison for each member and not one for each pair.
+near copies costs a few comparisons for each member and not one for each pair.  Before
+two sets are fetched, their token counts in 256 bins bound what they can share.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ SEEN_IN_TASK = 4
 FREQUENT = 64
 MOST_FREQUENT = 500_000
 PAIRED_SIZE = 1000
-LEADERS = 3
+LEADERS = 6
+BINS = 256
 
 
 def token_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -46,8 +48,14 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mixed(mixed(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
+def bin_counts(tokens: np.ndarray) -> bytes:
+    """How many tokens of a set fall into each bin, up to 255."""
+    counts = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _summarize(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each document (doc_id, set_key, n) and for tokens often seen in a task."""
+    """A row for each document (doc_id, key, n, bins) and for tokens often seen in a task."""
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         tally: Counter[int] = Counter()
@@ -73,16 +81,19 @@ def _summarize(docs: DataFrame, size: int) -> DataFrame:
                 settle()
                 held = 0
             yield pa.record_batch([rows.column("doc_id"), pa.array(keys, pa.int64()),
-                                   pa.array([len(x) for x in sets], pa.int64())],
-                                  names=["doc_id", "key", "n"])
+                                   pa.array([len(x) for x in sets], pa.int64()),
+                                   pa.array([bin_counts(x) for x in sets], pa.binary())],
+                                  names=["doc_id", "key", "n", "bins"])
         settle()
         often = [(token, count) for token, count in tally.items() if count >= SEEN_IN_TASK]
         tokens = np.array([token for token, _ in often], np.uint64).view(np.int64)
         yield pa.record_batch([pa.nulls(len(often), pa.int64()), pa.array(tokens),
-                               pa.array([count for _, count in often], pa.int64())],
-                              names=["doc_id", "key", "n"])
+                               pa.array([count for _, count in often], pa.int64()),
+                               pa.nulls(len(often), pa.binary())],
+                              names=["doc_id", "key", "n", "bins"])
 
-    return docs.select("doc_id", "text").mapInArrow(summarize, "doc_id long, key long, n long")
+    return docs.select("doc_id", "text").mapInArrow(
+        summarize, "doc_id long, key long, n long, bins binary")
 
 
 def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -130,34 +141,76 @@ def _index(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Da
     return docs.select("text").mapInArrow(index, "entry long, node long, n long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, compared token by token."""
+def _with_both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """The pairs (a, b) with their nodes' values as one and two."""
+    one, two = (nodes.select(F.col("node").alias(node), F.col(value).alias(name))
+                for node, name in (("a", "one"), ("b", "two")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two")
+
+
+def can_be_similar(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be similar by the bins of their tokens, row by row.
+
+    Sets share at most the smaller count of each bin; a full bin tells nothing.
+    """
+    shared = np.minimum(one, two).sum(1, dtype=np.int64)
+    total = one.sum(-1, dtype=np.int64) + two.sum(1, dtype=np.int64)
+    full = (one == 255).any(-1) | (two == 255).any(1)
+    return full | (100 * shared >= percent * (total - shared))
+
+
+def _bin_matrix(bins: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar by the bins of their tokens."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = can_be_similar(_bin_matrix(batch.column("one")),
+                                  _bin_matrix(batch.column("two")), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return _with_both(pairs, nodes, "bins").mapInArrow(bound, "a long, b long")
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int,
+             percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, compared token by token."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            yield pa.record_batch([rows.column("node"), pa.array(
+                [tokens.tobytes() for tokens in token_sets(texts, size)], pa.binary())],
+                names=["node", "tokens"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column("one"), batch.column("two"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, two))
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64)
+                                       for x in (one, two)])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one, two = (sets.select(F.col("node").alias(node), F.col("tokens").alias(tokens))
-                for node, tokens in (("a", "one"), ("b", "two")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(
-        compare, "a long, b long")
+    pairs = checkpointed(_possible(pairs, nodes, percent))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = checkpointed(docs.join(nodes.join(needed, "node").select("node", "doc_id"), "doc_id")
+                        .select("node", "text").mapInArrow(read, "node long, tokens binary"))
+    return checkpointed(_with_both(pairs, sets, "tokens").mapInArrow(compare, "a long, b long"))
 
 
 def _unconnected_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs in a group that differ in label and could be similar by size."""
+    """All pairs in a group that differ in label and can be similar by their bins."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column("members"):
-                n, node, label = (np.array(members.values.field(k)) for k in range(3))
-                for k in range(len(n) - 1):  # members come by size
-                    end = int(np.searchsorted(n, n[k] * 100 // percent, "right"))
-                    other = np.flatnonzero(label[k + 1:end] != label[k]) + k + 1
+                node, label, bins = (members.values.field(k) for k in range(3))
+                node, label, bins = np.array(node), np.array(label), _bin_matrix(bins)
+                for k in range(len(node) - 1):
+                    other = np.flatnonzero(label[k + 1:] != label[k]) + k + 1
+                    other = other[can_be_similar(bins[k:k + 1], bins[other], percent)]
                     if len(other):
                         ends = np.full(len(other), node[k])
                         yield pa.record_batch([pa.array(np.minimum(ends, node[other])),
@@ -182,17 +235,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "key").limit(MOST_FREQUENT)
                 .select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
     members = summary.where("doc_id is not null")
-    nodes = members.where("n > 0").groupBy(F.col("key").alias("node")).agg(
-        F.min("doc_id").alias("doc_id"))
+    nodes = checkpointed(members.where("n > 0").groupBy(F.col("key").alias("node")).agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("bins").alias("bins")))
 
     entries = _index(docs, np.sort(frequent), size, percent).repartition("entry").distinct()
     groups = checkpointed(
         entries.groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("n", "node"))).alias(
             "members")).where(F.size("members") > 1).select("members").distinct()
         .withColumn("group", F.xxhash64("members")))
-    step = F.greatest(F.lit(1), F.floor(F.size("members") / LEADERS)).cast("int")
-    leaders = F.transform(F.sequence(F.lit(1), F.size("members"), step),
-                          lambda at: F.element_at("members", at))
+    # The lowest keys: entries of the same near copies then agree on the leaders.
+    leaders = F.slice(F.sort_array(F.transform("members", lambda member: F.struct(
+        member["node"], member["n"]))), 1, LEADERS)
     stars = groups.select("members", F.explode(leaders).alias("leader")).select(
         "leader", F.explode("members").alias("member")).where(
             (F.col("leader.node") != F.col("member.node"))
@@ -200,25 +253,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                * percent)).select(F.least("leader.node", "member.node").alias("a"),
                                   F.greatest("leader.node", "member.node").alias("b")).distinct()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            yield pa.record_batch([rows.column("node"), pa.array(
-                [tokens.tobytes() for tokens in token_sets(texts, size)], pa.binary())],
-                names=["node", "tokens"])
-
-    grouped = groups.select(F.explode("members.node").alias("node")).distinct()
-    sets = checkpointed(docs.join(nodes.join(grouped, "node"), "doc_id").select(
-        "node", "text").mapInArrow(read, "node long, tokens binary"))
-    links = checkpointed(_similar(stars, sets, percent))
+    links = _similar(docs, stars, nodes, size, percent)
     labels = connected_components(links)
+    labelled = nodes.join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label"), "bins")
     open_groups = (
-        groups.select("group", F.explode("members").alias("member"))
-        .select("group", "member.n", "member.node").join(labels, "node", "left")
-        .groupBy("group").agg(F.sort_array(F.collect_list(F.struct(
-            "n", "node", F.coalesce("component", "node").alias("label")))).alias("members"))
+        groups.select("group", F.explode("members.node").alias("node")).join(labelled, "node")
+        .groupBy("group").agg(F.collect_list(F.struct("node", "label", "bins")).alias("members"))
         .where(F.size(F.array_distinct("members.label")) > 1))
     rest = _unconnected_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti")
-    more = checkpointed(_similar(rest, sets, percent))
+    more = _similar(docs, rest, nodes, size, percent)
     joined = connected_components(links.unionAll(more))
 
     smallest = (nodes.join(joined, "node").groupBy("component").agg(
