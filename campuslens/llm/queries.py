@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import jaccard, language, mixing, packing, pages, secrets, topk, toxicity
+from campuslens.llm import jaccard, language, mixing, neighbours, packing, pages, secrets, topk, toxicity
 from campuslens.llm.text import fold_of
 
 
@@ -76,3 +76,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their runs of three words."""
     return jaccard.similar_documents(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of one label whose cosine is 0.98 or more, and their groups."""
+    return neighbours.near_duplicates(
+        _table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
