@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ FREQUENT = 64
 MOST_FREQUENT = 500_000
 PAIRED_SIZE = 1000
 LEADERS = 6
+FIRST_GROUPS = 12
 BINS = 256
 
 
@@ -202,22 +204,32 @@ def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int,
 
 
 def _unconnected_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs in a group that differ in label and can be similar by their bins."""
+    """All pairs in a group that differ in label and can be similar by their bins.
+
+    Near copies meet in many groups.  Each member knows the lowest groups it is in,
+    and a pair is left to a lower group when both members list it.
+    """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch.column("members"):
-                node, label, bins = (members.values.field(k) for k in range(3))
+            for group, members in zip(batch.column("group").to_pylist(), batch.column("members"),
+                                      strict=True):
+                node, label, bins, listed = (members.values.field(k) for k in range(4))
+                lower = np.full((len(node), FIRST_GROUPS), group)
+                sizes = np.array(pc.list_value_length(listed))
+                lower[np.arange(FIRST_GROUPS) < sizes[:, None]] = np.array(listed.flatten())
                 node, label, bins = np.array(node), np.array(label), _bin_matrix(bins)
                 for k in range(len(node) - 1):
                     other = np.flatnonzero(label[k + 1:] != label[k]) + k + 1
                     other = other[can_be_similar(bins[k:k + 1], bins[other], percent)]
+                    earlier = lower[k][lower[k] < group]
+                    other = other[~np.isin(lower[other], earlier).any(1)]
                     if len(other):
                         ends = np.full(len(other), node[k])
                         yield pa.record_batch([pa.array(np.minimum(ends, node[other])),
                                                pa.array(np.maximum(ends, node[other]))],
                                               names=["a", "b"])
 
-    return groups.select("members").mapInArrow(pair, "a long, b long").distinct()
+    return groups.select("group", "members").mapInArrow(pair, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -231,10 +243,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     summary = checkpointed(_summarize(docs, size))
-    frequent = (summary.where("doc_id is null").groupBy("key").agg(F.sum("n").alias("n"))
+    frequent = (summary.where("bins is null").groupBy("key").agg(F.sum("n").alias("n"))
                 .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "key").limit(MOST_FREQUENT)
                 .select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
-    members = summary.where("doc_id is not null")
+    members = summary.where("bins is not null")
     nodes = checkpointed(members.where("n > 0").groupBy(F.col("key").alias("node")).agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bins").alias("bins")))
 
@@ -255,11 +267,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     links = _similar(docs, stars, nodes, size, percent)
     labels = connected_components(links)
-    labelled = nodes.join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("label"), "bins")
+    places = groups.select("group", F.explode("members.node").alias("node"))
+    lowest = places.groupBy("node").agg(F.slice(
+        F.sort_array(F.collect_list("group")), 1, FIRST_GROUPS).alias("lowest"))
+    labelled = nodes.join(lowest, "node").join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label"), "bins", "lowest")
     open_groups = (
-        groups.select("group", F.explode("members.node").alias("node")).join(labelled, "node")
-        .groupBy("group").agg(F.collect_list(F.struct("node", "label", "bins")).alias("members"))
+        places.join(labelled, "node").groupBy("group").agg(
+            F.collect_list(F.struct("node", "label", "bins", "lowest")).alias("members"))
         .where(F.size(F.array_distinct("members.label")) > 1))
     rest = _unconnected_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti")
     more = _similar(docs, rest, nodes, size, percent)

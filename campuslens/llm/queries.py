@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import jaccard, language, mixing, neighbours, packing, pages, secrets, topk, toxicity
+from campuslens.llm import jaccard, language, mixing, neighbours, packing, pages, scoring, secrets, topk, toxicity
 from campuslens.llm.text import fold_of
 
 
@@ -82,3 +82,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of one label whose cosine is 0.98 or more, and their groups."""
     return neighbours.near_duplicates(
         _table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold_of("doc_id", 10) == 0
+    return scoring.score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
