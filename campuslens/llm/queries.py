@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold_of("doc_id", 4) == 2
     labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    examples = toxicity.fit_examples(docs.where(~held_out).join(labels, "doc_id"))
+    examples = toxicity.fit_examples(docs, labels.where(~held_out))
     return toxicity.score_documents(docs, examples).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")

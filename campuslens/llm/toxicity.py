@@ -136,18 +136,21 @@ def index_examples(ids: np.ndarray, labels: np.ndarray, votes: np.ndarray, base_
                     weight, bounds, peaks)
 
 
-def fit_examples(labelled: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> Examples:
+def fit_examples(docs: DataFrame, labels: DataFrame,
+                 per_label: int = EXAMPLES_PER_LABEL) -> Examples:
     """Index whole labelled documents, about ``per_label`` for each label.
 
-    ``labelled`` has doc_id, text and label (0 or 1; null labels are not used).
-    Documents are drawn by a hash of their text, and an example votes for as
-    many labelled documents as it stands for, so that scores stay calibrated.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and label (0 or 1; other
+    labels are not used).  Labels are drawn by a hash of their doc_id before any
+    text is read.  An example votes for as many labelled documents as it stands
+    for, so that scores stay calibrated.
     """
-    labelled = labelled.where("label in (0, 1)").select("doc_id", "text", "label")
-    totals = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    labels = labels.where("label in (0, 1)").select("doc_id", "label")
+    totals = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
     share = {label: min(1.0, per_label / totals.get(label, 1)) for label in (0, 1)}
     cut = F.when(F.col("label") == 1, share[1]).otherwise(share[0]) * (1 << 30)
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < cut)
+    few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < cut)
+    drawn = docs.join(F.broadcast(few), "doc_id")  # about 2 * per_label ids
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
