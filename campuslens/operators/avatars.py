@@ -45,7 +45,8 @@ def resolve_roster(roster: DataFrame, profiles: DataFrame) -> DataFrame:
     The profile side holds one row per SIS id, so the left join keeps exactly
     one row per roster row.
     """
-    p = latest_profiles_by_sis(profiles).select(
+    needed = profiles.select("sis_user_id", "fetched_at", "id", "name", "avatar_url")
+    p = latest_profiles_by_sis(needed).select(
         F.col("sis_user_id").alias("_sis"), F.col("id").alias("user_id"), "name", "avatar_url")
     return (roster.join(p, roster["sis_id"] == p["_sis"], "left")
             .withColumn("found", F.col("_sis").isNotNull()).drop("_sis"))

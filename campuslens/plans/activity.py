@@ -517,7 +517,7 @@ def course_term_mismatch(spark: SparkSession, root: str) -> DataFrame:
                                      F.col("enrollment_term_id").alias("section_term_id"))
          .join(courses, "course_id")
          .where(F.col("section_term_id").isNull()
-                | (F.col("section_term_id") != F.col("course_term_id"))))
+                | ~F.col("section_term_id").eqNullSafe(F.col("course_term_id"))))
     return (s.join(section_codes, "section_term_id", "left")
             .join(course_codes, "course_term_id", "left")
             .select("section_id", "course_id", "section_term_sis_id", "course_term_sis_id",
@@ -533,7 +533,8 @@ SELECT s.id AS section_id, s.course_id, ts.sis_source_id AS section_term_sis_id,
 FROM course_section_dim s JOIN course_dim c ON c.id = s.course_id
 LEFT JOIN enrollment_term_dim ts ON ts.id = s.enrollment_term_id
 LEFT JOIN enrollment_term_dim tc ON tc.id = c.enrollment_term_id
-WHERE s.enrollment_term_id IS NULL OR s.enrollment_term_id <> c.enrollment_term_id
+WHERE s.enrollment_term_id IS NULL
+   OR s.enrollment_term_id IS DISTINCT FROM c.enrollment_term_id
 """
 
 

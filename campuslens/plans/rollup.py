@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from campuslens.operators.requests import (
     ROLLUP_KEYS, count_daily_requests, drop_null_keys, merge_counts)
-from campuslens.plans.calendar import current_term_row
+from campuslens.plans.calendar import DEFAULT_RUN_DATE, current_term_row
 from campuslens.session import work_dir
 from campuslens.sinks.files import write_term_csv
 from campuslens.sources import state
@@ -93,18 +93,27 @@ FROM ({_DUMP_COUNTS_SQL}) c GROUP BY user_id, course_id, timestamp_day
 """
 
 
+def dump_versions(requests: DataFrame) -> list[list[int]]:
+    """Each dump's number, rows and checksum over all columns, in order of the number."""
+    checksum = F.sum(F.pmod(F.xxhash64(*requests.columns), F.lit(1 << 31)))
+    rows = requests.groupBy("dump_seq").agg(F.count(F.lit(1)), checksum).collect()
+    return sorted([int(value) for value in row] for row in rows)  # one row for each dump
+
+
 def apply_dumps(spark: SparkSession, requests: DataFrame, state_dir: str,
-                mode: str = "keep_equal") -> tuple[DataFrame, list[int]]:
+                mode: str = "keep_equal", restart: bool = False) -> tuple[DataFrame, list[int]]:
     """Fold every dump of ``requests`` not yet applied into the stored summary.
 
     Returns the new summary (lazy) and the dump numbers it adds.  Dumps are
     applied in ascending ``dump_seq``; dumps already recorded with the stored
-    version are skipped, which makes reruns and replays harmless.
+    version are skipped, which makes reruns and replays harmless.  With
+    ``restart`` the stored summary is left aside and every dump is folded anew.
     """
-    done = state.applied_ids(spark, state_dir)
+    done = [] if restart else state.applied_ids(spark, state_dir)
     pending = requests.where(~F.col("dump_seq").isin(done)) if done else requests
     new_ids = sorted(r[0] for r in pending.select("dump_seq").distinct().collect())
-    stored = state.read_state(spark, state_dir, SUMMARY_SCHEMA)
+    stored = (spark.createDataFrame([], SUMMARY_SCHEMA) if restart
+              else state.read_state(spark, state_dir, SUMMARY_SCHEMA))
     if not new_ids:
         return stored, []
     counts = count_daily_requests(pending)
@@ -115,14 +124,18 @@ def _run_rollup(spark: SparkSession, root: str, mode: str, state_dir: str | None
                 export_dir: str | None, run_date: dt.date | None) -> DataFrame:
     t = Tables(spark, root)
     state_dir = state_dir or work_dir(spark, f"request_rollup_{mode}", source=root)
-    summary, new_ids = apply_dumps(spark, t.requests, state_dir, mode)
-    if new_ids:
-        done = state.applied_ids(spark, state_dir)
-        state.write_state(spark, state_dir, summary, done + new_ids)
+    found = dump_versions(t.requests)
+    before = state.recorded(spark, state_dir, "dumps")
+    # A dump that was completed, replaced or withdrawn since makes the summary stale.
+    restart = any(dump not in found for dump in before)
+    summary, new_ids = apply_dumps(spark, t.requests, state_dir, mode, restart)
+    if new_ids or restart:
+        done = [] if restart else state.applied_ids(spark, state_dir)
+        state.write_state(spark, state_dir, summary, done + new_ids, extra={"dumps": found})
     version = state.latest_version(spark, state_dir)
     result = state.read_version(spark, state_dir, version)
     if export_dir is not None or mode == "keep_equal":
-        term = current_term_row(t.enrollment_term_dim, run_date or dt.date.today())
+        term = current_term_row(t.enrollment_term_dim, run_date or DEFAULT_RUN_DATE)
         name_term, name_year = (term or ("", "all"))
         write_term_csv(result, export_dir or work_dir(spark, "exports", fresh=True),
                        name_term, name_year, keys=ROLLUP_KEYS)

@@ -82,8 +82,8 @@ class FeatherReader(DataSourceReader):
 
 
 class FeatherWriter(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, overwrite: bool):
+        self.path, self.overwrite = path, overwrite
 
     def write(self, iterator):
         import pyarrow.ipc as ipc
@@ -110,7 +110,10 @@ class FeatherWriter(DataSourceArrowWriter):
         return WrittenFile(target, rows)
 
     def commit(self, messages):
-        """List the files of the successful attempts; the folder is readable from now on."""
+        """List the files of the successful attempts; the folder is readable from now on.
+
+        Overwriting starts a new list, so earlier files are no longer read.
+        """
         import pyarrow.fs as pafs
 
         filesystem, base = _filesystem(self.path)
@@ -118,7 +121,8 @@ class FeatherWriter(DataSourceArrowWriter):
         names = [m.path.rsplit("/", 1)[-1] for m in messages if m is not None and m.path]
         manifest = f"{base}/{MANIFEST}"
         previous = []
-        if filesystem.get_file_info(manifest).type == pafs.FileType.File:
+        exists = filesystem.get_file_info(manifest).type == pafs.FileType.File
+        if exists and not self.overwrite:
             with filesystem.open_input_stream(manifest) as f:
                 previous = [n for n in f.read().decode("utf-8").splitlines() if n]
         with filesystem.open_output_stream(manifest) as out:
@@ -146,7 +150,7 @@ class FeatherDataSource(DataSource):
         return FeatherReader(self.options["path"], schema)
 
     def writer(self, schema, overwrite):
-        return FeatherWriter(self.options["path"])
+        return FeatherWriter(self.options["path"], overwrite)
 
 
 def register_feather(spark: SparkSession) -> None:

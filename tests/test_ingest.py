@@ -8,6 +8,7 @@ from campuslens.plans import ingest
 from campuslens.sinks.snapshots import read_snapshot
 from campuslens.sources.catalog import SNAPSHOT_FIELDS, schema_from_catalog
 from campuslens.sources.dumps import scan_dump
+from campuslens.sources.feather import register_feather
 
 
 def test_refresh_writes_allow_listed_snapshots(spark, sf_small, scratch):
@@ -94,3 +95,10 @@ def test_feather_reads_only_committed_files(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     df.write.format("feather").mode("append").save(target)
     assert spark.read.format("feather").schema(df.schema).load(target).count() == 20
+
+
+def test_feather_overwrite_replaces_rows(spark, scratch):
+    register_feather(spark)
+    for _ in range(2):
+        spark.range(5).write.format("feather").mode("overwrite").save(scratch)
+    assert spark.read.format("feather").schema("id long").load(scratch).count() == 5

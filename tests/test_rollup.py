@@ -2,6 +2,7 @@
 
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Row
@@ -18,7 +19,7 @@ def test_keep_equal_mode_matches_sql(spark, request, which, scratch):
     df = rollup.request_rollup(spark, root, state_dir=os.path.join(scratch, "s"),
                                export_dir=os.path.join(scratch, "x"))
     assert_same(df, root, rollup.REQUEST_ROLLUP_SQL)
-    assert glob.glob(os.path.join(scratch, "x", "*_requests.csv", "part-*"))
+    assert glob.glob(os.path.join(scratch, "x", "Fall2022_requests.csv", "part-*"))
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
@@ -51,6 +52,21 @@ def test_incremental_equals_one_shot(spark, sf_small, scratch):
         assert stepwise == sorted(whole.collect())
 
 
+@pytest.mark.parametrize("job", [rollup.request_rollup, rollup.request_rollup_additive])
+def test_dump_completed_later_is_counted_again(spark, sf_small, scratch, job):
+    shutil.copytree(sf_small, os.path.join(scratch, "tables"), ignore=shutil.ignore_patterns(
+        "requests.parquet"))
+    tables, state_dir = os.path.join(scratch, "tables"), os.path.join(scratch, "state")
+    os.chmod(tables, 0o755)
+    requests = spark.read.parquet(os.path.join(sf_small, "requests.parquet"))
+    landed = os.path.join(tables, "requests.parquet")
+    requests.where("pmod(xxhash64(id), 2) = 0").write.parquet(landed)
+    job(spark, tables, state_dir=state_dir).count()
+    requests.where("pmod(xxhash64(id), 2) = 1 or id is null").write.mode("append").parquet(landed)
+    whole = job(spark, sf_small, state_dir=os.path.join(scratch, "whole"))
+    assert sorted(job(spark, tables, state_dir=state_dir).collect()) == sorted(whole.collect())
+
+
 def _summary(spark, rows):
     return spark.createDataFrame([Row(user_id=1, course_id=2, timestamp_day="2022-09-01",
                                       requests=n) for n in rows], rollup.SUMMARY_SCHEMA)
