@@ -44,6 +44,9 @@ def scan_dump(spark: SparkSession, path: str, columns: list[dict[str, str]],
           .option("quote", quote)
           .option("mode", "PERMISSIVE" if lenient else "FAILFAST")
           .csv(path))
+    if not lenient:
+        # Always true, but it needs every column, so values that no one selects are parsed too.
+        df = df.where(F.xxhash64(*df.columns) >= F.lit(-(1 << 63)))
     nulls = ("",) + tuple(extra_nulls)
     return df.select(*[
         F.when(~F.col(f.name).isin(*nulls), F.col(f.name)).alias(f.name)

@@ -31,9 +31,19 @@ SUFFIX = ".feather"
 MANIFEST = "_manifest"
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark takes it, such as ``file:/x`` or ``s3a://b/x``, as Arrow takes it."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return "file://" + os.path.abspath(path)
+    if scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
+
+
 def _filesystem(path: str):
     import pyarrow.fs as pafs
-    return pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    return pafs.FileSystem.from_uri(arrow_uri(path))
 
 
 @dataclass

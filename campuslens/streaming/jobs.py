@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
-from campuslens.operators.requests import ROLLUP_KEYS, count_daily_requests, merge_counts
+from campuslens.operators.requests import count_daily_requests, fold_additive
 from campuslens.plans.rollup import SUMMARY_SCHEMA
 from campuslens.plans.traffic import course_day_counts
 from campuslens.sources import fs, state
-from campuslens.streaming.source import request_stream
+from campuslens.streaming.source import REQUEST_SCHEMA, request_stream
 from campuslens.streaming.store import read_store, store_new_requests, write_partitions
 
+DUMP_COUNTS_SCHEMA = StructType([StructField("dump_seq", IntegerType()), *SUMMARY_SCHEMA.fields])
+
 DAILY_USERS_SCHEMA = StructType([
     StructField("active_users", LongType()), StructField("requests", LongType()),
     StructField("timestamp_day", StringType())])
@@ -80,12 +82,13 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
                           archive_dir: str | None = None, every: str | None = None) -> str:
     """Keep the daily request counts current, additively, as dumps stream in.
 
-    Each batch folds its dumps' counts into the summary and writes the result
+    Each batch replaces its dumps' counts in the summary and writes the result
     as a new version that records the batch id and the dumps applied; a
-    batch already recorded is skipped.  Repeats merge within a dump, so a
-    dump must arrive whole: a batch bringing more rows of a dump already
-    applied is refused rather than counted twice.  Returns the summary
-    folder (read it with :func:`read_rollup`).
+    batch already recorded is skipped.  Repeats merge within a dump, so a dump
+    of which more files land later, be they copies, is counted again from all
+    its files.  With ``archive_dir`` the earlier files are gone by then, and the
+    batch is refused rather than counted wrongly.  Returns the summary folder
+    (read it with :func:`read_rollup`).
     """
     summary_dir = os.path.join(work, "summary")
 
@@ -94,11 +97,16 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
             return
         done = state.recorded(spark, summary_dir, "dumps")
         dumps = sorted(r[0] for r in batch.select("dump_seq").distinct().collect())
-        split = sorted(set(dumps) & set(done))
-        if split:
-            raise ValueError(f"dumps {split} arrived after they were applied; land dumps whole")
-        stored = state.read_state(spark, summary_dir, SUMMARY_SCHEMA)
-        merged = merge_counts(stored, count_daily_requests(batch), "additive")
+        again = sorted(set(dumps) & set(done))
+        if again and archive_dir:
+            raise ValueError(f"dumps {again} arrived after they were archived; land dumps whole")
+        if again:
+            landed = spark.read.schema(REQUEST_SCHEMA).parquet(landing)
+            batch = batch.where(~F.col("dump_seq").isin(again)).unionByName(
+                landed.where(F.col("dump_seq").isin(again)))
+        stored = state.read_state(spark, summary_dir, DUMP_COUNTS_SCHEMA)
+        merged = stored.where(~F.col("dump_seq").isin(dumps)).unionByName(
+            count_daily_requests(batch))
         state.write_state(spark, summary_dir, merged,
                           state.applied_ids(spark, summary_dir) + [batch_id],
                           extra={"dumps": sorted(set(done) | set(dumps))})
@@ -108,7 +116,8 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
 
 
 def read_rollup(spark: SparkSession, summary_dir: str) -> DataFrame:
-    return state.read_state(spark, summary_dir, SUMMARY_SCHEMA).select(*ROLLUP_KEYS, "requests")
+    """The summary: every dump's counts added up."""
+    return fold_additive(state.read_state(spark, summary_dir, DUMP_COUNTS_SCHEMA))
 
 
 def _recompute_days(spark: SparkSession, landing: str, work: str,

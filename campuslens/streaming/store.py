@@ -51,21 +51,24 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).parquet(path))
 
 
-def touched_days(df: DataFrame) -> list[str]:
-    """Days present in a batch; a short list bounded by the calendar."""
-    return sorted(r[0] for r in df.select("timestamp_day").distinct().collect()
-                  if r[0] is not None)
+def touched_days(df: DataFrame) -> list[str | None]:
+    """Days present in a batch, a null day last; a short list bounded by the calendar."""
+    days = [r[0] for r in df.select("timestamp_day").distinct().collect()]
+    return sorted(days, key=lambda day: (day is None, day or ""))
 
 
 def read_store(spark: SparkSession, store_dir: str, schema: StructType,
-               days: list[str] | None = None) -> DataFrame:
-    """Stored requests (with ``batch_id``), optionally only ``days`` (partition-pruned)."""
+               days: list[str | None] | None = None) -> DataFrame:
+    """Stored requests (with ``batch_id``), optionally only ``days``, which may hold null."""
     df = spark.read.schema(store_schema(schema)).parquet(store_dir)
-    return df.where(F.col("timestamp_day").isin(days)) if days is not None else df
+    if days is None:
+        return df
+    chosen = F.col("timestamp_day").isin([day for day in days if day is not None])
+    return df.where(chosen | F.col("timestamp_day").isNull() if None in days else chosen)
 
 
 def store_new_requests(spark: SparkSession, batch: DataFrame, batch_id: int,
-                       store_dir: str) -> tuple[DataFrame, list[str]]:
+                       store_dir: str) -> tuple[DataFrame, list[str | None]]:
     """Add a batch's unseen requests to the store; return them and the days touched.
 
     Equality is null-safe over every column but ``dump_seq``.  The batch's

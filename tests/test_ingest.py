@@ -8,7 +8,7 @@ from campuslens.plans import ingest
 from campuslens.sinks.snapshots import read_snapshot
 from campuslens.sources.catalog import SNAPSHOT_FIELDS, schema_from_catalog
 from campuslens.sources.dumps import scan_dump
-from campuslens.sources.feather import register_feather
+from campuslens.sources.feather import arrow_uri, register_feather
 
 
 def test_refresh_writes_allow_listed_snapshots(spark, sf_small, scratch):
@@ -79,6 +79,21 @@ def test_bad_value_fails_unless_lenient(spark, scratch):
     assert row.n is None and row.k == 2
 
 
+def test_bad_value_fails_in_a_column_not_selected(spark, scratch):
+    path = os.path.join(scratch, "bad.tsv")
+    _write(path, ["a\tnot-a-number\t2\t2022-09-01 10:00:00\tx\ttrue"])
+    with pytest.raises(Exception):
+        scan_dump(spark, path, CATALOG).select("id").collect()
+    assert scan_dump(spark, path, CATALOG, lenient=True).select("id").first().id == "a"
+
+
+@pytest.mark.parametrize("path, uri", [
+    ("/x/y", "file:///x/y"), ("file:/x/y", "file:///x/y"), ("file:///x/y", "file:///x/y"),
+    ("s3a://bucket/x", "s3://bucket/x"), ("hdfs://host/x", "hdfs://host/x")])
+def test_spark_paths_as_arrow_takes_them(path, uri):
+    assert arrow_uri(path) == uri
+
+
 def test_feather_reads_only_committed_files(spark, scratch):
     from campuslens.sources.feather import register_feather
 

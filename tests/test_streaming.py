@@ -102,11 +102,33 @@ def test_continuous_mode_picks_up_new_dumps(spark, scratch):
     assert [r.requests for r in jobs.read_rollup(spark, path).collect()] == [2]
 
 
-def test_rollup_stream_refuses_a_split_dump(spark, scratch):
+def test_rollup_stream_counts_a_dump_landed_again_once(spark, scratch):
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    row, more = ("a", "2022-09-01", 1, 7, 1), ("b", "2022-09-01", 1, 7, 1)
+    for rows, requests in ([row], 1), ([row], 1), ([more], 2):
+        _land(spark, _rows(spark, rows), landing)
+        path = jobs.stream_request_rollup(spark, landing, work)
+        assert [r.requests for r in jobs.read_rollup(spark, path).collect()] == [requests]
+
+
+def test_rollup_stream_refuses_more_of_an_archived_dump(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    archive = os.path.join(scratch, "archive")
     _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
-    jobs.stream_request_rollup(spark, landing, work)
-    # more rows of dump 1 land after dump 1 was applied
-    _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
+    jobs.stream_request_rollup(spark, landing, work, archive_dir=archive)
+    _land(spark, _rows(spark, [("b", "2022-09-01", 1, 7, 1)]), landing)
     with pytest.raises(Exception, match="land dumps whole"):
-        jobs.stream_request_rollup(spark, landing, work)
+        jobs.stream_request_rollup(spark, landing, work, archive_dir=archive)
+
+
+def test_requests_without_a_day_are_kept(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for dump in 1, 2:
+        _land(spark, _rows(spark, [("a", None, 1, 7, dump), (f"b{dump}", None, 2, 7, dump)]),
+              landing)
+        days = jobs.stream_daily_active_users(spark, landing, os.path.join(work, "days"))
+        users = jobs.stream_last_request_per_user(spark, landing, os.path.join(work, "users"))
+    row = jobs.read_day_table(spark, days, jobs.DAILY_USERS_SCHEMA).collect()
+    assert [(r.timestamp_day, r.active_users, r.requests) for r in row] == [(None, 2, 3)]
+    assert sorted((r.user_id, r.requests) for r in jobs.read_last_requests(spark, users).collect()
+                  ) == [(1, 1), (2, 2)]
