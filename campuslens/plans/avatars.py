@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.functions.avatars import (
-    DEFAULT_BASE_URL, UPLOAD_FOLDER, as_user_ref, file_extension, image_name, image_url,
-    is_allowed_media, media_type, placeholder_marker)
+    DEFAULT_BASE_URL, UPLOAD_FOLDER, as_user_ref, file_extension, has_real_avatar, image_name,
+    image_url, is_allowed_media, media_type, placeholder_marker)
 from campuslens.operators import avatars as ops
 from campuslens.session import checkpointed, work_dir
 from campuslens.sinks.files import write_action_outbox
@@ -244,6 +244,49 @@ FROM ({AVATAR_PLAN_SQL}) plan WHERE action = 'upload'
 """
 
 
+def avatar_assignment_outbox(spark: SparkSession, root: str,
+                             outbox_dir: str | None = None) -> DataFrame:
+    """Which avatar token to assign to which person once the photo is uploaded.
+
+    One row per SIS id of the roster whose profile shows a placeholder, whose
+    photo exists and whose avatar choices hold that photo; the last one counts.
+    The rows are written as the outbox, without credentials, and returned.
+    """
+    t = Tables(spark, root)
+    photo = image_name("sis_user_id")
+    choices = F.filter("avatar_options", lambda option: (option["display_name"] == photo)
+                       & option["token"].isNotNull())
+    profiles = t.user_profiles.where(F.col("sis_user_id") != "").select(
+        "sis_user_id", "fetched_at", "id", (-F.col("id")).alias("smaller_id"), "avatar_url",
+        F.try_element_at(choices, F.lit(-1))["token"].alias("token"))
+    wanted = ops.latest_by(profiles, "sis_user_id", ["fetched_at", "smaller_id"]).where(
+        ~has_real_avatar("avatar_url") & F.col("token").isNotNull()).select(
+            F.col("sis_user_id").alias("sis_id"), F.col("id").alias("user_id"),
+            as_user_ref("sis_user_id").alias("as_user_id"), "token",
+            photo.alias("file_name"), F.lit("assign").alias("action"))
+    requests = checkpointed(wanted.join(t.photo_roster, "sis_id", "left_semi")
+                            .join(t.photo_files, "file_name", "left_semi").drop("file_name"))
+    write_action_outbox(requests, outbox_dir or work_dir(spark, "photo_outbox", fresh=True))
+    return requests.select("sis_id", "user_id", "as_user_id", "token")
+
+
+AVATAR_ASSIGNMENT_OUTBOX_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY sis_user_id ORDER BY fetched_at DESC, id)
+                  AS place FROM user_profiles WHERE sis_user_id <> ''),
+o AS (SELECT sis_user_id AS sis_id, id AS user_id, avatar_url, i AS position,
+             avatar_options[i].display_name AS display_name, avatar_options[i].token AS token
+      FROM (SELECT *, unnest(range(1, len(avatar_options) + 1)) AS i FROM p WHERE place = 1) x)
+SELECT sis_id, user_id, 'sis_user_id:' || sis_id AS as_user_id, arg_max(token, position) AS token
+FROM o
+WHERE display_name = sis_id || '.jpg' AND token IS NOT NULL
+  AND sis_id IN (SELECT sis_id FROM photo_roster WHERE sis_id IS NOT NULL)
+  AND sis_id || '.jpg' IN (SELECT file_name FROM photo_files)
+  AND (avatar_url IS NULL OR contains(avatar_url, 'dotted_pic.png')
+       OR contains(avatar_url, 'avatar-50.png') OR contains(avatar_url, '.beta.'))
+GROUP BY sis_id, user_id
+"""
+
+
 def roster_issues(spark: SparkSession, root: str) -> DataFrame:
     """Roster rows unusable as typed: empty, padded, lower-case prefix, or a repeat.
 

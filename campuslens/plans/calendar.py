@@ -13,11 +13,12 @@ from campuslens.sources.tables import Tables
 DEFAULT_RUN_DATE = dt.datetime(2022, 10, 15)
 
 
-def current_term_of(terms: DataFrame, run_date: dt.date | dt.datetime) -> DataFrame:
+def current_term_of(terms: DataFrame, run_date: dt.date | dt.datetime,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """The term whose dates contain ``run_date``: earliest start, then smaller lms_id.
 
     At most one row; the year and term are the parts of the SIS id around its
-    first '.'.
+    first '.'.  ``extra`` names further columns of the term to return.
     """
     when = ntz_literal(run_date)
     candidates = terms.where(F.col("date_start").isNotNull() & F.col("date_end").isNotNull()
@@ -26,7 +27,7 @@ def current_term_of(terms: DataFrame, run_date: dt.date | dt.datetime) -> DataFr
     return (candidates.orderBy("date_start", "lms_id").limit(1)
             .select(F.col("lms_id").alias("term_lms_id"),
                     F.col("sis_source_id").alias("term_sis_id"),
-                    term.alias("term"), year.alias("year")))
+                    term.alias("term"), year.alias("year"), *extra))
 
 
 def current_term(spark: SparkSession, root: str,

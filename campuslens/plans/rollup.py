@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from campuslens.operators.requests import (
-    ROLLUP_KEYS, count_daily_requests, drop_null_keys, merge_counts)
-from campuslens.plans.calendar import DEFAULT_RUN_DATE, current_term_row
-from campuslens.session import work_dir
+    ROLLUP_KEYS, count_daily_requests, drop_null_keys, fold_keep_equal, merge_counts)
+from campuslens.plans.calendar import DEFAULT_RUN_DATE, current_term_of, current_term_row
+from campuslens.session import checkpointed, work_dir
 from campuslens.sinks.files import write_term_csv
 from campuslens.sources import state
 from campuslens.sources.merged import deduped_dumps
@@ -160,6 +160,37 @@ def request_rollup_additive(spark: SparkSession, root: str, state_dir: str | Non
     return _run_rollup(spark, root, "additive", state_dir, export_dir, run_date)
 
 
+def term_request_export(spark: SparkSession, root: str,
+                        run_date: dt.date | dt.datetime = DEFAULT_RUN_DATE,
+                        export_dir: str | None = None) -> DataFrame:
+    """The rollup's rows for the days of the current term, exported under its name.
+
+    The days are filtered in the scan, so a term's export reads that term's
+    requests only.  Written as ``<term><year>_requests.csv``; without a current
+    term there are no rows and no file.
+    """
+    t = Tables(spark, root)
+    term = current_term_of(t.enrollment_term_dim, run_date, ("date_start", "date_end")).first()
+    if term is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    first, last = (term[name].strftime("%Y-%m-%d") for name in ("date_start", "date_end"))
+    in_term = t.requests.where(F.col("timestamp_day").between(first, last))
+    rows = checkpointed(fold_keep_equal(count_daily_requests(in_term)))
+    name = (term["term"], term["year"]) if term["term"] else ("term", str(term["term_lms_id"]))
+    write_term_csv(rows, export_dir or work_dir(spark, "exports", fresh=True), *name,
+                   keys=ROLLUP_KEYS)
+    return rows
+
+
+TERM_REQUEST_EXPORT_SQL = f"""
+SELECT r.* FROM ({REQUEST_ROLLUP_SQL}) r
+JOIN (SELECT * FROM enrollment_term_dim
+      WHERE date_start <= TIMESTAMP '2022-10-15' AND date_end >= TIMESTAMP '2022-10-15'
+      ORDER BY date_start, lms_id LIMIT 1) t
+ON r.timestamp_day BETWEEN strftime(t.date_start, '%Y-%m-%d') AND strftime(t.date_end, '%Y-%m-%d')
+"""
+
+
 def request_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per dump, rows read and what remains after each step of the rollup."""
     r = Tables(spark, root).requests

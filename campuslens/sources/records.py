@@ -64,3 +64,8 @@ def scan_roster(spark: SparkSession, path: str) -> DataFrame:
 def scan_api_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read landed API pages (JSON objects or arrays of them) with a declared schema."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+def scan_api_pages(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read API pages landed one to a line, each a JSON array of records; lines can be split."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
