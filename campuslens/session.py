@@ -78,8 +78,13 @@ def work_dir(spark: SparkSession, job: str, source: str | None = None,
 
     With ``source`` the folder is stable for that input, so reruns find the
     state they left behind; with ``fresh`` every call gets its own folder.
+    Spark gives each session a folder of its own inside ``spark.checkpoint.dir``;
+    state that must outlast the session lies beside those.
     """
-    root = _strip_scheme(checkpoint_root(spark))
+    root = checkpoint_root(spark)
+    if source is not None:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or root
+    root = _strip_scheme(root)
     parts = [root, "campuslens", job]
     if source is not None:
         parts.append(hashlib.sha1(source.encode()).hexdigest()[:16])
