@@ -58,18 +58,11 @@ def _run(spark: SparkSession, landing: str, checkpoint: str,
     By default every dump present is processed and the call returns when done
     (``availableNow``), which suits a nightly schedule.  With ``every`` (such
     as ``"10 minutes"``) the job keeps running and the started query is
-    returned.  Each micro-batch is cached while its handler runs, so the
-    handler's few actions read the new files once.
+    returned.  A micro-batch is not cached, since the first one holds all of
+    history; the handler's few actions each read the new files.
     """
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     writer = (request_stream(spark, landing, archive_dir).writeStream
-              .foreachBatch(cached)
+              .foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if every:
         return writer.trigger(processingTime=every).start()
@@ -78,6 +71,26 @@ def _run(spark: SparkSession, landing: str, checkpoint: str,
     return query
 
 
+def _whole_dumps(spark: SparkSession, batch: DataFrame, again: list[int], landing: str,
+                 archive_dir: str | None) -> DataFrame:
+    """The batch with dumps that an earlier batch saw read whole from the landing folder.
+
+    With ``archive_dir`` their earlier files are gone by then, and the batch is
+    refused rather than counted wrongly.
+    """
+    if not again:
+        return batch
+    if archive_dir:
+        raise ValueError(f"dumps {again} arrived after they were archived; land dumps whole")
+    landed = spark.read.schema(REQUEST_SCHEMA).parquet(landing)
+    return batch.where(~F.col("dump_seq").isin(again)).unionByName(
+        landed.where(F.col("dump_seq").isin(again)))
+
+
+def _dumps_in(df: DataFrame) -> list[int]:
+    return sorted(r[0] for r in df.select("dump_seq").distinct().collect())
+
+
 def stream_request_rollup(spark: SparkSession, landing: str, work: str,
                           archive_dir: str | None = None, every: str | None = None) -> str:
     """Keep the daily request counts current, additively, as dumps stream in.
@@ -86,8 +99,7 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
     as a new version that records the batch id and the dumps applied; a
     batch already recorded is skipped.  Repeats merge within a dump, so a dump
     of which more files land later, be they copies, is counted again from all
-    its files.  With ``archive_dir`` the earlier files are gone by then, and the
-    batch is refused rather than counted wrongly.  Returns the summary folder
+    its files; with ``archive_dir`` dumps must land whole.  Returns the summary folder
     (read it with :func:`read_rollup`).
     """
     summary_dir = os.path.join(work, "summary")
@@ -96,14 +108,8 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
         if batch_id in state.applied_ids(spark, summary_dir):
             return
         done = state.recorded(spark, summary_dir, "dumps")
-        dumps = sorted(r[0] for r in batch.select("dump_seq").distinct().collect())
-        again = sorted(set(dumps) & set(done))
-        if again and archive_dir:
-            raise ValueError(f"dumps {again} arrived after they were archived; land dumps whole")
-        if again:
-            landed = spark.read.schema(REQUEST_SCHEMA).parquet(landing)
-            batch = batch.where(~F.col("dump_seq").isin(again)).unionByName(
-                landed.where(F.col("dump_seq").isin(again)))
+        dumps = _dumps_in(batch)
+        batch = _whole_dumps(spark, batch, sorted(set(dumps) & set(done)), landing, archive_dir)
         stored = state.read_state(spark, summary_dir, DUMP_COUNTS_SCHEMA)
         merged = stored.where(~F.col("dump_seq").isin(dumps)).unionByName(
             count_daily_requests(batch))
@@ -224,23 +230,24 @@ def stream_dump_ledger(spark: SparkSession, landing: str, work: str,
     """Record each consumed dump with its row counts and day range.
 
     A dump is recorded in the same batch that consumed it, by overwriting its
-    own ``dump_seq`` partition, and a dump already in the ledger is skipped
-    if its files land again.  With ``archive_dir`` the stream moves consumed
-    files there after their batch commits.
+    own ``dump_seq`` partition.  A dump of which more files land later is
+    recorded again from all its files.  With ``archive_dir`` the stream moves
+    consumed files there after their batch commits, so dumps must land whole.
+    Other streams must not read the same landing folder then.
     """
     ledger_dir = os.path.join(work, "ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if fs.exists(spark, ledger_dir):
-            known = read_day_table(spark, ledger_dir, LEDGER_SCHEMA) \
-                .where(F.col("batch_id") < batch_id).select("dump_seq").distinct()
-            batch = batch.join(known, "dump_seq", "left_anti")
-        raw = batch.groupBy("dump_seq").agg(
-            F.count("*").alias("rows"), F.min("timestamp_day").alias("first_day"),
-            F.max("timestamp_day").alias("last_day"))
-        distinct = batch.dropDuplicates().groupBy("dump_seq").agg(
-            F.count("*").alias("distinct_rows"))
-        entries = (raw.join(distinct, "dump_seq")
+        known = read_day_table(spark, ledger_dir, LEDGER_SCHEMA)
+        if archive_dir:  # a replayed batch may find its own entries
+            known = known.where(F.col("batch_id") < batch_id)
+        again = sorted(set(_dumps_in(batch)) & set(_dumps_in(known)))
+        batch = _whole_dumps(spark, batch, again, landing, archive_dir)
+        entries = (batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+                   .groupBy("dump_seq").agg(
+                       F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"),
+                       F.min("timestamp_day").alias("first_day"),
+                       F.max("timestamp_day").alias("last_day"))
                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         write_partitions(entries.select("rows", "distinct_rows", "first_day", "last_day",
                                         "batch_id", "dump_seq"), ledger_dir, ["dump_seq"])

@@ -71,27 +71,20 @@ def store_new_requests(spark: SparkSession, batch: DataFrame, batch_id: int,
                        store_dir: str) -> tuple[DataFrame, list[str | None]]:
     """Add a batch's unseen requests to the store; return them and the days touched.
 
-    Equality is null-safe over every column but ``dump_seq``.  The batch's
-    distinct rows are cached for the few actions that follow (the day list,
-    the anti-join and the write) and released afterwards.
+    Equality is null-safe over every column but ``dump_seq``.
     """
-    fields = request_fields(batch.schema)
-    cols = fields.fieldNames()
-    distinct = batch.select(*cols).dropDuplicates().persist()
-    try:
-        days = touched_days(distinct)
-        if not days:
-            return distinct.limit(0), days
-        new = distinct
-        if fs.exists(spark, store_dir):
-            earlier = (read_store(spark, store_dir, batch.schema, days)
-                       .where(F.col("batch_id") < batch_id).select(*cols))
-            cond = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(earlier[c]) for c in cols])
-            new = distinct.join(earlier, cond, "left_anti")
-        write_partitions(new.withColumn("batch_id", F.lit(batch_id)), store_dir, ["batch_id"],
-                         sort_by=["timestamp_day"])
-    finally:
-        distinct.unpersist()
+    cols = request_fields(batch.schema).fieldNames()
+    days = touched_days(batch)
+    if not days:
+        return batch.select(*cols), days
+    new = batch.select(*cols).dropDuplicates()
+    if fs.exists(spark, store_dir):
+        earlier = (read_store(spark, store_dir, batch.schema, days)
+                   .where(F.col("batch_id") < batch_id).select(*cols))
+        cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(earlier[c]) for c in cols])
+        new = new.join(earlier, cond, "left_anti")
+    write_partitions(new.withColumn("batch_id", F.lit(batch_id)), store_dir, ["batch_id"],
+                     sort_by=["timestamp_day"])
     stored = (read_store(spark, store_dir, batch.schema, days)
               .where(F.col("batch_id") == batch_id).select(*cols))
     return stored, days

@@ -77,6 +77,15 @@ def test_ledger_records_each_dump_once(spark, scratch):
     assert got == [(1, 2, 1, "2022-09-01", "2022-09-01"), (2, 1, 1, "2022-09-02", "2022-09-02")]
 
 
+def test_ledger_counts_files_that_complete_a_dump(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for name, day in ("a", "2022-09-02"), ("b", "2022-09-01"), ("b", "2022-09-01"):
+        _land(spark, _rows(spark, [(name, day, 1, 7, 1)]), landing)
+        path = jobs.stream_dump_ledger(spark, landing, work)
+    assert [tuple(r) for r in jobs.read_ledger(spark, path).collect()] == [
+        (1, 3, 2, "2022-09-01", "2022-09-02")]
+
+
 def test_archive_retires_consumed_files(spark, scratch):
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     archive = os.path.join(scratch, "archive")
