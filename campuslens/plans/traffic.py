@@ -10,7 +10,7 @@ counts or maxima read the raw log, because duplicates cannot change them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslens.functions.columns import http_status_code, week_start, whole_seconds_between
@@ -18,9 +18,9 @@ from campuslens.operators.accounts import stored_account_closure, with_lms_ids
 from campuslens.sources.merged import merged_requests
 from campuslens.sources.tables import Tables, table_path
 
-# Relative standard deviation asked of the distinct-count sketches; five times
-# it stays below the 5% error these estimates promise.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of a distinct-count sketch's size.  Its relative standard
+# error is below 0.9%, five times which stays below the 5% these estimates promise.
+SKETCH_LOG_SIZE = 14
 # Accuracy of the percentile sketch: rank error at most 1/accuracy of the group.
 PERCENTILE_ACCURACY = 10_000
 
@@ -40,9 +40,14 @@ FROM {_DISTINCT} r GROUP BY timestamp_day
 """
 
 
+def _distinct_estimate(column: str, log_size: int) -> Column:
+    """About how many distinct non-null values; a group of few values has a small sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, log_size)).cast("double")
+
+
 def approx_daily_active_users(spark: SparkSession, root: str,
-                              rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct users per day from a HyperLogLog++ sketch.
+                              log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Distinct users per day from a HyperLogLog sketch.
 
     Sketches merge map-side, so each day ships one small sketch per task
     instead of its user ids; repeats need no merge since they cannot change a
@@ -50,14 +55,15 @@ def approx_daily_active_users(spark: SparkSession, root: str,
     """
     r = Tables(spark, root).requests
     return r.groupBy("timestamp_day").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate"))
+        _distinct_estimate("user_id", log_size).alias("active_users_estimate"))
 
 
-def approx_course_reach(spark: SparkSession, root: str, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct users per course over the whole log, from a HyperLogLog++ sketch."""
+def approx_course_reach(spark: SparkSession, root: str,
+                        log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Distinct users per course over the whole log, from a HyperLogLog sketch."""
     r = Tables(spark, root).requests.where(F.col("course_id").isNotNull())
     return r.groupBy("course_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+        _distinct_estimate("user_id", log_size).alias("users_estimate"))
 
 
 def course_daily_engagement(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Counting each logged request once takes a shuffle of whole rows.  Rather
 than repeat that shuffle in every report, the log is merged once into a
-partitioned table under the shared work folder, and reports read that table
-(pruning partitions where they filter on them).  Two forms exist:
+table under the shared work folder, and reports read that table (skipping
+row groups or partitions where they filter on them).  Two forms exist:
 
 * :func:`merged_requests`: rows equal in every column but ``dump_seq`` are
-  one request (re-deliveries count once), partitioned by ``timestamp_day``;
+  one request (re-deliveries count once), sorted by ``timestamp_day`` in each
+  file; as a partition value an empty day would turn into a missing one;
 * :func:`deduped_dumps`: rows equal in every column, ``dump_seq`` included,
   are one row (a re-delivery in a later dump stays), partitioned by
   ``dump_seq``.
@@ -35,41 +36,44 @@ def merge_request_log(requests: DataFrame) -> DataFrame:
 
 def materialized(spark: SparkSession, source: str, name: str,
                  build: Callable[[DataFrame], DataFrame], schema: StructType | None = None,
-                 partition_by: str | None = None) -> DataFrame:
+                 partition_by: str | None = None, sort_by: str | None = None) -> DataFrame:
     """``build`` applied to the table at ``source``, written once per version of its files.
 
     Later calls with unchanged source files read the written table.
     ``schema`` declares the stored columns, so partition values keep their
-    types on the way back.
+    types on the way back.  ``partition_by`` gives each value a folder of its
+    own; ``sort_by`` only gathers equal values, in order, in few files.
     """
     path = work_dir(spark, name, source=fs.fingerprint(spark, source))
     version = state.latest_version(spark, path)
     if version is None:
         table = build(spark.read.parquet(source))
-        if partition_by:
-            table = table.hint("rebalance", partition_by)
+        if partition_by or sort_by:
+            table = table.hint("rebalance", partition_by or sort_by)
+        if sort_by:
+            table = table.sortWithinPartitions(sort_by)
         version = state.write_state(spark, path, table, applied=[],
                                     partition_by=[partition_by] if partition_by else None)
     return state.read_version(spark, path, version, schema)
 
 
 def _materialized(spark: SparkSession, root: str, name: str,
-                  build: Callable[[DataFrame], DataFrame], partition_by: str,
-                  keep_dump_seq: bool) -> DataFrame:
+                  build: Callable[[DataFrame], DataFrame], keep_dump_seq: bool,
+                  **layout: str) -> DataFrame:
     source = table_path(root, "requests")
     raw = spark.read.parquet(source)
     schema = StructType([f for f in raw.schema.fields
                          if keep_dump_seq or f.name != "dump_seq"])
-    return materialized(spark, source, name, build, schema, partition_by)
+    return materialized(spark, source, name, build, schema, **layout)
 
 
 def merged_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each logged request of ``<root>/requests.parquet`` once, built on first use."""
     return _materialized(spark, root, "merged_requests", merge_request_log,
-                         "timestamp_day", keep_dump_seq=False)
+                         keep_dump_seq=False, sort_by="timestamp_day")
 
 
 def deduped_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Each dump's rows with exact repeats merged, built on first use."""
     return _materialized(spark, root, "deduped_dumps", lambda r: r.dropDuplicates(),
-                         "dump_seq", keep_dump_seq=True)
+                         keep_dump_seq=True, partition_by="dump_seq")

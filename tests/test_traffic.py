@@ -80,3 +80,17 @@ def test_interaction_percentiles(spark, request, which):
             ranks = [i for i, x in enumerate(vals) if x == v]
             target = q * n
             assert min(abs(i - target) for i in ranks + [ranks[-1] + 1]) <= 0.01 * n + 1
+
+
+def test_empty_days_and_courses_without_users(spark, sf_small, scratch):
+    """An empty day is no missing day, and a course that only guests open has no users."""
+    one = spark.read.parquet(f"{sf_small}/requests.parquet").orderBy("id").limit(1)
+    rows = spark.createDataFrame([("a", "", 1, 7), ("b", None, 1, 7), ("c", None, None, 8)],
+                                 "id string, timestamp_day string, user_id long, course_id long")
+    rest = one.drop(*rows.columns)
+    rows.crossJoin(rest).select(one.columns).write.parquet(f"{scratch}/requests.parquet")
+    days = traffic.daily_active_users(spark, scratch).collect()
+    assert {(r.timestamp_day, r.active_users, r.requests) for r in days} == {("", 1, 1),
+                                                                             (None, 1, 2)}
+    reach = traffic.approx_course_reach(spark, scratch).collect()
+    assert {(r.course_id, r.users_estimate) for r in reach} == {(7, 1.0), (8, 0.0)}
