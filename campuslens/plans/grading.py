@@ -252,19 +252,22 @@ def inherited_grading_standards(spark: SparkSession, root: str) -> DataFrame:
 
     Candidates are the course itself (distance 0) and every account on its
     parent chain that owns a standard (distance 1 for the course's account);
-    the nearest wins, and its standards are listed.
+    the nearest wins, and its standards are listed.  The nearest owner is found
+    once for each account, so a course meets one candidate and not a whole chain.
     """
     t = Tables(spark, root)
     a = t.account_dim
     closure = with_lms_ids(_closure(spark, root), a)
     acct_owners = standard_owner_ids(t.grading_standards, "Account")
     courses = t.course_dim.select(F.col("lms_id").alias("course_lms_id"), "account_id")
-    from_accounts = (courses.join(closure, courses["account_id"] == closure["descendant_id"])
-                     .join(acct_owners, F.col("ancestor_lms_id") == acct_owners["owner_id"],
-                           "left_semi")
-                     .select("course_lms_id", F.lit("Account").alias("source_type"),
-                             F.col("ancestor_lms_id").alias("source_lms_id"),
-                             (F.col("distance") + 1).alias("distance")))
+    governing = (closure.join(acct_owners, F.col("ancestor_lms_id") == acct_owners["owner_id"],
+                              "left_semi")
+                 .groupBy(F.col("descendant_id").alias("account_id"))
+                 .agg(F.min(F.struct("distance", "ancestor_lms_id")).alias("owner")))
+    from_accounts = courses.join(governing, "account_id").select(
+        "course_lms_id", F.lit("Account").alias("source_type"),
+        F.col("owner.ancestor_lms_id").alias("source_lms_id"),
+        (F.col("owner.distance") + 1).alias("distance"))
     own = (courses.join(standard_owner_ids(t.grading_standards, "Course"),
                         courses["course_lms_id"] == F.col("owner_id"), "left_semi")
            .select("course_lms_id", F.lit("Course").alias("source_type"),
