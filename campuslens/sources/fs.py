@@ -7,6 +7,8 @@ checkpoint folder lives.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -68,22 +70,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the files under ``path``: names, sizes and modification times.
+def files_under(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each data file at or under ``path`` with its size and modification time.
 
-    Listing is metadata only; any added, removed or rewritten file changes it.
+    Spark lists the folders and reads no file's content.
     """
-    import hashlib
+    if not exists(spark, path):
+        return {}
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return {row[0]: row[1] for row in found.selectExpr(
+        "path", "concat(length, ' ', unix_micros(modificationTime))").collect()}
 
-    fs, p = _fs(spark, path)
-    digest = hashlib.sha1(path.encode())
-    if not fs.exists(p):
-        return digest.hexdigest()
-    files = fs.listFiles(p, True)
-    entries = []
-    while files.hasNext():
-        s = files.next()
-        entries.append(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}")
-    for e in sorted(entries):
-        digest.update(e.encode())
-    return digest.hexdigest()
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``; any added, removed or rewritten file changes it."""
+    entries = sorted(files_under(spark, path).items())
+    return hashlib.sha1(repr((path, entries)).encode()).hexdigest()

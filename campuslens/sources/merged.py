@@ -12,17 +12,19 @@ row groups or partitions where they filter on them).  Two forms exist:
   are one row (a re-delivery in a later dump stays), partitioned by
   ``dump_seq``.
 
-Each is keyed by a fingerprint of the source files, so new or rewritten
-dumps yield a fresh build, and written as a versioned table, so a failed or
-concurrent build never leaves a half-written table in use.
+The first grows by the new requests of added files; the second is keyed by a
+fingerprint of the source files and built afresh when they change.  Both are
+written as versioned tables, so a failed build never leaves a half-written
+table in use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from campuslens.session import work_dir
 from campuslens.sources import fs, state
@@ -36,44 +38,69 @@ def merge_request_log(requests: DataFrame) -> DataFrame:
 
 def materialized(spark: SparkSession, source: str, name: str,
                  build: Callable[[DataFrame], DataFrame], schema: StructType | None = None,
-                 partition_by: str | None = None, sort_by: str | None = None) -> DataFrame:
+                 partition_by: str | None = None) -> DataFrame:
     """``build`` applied to the table at ``source``, written once per version of its files.
 
     Later calls with unchanged source files read the written table.
     ``schema`` declares the stored columns, so partition values keep their
-    types on the way back.  ``partition_by`` gives each value a folder of its
-    own; ``sort_by`` only gathers equal values, in order, in few files.
+    types on the way back.
     """
     path = work_dir(spark, name, source=fs.fingerprint(spark, source))
     version = state.latest_version(spark, path)
     if version is None:
         table = build(spark.read.parquet(source))
-        if partition_by or sort_by:
-            table = table.hint("rebalance", partition_by or sort_by)
-        if sort_by:
-            table = table.sortWithinPartitions(sort_by)
+        if partition_by:
+            table = table.hint("rebalance", partition_by)
         version = state.write_state(spark, path, table, applied=[],
                                     partition_by=[partition_by] if partition_by else None)
     return state.read_version(spark, path, version, schema)
 
 
-def _materialized(spark: SparkSession, root: str, name: str,
-                  build: Callable[[DataFrame], DataFrame], keep_dump_seq: bool,
-                  **layout: str) -> DataFrame:
-    source = table_path(root, "requests")
-    raw = spark.read.parquet(source)
-    schema = StructType([f for f in raw.schema.fields
-                         if keep_dump_seq or f.name != "dump_seq"])
-    return materialized(spark, source, name, build, schema, **layout)
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values, equal just for rows equal in every column (nulls equal)."""
+    def part(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        text = (F.unix_micros(value) if field.dataType == TimestampType() else value).cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+    return F.unhex(F.sha2(F.concat(*(part(field) for field in df.schema.fields)), 256))
 
 
 def merged_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Each logged request of ``<root>/requests.parquet`` once, built on first use."""
-    return _materialized(spark, root, "merged_requests", merge_request_log,
-                         keep_dump_seq=False, sort_by="timestamp_day")
+    """Each logged request of ``<root>/requests.parquet`` once.
+
+    The first use merges the whole log.  When files have been added since, only
+    their unseen requests are, as a further part beside the earlier ones; they are
+    told by the stored digests, so no earlier row is read whole or written again.
+    A file that was changed or removed has the log merged anew.
+    """
+    source = table_path(root, "requests")
+    raw = spark.read.parquet(source)
+    path = work_dir(spark, "request_log", source=source)
+    files = fs.files_under(spark, source)
+    known = dict(state.recorded(spark, path, "files"))
+    version = state.latest_version(spark, path)
+    parts = state.recorded(spark, path, "earlier") + [version]
+    schema = merge_request_log(raw).schema
+    if version is None or known != files:
+        grown = version is not None and known.items() <= files.items()
+        if grown:
+            raw = spark.read.schema(raw.schema).option("basePath", source).parquet(
+                *sorted(files.keys() - known.keys()))
+        new = merge_request_log(raw)
+        new = new.withColumn("row_digest", row_digest(new))
+        if grown:
+            stored = spark.read.parquet(*(state.data_dir(spark, path, part) for part in parts))
+            new = new.join(stored.select("row_digest"), "row_digest", "left_anti")
+        earlier = parts if grown else []
+        new = new.hint("rebalance", "timestamp_day").sortWithinPartitions("timestamp_day")
+        parts = earlier + [state.write_state(spark, path, new, applied=[], extra={
+            "files": sorted(files.items()), "earlier": earlier})]
+    return spark.read.schema(schema).parquet(
+        *(state.data_dir(spark, path, part) for part in parts))
 
 
 def deduped_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Each dump's rows with exact repeats merged, built on first use."""
-    return _materialized(spark, root, "deduped_dumps", lambda r: r.dropDuplicates(),
-                         keep_dump_seq=True, partition_by="dump_seq")
+    source = table_path(root, "requests")
+    return materialized(spark, source, "deduped_dumps", lambda r: r.dropDuplicates(),
+                        spark.read.parquet(source).schema, "dump_seq")
