@@ -1,10 +1,10 @@
 """Score toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words and word beginnings that tell the two
-labels apart.  An inverted index of the examples keeps, for each term and block
-of examples, the highest weight; blocks are searched in the order of the cosine
-they could reach, and the search ends when no block left can beat the examples
-found, so the nearest examples are exact.  They vote by their cosine.
+Texts are TF-IDF vectors over all words and word beginnings of the examples; a
+term weighs more, the more its share differs between the two labels.  The cosines
+with all examples come from an inverted index for most terms and from one matrix
+product for the few that many examples hold, so the nearest examples are exact.
+They vote by their cosine.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from campuslens.llm.text import Words, text_slices
 
 EXAMPLES_PER_LABEL = 2000
 PREFIXES = (4, 5, 6)
-MOST_TERMS = 50_000
-LEAST_DOCS = 3
-LEAST_SHARE = 0.03
-LEAST_RATIO = 20.0
 NEIGHBOURS = 15
-BLOCK = 64
+# Terms in more than this share of the examples are columns of the matrix.
+COMMON_SHARE = 1 / 16
+# Weights are multiples of 1 / STEPS, so that doubles add up their products exactly.
+STEPS = 1 << 24
 PRIOR_WEIGHT = 0.1
+# Added to how far a term tells the labels apart, so that every term counts.
+LEAST_WORTH = 0.1
 
 
 def text_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -41,45 +42,46 @@ def text_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class Examples:
-    """Labelled examples as an inverted index with block maxima.
+    """Labelled examples as an inverted index and a matrix of common terms.
 
-    The postings of term ``t`` in block ``b`` are
-    ``[bounds[t, b], bounds[t, b + 1])``; ``peaks[t, b]`` is their highest weight.
+    The postings of term ``t`` are ``[starts[t], starts[t + 1])``; a common term
+    has none but a column of ``matrix``, which is -1 for all others.
     """
 
     terms: np.ndarray
-    idf: np.ndarray
+    worth: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     votes: np.ndarray
     base_rate: float
+    starts: np.ndarray
     postings: np.ndarray
     weights: np.ndarray
-    bounds: np.ndarray
-    peaks: np.ndarray
+    columns: np.ndarray
+    matrix: np.ndarray
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The known terms of a text and their weights, of length one."""
-        return _unit_vector(self.terms, self.idf, terms, counts)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray,
-                k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine above 0, ties in index order."""
-        reach = weights @ self.peaks[terms]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or (len(found) == k and reach[block] < cosines[-1] - 1e-9):
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                a, b = self.bounds[term, block:block + 2]
-                scores[self.postings[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            hits = np.flatnonzero(scores)
-            found = np.concatenate([found, hits + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[hits]])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        return _unit_vector(self.terms, self.worth, terms, counts)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]],
+                k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the ``k`` examples of highest cosine above 0, ties in index order."""
+        common = np.zeros((len(vectors), self.matrix.shape[1]))
+        for row, (terms, weights) in zip(common, vectors, strict=True):
+            columns = self.columns[terms]
+            row[columns[columns >= 0]] = weights[columns >= 0]
+        for cosines, (terms, weights) in zip(common @ self.matrix.T.astype(float), vectors,
+                                             strict=True):
+            first = self.starts[terms]
+            sizes = self.starts[terms + 1] - first
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            cosines += np.bincount(self.postings[at], np.repeat(weights, sizes) * self.weights[at],
+                                   len(self.ids))
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+            found = np.flatnonzero((cosines >= least) & (cosines > 0))
+            best = found[np.lexsort((found, -cosines[found]))[:k]]
+            yield best, cosines[best]
 
     def score(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """The share of label 1 among the votes, drawn to the base rate by few votes."""
@@ -88,52 +90,36 @@ class Examples:
                      / (votes.sum() + PRIOR_WEIGHT))
 
 
-def _unit_vector(known: np.ndarray, idf: np.ndarray, terms: np.ndarray,
+def _unit_vector(known: np.ndarray, worth: np.ndarray, terms: np.ndarray,
                  counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.searchsorted(known, terms)
     own = np.append(known, np.uint64(0))[at] == terms
     own &= at < len(known)
-    weights = (1 + np.log(counts[own])) * idf[at[own]]
-    return at[own], weights / max(np.linalg.norm(weights), 1e-12)
+    weights = (1 + np.log(counts[own])) * worth[at[own]]
+    return at[own], np.round(STEPS * weights / max(np.linalg.norm(weights), 1e-12)) / STEPS
 
 
 def index_examples(ids: np.ndarray, labels: np.ndarray, votes: np.ndarray, base_rate: float,
                    texts: list[tuple[np.ndarray, np.ndarray]]) -> Examples:
-    """Choose the terms that tell the labels apart and index the examples by them."""
-    toxic = labels == 1
-
-    def document_counts(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = [texts[row][0] for row in np.flatnonzero(own)]
-        return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-
-    terms, hits = document_counts(toxic)
-    other, misses = document_counts(~toxic)
-    at = np.searchsorted(other, terms)
-    shared = np.append(other, np.uint64(0))[at] == terms
-    among_clean = np.where(shared, np.append(misses, 0)[at], 0)
-    ratio = (hits / max(1, toxic.sum())) / ((among_clean + 0.5) / max(1, (~toxic).sum()))
-    least = max(LEAST_DOCS, LEAST_SHARE * toxic.sum())
-    chosen = np.flatnonzero((hits >= least) & (ratio >= LEAST_RATIO))
-    chosen = np.sort(chosen[np.argsort(-(hits * np.log(ratio))[chosen], kind="stable")]
-                     [:MOST_TERMS])
-    terms, seen = terms[chosen], (hits + among_clean)[chosen]
-    idf = np.log(1 + len(ids) / np.maximum(seen, 1))
-    vectors = [_unit_vector(terms, idf, *text) for text in texts]
-    # Examples that share their heaviest term lie in one block, which keeps its bound tight.
-    heaviest = [v[0][v[1].argmax()] if len(v[0]) else len(terms) for v in vectors]
-    order = np.lexsort((ids, heaviest))
-    example = np.repeat(np.arange(len(order)), [len(vectors[row][0]) for row in order])
-    term = np.concatenate([np.zeros(0, np.int64), *(vectors[row][0] for row in order)])
-    weight = np.concatenate([np.zeros(0), *(vectors[row][1] for row in order)])
-    by_term = np.lexsort((example, term))
-    example, term, weight = example[by_term], term[by_term], weight[by_term]
-    blocks = -(-len(order) // BLOCK)
-    peaks = np.zeros((len(terms), blocks))
-    np.maximum.at(peaks, (term, example // BLOCK), weight)
-    starts = np.arange(len(terms))[:, None] * blocks + np.arange(blocks + 1)[None, :]
-    bounds = np.searchsorted(term * blocks + example // BLOCK, starts)
-    return Examples(terms, idf, ids[order], labels[order], votes[order], base_rate, example,
-                    weight, bounds, peaks)
+    """Weigh every term of the examples and index them by all terms."""
+    example = np.repeat(np.arange(len(texts)), [len(terms) for terms, _ in texts])
+    terms, term, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *(
+        own for own, _ in texts)]), return_inverse=True, return_counts=True)
+    toxic = np.bincount(term, labels[example] == 1, len(terms))
+    odds = (toxic + 0.5) / ((labels == 1).sum() + 1) / (
+        (seen - toxic + 0.5) / ((labels != 1).sum() + 1))
+    worth = np.log(1 + len(ids) / seen) * (LEAST_WORTH + np.abs(np.log(odds)))
+    weight = np.concatenate([np.zeros(0), *(
+        _unit_vector(terms, worth, *text)[1] for text in texts)]).astype(np.float32)
+    common = seen > COMMON_SHARE * len(ids)
+    columns = np.where(common, np.cumsum(common) - 1, -1)
+    matrix = np.zeros((len(ids), int(common.sum())), np.float32)
+    held = common[term]
+    matrix[example[held], columns[term[held]]] = weight[held]
+    order = np.flatnonzero(~held)[np.argsort(term[~held], kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.where(common, 0, seen))])
+    return Examples(terms, worth, ids, labels, votes, base_rate, starts,
+                    example[order].astype(np.int32), weight[order], columns, matrix)
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame,
@@ -174,16 +160,15 @@ def score_documents(docs: DataFrame, examples: Examples) -> DataFrame:
     """Each document's doc_id, score from 0 to 1 and the examples it rests on.
 
     ``evidence`` lists the nearest examples' ids, nearest first.  A text without
-    any telling term, as a null or empty one, has no evidence and scores below
+    any term of the examples, as a null or empty one, has no evidence and scores below
     the base rate.  Repeated rows score alike; without examples every score is 0.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             scores, evidence = [], []
-            for found in text_terms(texts):
-                terms, weights = examples.vector(*found)
-                if len(terms):
-                    nearest, cosines = examples.nearest(terms, weights)
+            vectors = [examples.vector(*found) for found in text_terms(texts)]
+            for nearest, cosines in examples.nearest(vectors):
+                if len(nearest):
                     scores.append(examples.score(nearest, cosines))
                     evidence.append(examples.ids[nearest].tolist())
                 else:
