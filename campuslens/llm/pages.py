@@ -22,6 +22,8 @@ SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split
 BLOCKS = SPACED | set(
     "html body div section article header footer nav main aside address form fieldset "
     "li dt dd tr td th thead tbody tfoot caption figcaption details summary option".split())
+# What may stand in a head; anything else ends it, as authors may leave out its end tag.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Opening the tag on the left ends the open elements on the right, up to a boundary.
 ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "option": "option", "td": "td th",
             "th": "td th", "tr": "tr td th", "thead": "tr td th", "tbody": "thead tbody tr td th",
@@ -71,6 +73,8 @@ class Renderer(HTMLParser):
         self.hidden = self.kept_spaces = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br" and not self.hidden:
             self.boxes[-1].parts.append("\0\n")
         if tag in BLOCKS and tag not in ("html", "body"):
@@ -99,9 +103,15 @@ class Renderer(HTMLParser):
         self._end({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if not self.hidden and data:
             self.boxes[-1].parts.append("\0" + data if self.kept_spaces else data)
 
+    def _end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self._close(*self.open.pop())
+
     def _gap(self, tag: str) -> int:
         nested_list = tag in ("ol", "ul") and self.boxes[-1].kind == "li"
         return 2 if tag in SPACED and not nested_list else 1
@@ -135,6 +145,8 @@ class Renderer(HTMLParser):
                 around.parts += ["\0" + part for part in (text, grid) if part][:1]
                 if text and grid:
                     around.parts += [1, "\0" + grid]
+            elif tag in ("td", "th") and around.kind != "table":
+                around.parts += ["\0" + text] if text else []
             elif tag in ("td", "th") and not self.hidden:
                 if not around.rows:
                     around.rows.append([])
