@@ -59,15 +59,17 @@ def language_profiles(labelled: DataFrame, training_docs: int = TRAINING_DOCS,
                       size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
     """Each language's most frequent n-grams, learned from rows of text and lang.
 
-    The classifier is fitted on about ``training_docs`` whole documents of each
-    language, drawn by a hash of the text; a language with fewer gives all.
-    Rows without a text or a language are not used.
+    The classifier is fitted on about ``training_docs`` different texts of each
+    language, drawn by their hash; a language with fewer gives all.  Copies of a
+    text count once.  Rows without a text or a language are not used.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = labelled.groupBy("lang").count()
+    labelled = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.xxhash64("text").alias("key"))
+    counts = labelled.select("lang", "key").distinct().groupBy("lang").count()
     share = F.lit(float(training_docs)) / F.col("count")
     drawn = (labelled.join(F.broadcast(counts), "lang")  # one row for each language
-             .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)))
+             .where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30))
+             .dropDuplicates(["lang", "key"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = letter_codes()
