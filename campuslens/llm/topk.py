@@ -23,12 +23,23 @@ CANDIDATE_ROWS = 4096
 BLOCK = "width int, ids binary, vectors binary"
 
 
+def distinct_rows(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without repeats of the same id and vector."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, matrix
+    kept = list({(row_id, row.tobytes()): at for at, (row_id, row) in enumerate(
+        zip(ids.tolist(), matrix, strict=True))}.values())
+    return ids[kept], matrix[kept]
+
+
 def _blocks(rows: DataFrame, block_rows: int, scale: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, matrix in usable_matrices(batch.column(0), batch.column(1)):
+                # Adding 0 turns -0.0 into 0.0, so that equal rows have equal bytes.
+                ids, matrix = distinct_rows(ids, np.floor(scale * matrix) + 0.0)
                 for k in range(0, len(ids), block_rows):
-                    part = np.floor(scale * matrix[k:k + block_rows])
+                    part = matrix[k:k + block_rows]
                     yield pa.record_batch([
                         pa.array([matrix.shape[1]], pa.int32()),
                         pa.array([ids[k:k + block_rows].astype(np.int64).tobytes()]),
