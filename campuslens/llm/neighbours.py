@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.llm.components import connected_components
@@ -27,7 +27,10 @@ BLOCK_ROWS = 1024
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> dict[int, np.ndarray]:
     """Reference directions for each vector length: ``count`` rows drawn by hash."""
-    rows = vectors.orderBy(F.xxhash64("vector"), "id").limit(count).toPandas()
+    place = F.row_number().over(
+        Window.partitionBy(F.size("vector")).orderBy(F.xxhash64("vector"), "id"))
+    rows = vectors.withColumn("place", place).where(F.col("place") <= count).orderBy(
+        "place").toPandas()
     pivots: dict[int, np.ndarray] = {}
     for _, matrix in usable_matrices(pa.array(rows["id"], pa.int64()), pa.array(
             [None if x is None else list(x) for x in rows["vector"]], pa.list_(pa.float64()))):
@@ -37,7 +40,7 @@ def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> dict[int, np.ndarr
 
 
 def block_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], pivot: int,
-                least_cosine: float) -> np.ndarray:
+                least_cosine: float, least_shared: int = SHARED) -> np.ndarray:
     """Which rows of two blocks of a pivot's list link.
 
     A block holds unit vectors and which pivots each lists.  A pair counts only
@@ -47,7 +50,7 @@ def block_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], piv
     shared = one_near.astype(np.float32) @ two_near.T.astype(np.float32)
     earlier = (one_near[:, :pivot].astype(np.float32)
                @ two_near[:, :pivot].T.astype(np.float32))
-    return (one @ two.T >= least_cosine) & (shared >= SHARED) & (earlier == 0)
+    return (one @ two.T >= least_cosine) & (shared >= least_shared) & (earlier == 0)
 
 
 def tile_labels(links: np.ndarray, one: np.ndarray,
@@ -87,7 +90,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame
         for batch in batches:
             at = pa.array(np.arange(len(batch)))
             for row, matrix in usable_matrices(at, batch.column("vector")):
-                own = pivots.get(matrix.shape[1], matrix[:1])
+                own = pivots[matrix.shape[1]]
                 matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
                 near = np.argsort(-(matrix @ own.T), axis=1, kind="stable")[:, :NEAREST]
                 listed = np.zeros((len(row), PIVOTS), bool)
@@ -95,7 +98,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame
                 yield pa.record_batch(
                     [batch.column(name).take(pa.array(row)) for name in ("class", "id", "copies")]
                     + [pa.array([x.tobytes() for x in matrix]),
-                       pa.array([x.tobytes() for x in listed]), pa.array(near.tolist())],
+                       pa.array([x.tobytes() for x in listed]), pa.array(near.tolist(), pa.list_(pa.int64()))],
                     names=["class", "id", "copies", "unit", "listed", "near"])
 
     kind = distinct.schema["class"].dataType.simpleString()
@@ -126,7 +129,9 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame
                 pivot = batch.column("pivot")[tile].as_py()
                 same = batch.column("same")[tile].as_py()
                 one, two = (read(batch.column(name)[tile].values) for name in ("one", "two"))
-                links = block_links(one[2:], two[2:], pivot, least_cosine)
+                # Vectors of a length with few pivots cannot share more than those.
+                least_shared = min(SHARED, len(pivots[one[2].shape[1]]))
+                links = block_links(one[2:], two[2:], pivot, least_cosine, least_shared)
                 if same:
                     np.fill_diagonal(links, False)
                 labels = tile_labels(links, one[0], two[0])
