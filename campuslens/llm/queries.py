@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import jaccard, language, mixing, neighbours, packing, pages, scoring, secrets, topk, toxicity
+from campuslens.llm import (
+    jaccard, language, mixing, neighbours, packing, pages, personal, scoring, secrets, topk,
+    toxicity)
 from campuslens.llm.text import fold_of
 
 
@@ -57,6 +59,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *secrets.span_digest("secrets"))
 
 
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return personal.find_personal(docs, personal.train_spans(docs)).select(
+        "doc_id", *personal.span_digest())
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return pages.extract_text(_table(spark, folder, "pages"))
