@@ -1,9 +1,9 @@
 """The daily request rollup and the dump-level views behind it.
 
 The rollup keeps, per user, course and day, how many requests the log holds.
-It is maintained incrementally: each run reads the dumps it has not applied
-yet, folds their counts into the stored summary, and writes the result as a
-new version together with the dump numbers applied so far.  Two merge modes
+It is maintained incrementally: each run reads the files that landed since the
+last one, folds their dumps' counts into the months they touch, and writes those
+months as a new version together with the dump numbers applied so far.  Two merge modes
 exist (see :func:`campuslens.operators.requests.merge_counts`).
 """
 
@@ -20,9 +20,9 @@ from campuslens.operators.requests import (
 from campuslens.plans.calendar import DEFAULT_RUN_DATE, current_term_of, current_term_row
 from campuslens.session import checkpointed, work_dir
 from campuslens.sinks.files import write_term_csv
-from campuslens.sources import state
+from campuslens.sources import fs, ranges, state
 from campuslens.sources.merged import deduped_dumps
-from campuslens.sources.tables import Tables
+from campuslens.sources.tables import Tables, table_path
 
 SUMMARY_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("course_id", LongType()),
@@ -93,50 +93,58 @@ FROM ({_DUMP_COUNTS_SQL}) c GROUP BY user_id, course_id, timestamp_day
 """
 
 
-def dump_versions(requests: DataFrame) -> list[list[int]]:
-    """Each dump's number, rows and checksum over all columns, in order of the number."""
-    checksum = F.sum(F.pmod(F.xxhash64(*requests.columns), F.lit(1 << 31)))
-    rows = requests.groupBy("dump_seq").agg(F.count(F.lit(1)), checksum).collect()
-    return sorted([int(value) for value in row] for row in rows)  # one row for each dump
-
-
 def apply_dumps(spark: SparkSession, requests: DataFrame, state_dir: str,
-                mode: str = "keep_equal", restart: bool = False) -> tuple[DataFrame, list[int]]:
+                mode: str = "keep_equal", restart: bool = False,
+                files: dict[str, str] | None = None) -> list[int]:
     """Fold every dump of ``requests`` not yet applied into the stored summary.
 
-    Returns the new summary (lazy) and the dump numbers it adds.  Dumps are
-    applied in ascending ``dump_seq``; dumps already recorded with the stored
-    version are skipped, which makes reruns and replays harmless.  With
+    Only the ranges of days that the new dumps touch are read and written again.
+    Dumps are applied in ascending ``dump_seq``; dumps already recorded with the
+    stored version are skipped, which makes reruns and replays harmless.  With
     ``restart`` the stored summary is left aside and every dump is folded anew.
+    ``files`` are recorded as the source read so far.  Returns the dumps applied.
     """
     done = [] if restart else state.applied_ids(spark, state_dir)
     pending = requests.where(~F.col("dump_seq").isin(done)) if done else requests
     new_ids = sorted(r[0] for r in pending.select("dump_seq").distinct().collect())
-    stored = (spark.createDataFrame([], SUMMARY_SCHEMA) if restart
-              else state.read_state(spark, state_dir, SUMMARY_SCHEMA))
-    if not new_ids:
-        return stored, []
-    counts = count_daily_requests(pending)
-    return merge_counts(stored, counts, mode), new_ids
+    if not new_ids and not restart and files is None:
+        return []
+    touched = ranges.ranges_in(pending, "timestamp_day")
+    stored = ranges.read_ranges(spark, state_dir, SUMMARY_SCHEMA, [] if restart else touched)
+    merged = merge_counts(stored, count_daily_requests(pending), mode)
+    ranges.write_ranges(spark, state_dir, merged, "timestamp_day", touched, done + new_ids,
+                        {"files": sorted((files or {}).items())}, restart)
+    return new_ids
+
+
+def _apply_new_files(spark: SparkSession, root: str, mode: str, state_dir: str) -> None:
+    """Bring the summary up to date, reading only files added since the last run.
+
+    A changed or removed file, or more rows of a dump applied before, has every
+    dump folded anew.
+    """
+    source = table_path(root, "requests")
+    files, known = fs.files_under(spark, source), dict(state.recorded(spark, state_dir, "files"))
+    if known == files and state.latest_version(spark, state_dir) is not None:
+        return
+    requests, restart = spark.read.parquet(source), True
+    if known and known.items() <= files.items():
+        added = spark.read.schema(requests.schema).option("basePath", source).parquet(
+            *sorted(files.keys() - known.keys()))
+        done = state.applied_ids(spark, state_dir)
+        restart = not added.where(F.col("dump_seq").isin(done)).isEmpty()
+        requests = requests if restart else added
+    apply_dumps(spark, requests, state_dir, mode, restart, files)
 
 
 def _run_rollup(spark: SparkSession, root: str, mode: str, state_dir: str | None,
                 export_dir: str | None, run_date: dt.date | None) -> DataFrame:
-    t = Tables(spark, root)
-    state_dir = state_dir or work_dir(spark, f"request_rollup_{mode}", source=root)
-    found = dump_versions(t.requests)
-    before = state.recorded(spark, state_dir, "dumps")
-    # A dump that was completed, replaced or withdrawn since makes the summary stale.
-    restart = any(dump not in found for dump in before)
-    summary, new_ids = apply_dumps(spark, t.requests, state_dir, mode, restart)
-    if new_ids or restart:
-        done = [] if restart else state.applied_ids(spark, state_dir)
-        state.write_state(spark, state_dir, summary, done + new_ids, extra={"dumps": found})
-    version = state.latest_version(spark, state_dir)
-    result = state.read_version(spark, state_dir, version)
+    state_dir = state_dir or work_dir(spark, f"request_rollup_by_month_{mode}", source=root)
+    _apply_new_files(spark, root, mode, state_dir)
+    result = ranges.read_ranges(spark, state_dir, SUMMARY_SCHEMA)
     if export_dir is not None or mode == "keep_equal":
-        term = current_term_row(t.enrollment_term_dim, run_date or DEFAULT_RUN_DATE)
-        name_term, name_year = (term or ("", "all"))
+        terms = Tables(spark, root).enrollment_term_dim
+        name_term, name_year = current_term_row(terms, run_date or DEFAULT_RUN_DATE) or ("", "all")
         write_term_csv(result, export_dir or work_dir(spark, "exports", fresh=True),
                        name_term, name_year, keys=ROLLUP_KEYS)
     return result.select(*ROLLUP_KEYS, "requests")
@@ -146,9 +154,8 @@ def request_rollup(spark: SparkSession, root: str, state_dir: str | None = None,
                    export_dir: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """Daily request counts folded dump by dump with the keep-equal merge rule.
 
-    Loads the stored summary (or starts empty), applies the new dumps in
-    ``dump_seq`` order, writes a new summary version, and exports the full
-    summary as ``<term><year>_requests.csv``.
+    Applies the new dumps in ``dump_seq`` order to the months they touch and
+    exports the full summary as ``<term><year>_requests.csv``.
     """
     return _run_rollup(spark, root, "keep_equal", state_dir, export_dir, run_date)
 

@@ -28,7 +28,9 @@ from campuslens.sources import fs, state
 from campuslens.streaming.source import REQUEST_SCHEMA, request_stream
 from campuslens.streaming.store import read_store, store_new_requests, write_partitions
 
-DUMP_COUNTS_SCHEMA = StructType([StructField("dump_seq", IntegerType()), *SUMMARY_SCHEMA.fields])
+DUMP_COUNTS_SCHEMA = StructType([
+    *SUMMARY_SCHEMA.fields, StructField("batch_id", LongType()),
+    StructField("dump_seq", IntegerType())])
 
 DAILY_USERS_SCHEMA = StructType([
     StructField("active_users", LongType()), StructField("requests", LongType()),
@@ -91,31 +93,35 @@ def _dumps_in(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("dump_seq").distinct().collect())
 
 
+def _complete_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str,
+                    archive_dir: str | None, known: DataFrame) -> DataFrame:
+    """The batch, with every dump that ``known`` holds already read whole.
+
+    ``known`` has the dump_seq and batch_id of what earlier batches stored.
+    """
+    if archive_dir:  # a replayed batch may find its own entries
+        known = known.where(F.col("batch_id") < batch_id)
+    again = sorted(set(_dumps_in(batch)) & set(_dumps_in(known)))
+    return _whole_dumps(spark, batch, again, landing, archive_dir)
+
+
 def stream_request_rollup(spark: SparkSession, landing: str, work: str,
                           archive_dir: str | None = None, every: str | None = None) -> str:
     """Keep the daily request counts current, additively, as dumps stream in.
 
-    Each batch replaces its dumps' counts in the summary and writes the result
-    as a new version that records the batch id and the dumps applied; a
-    batch already recorded is skipped.  Repeats merge within a dump, so a dump
-    of which more files land later, be they copies, is counted again from all
+    Each dump's counts are a partition of their own, so a batch writes its own dumps
+    only and a replayed batch writes the same again.  Repeats merge within a dump, so a
+    dump of which more files land later, be they copies, is counted again from all
     its files; with ``archive_dir`` dumps must land whole.  Returns the summary folder
     (read it with :func:`read_rollup`).
     """
     summary_dir = os.path.join(work, "summary")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.applied_ids(spark, summary_dir):
-            return
-        done = state.recorded(spark, summary_dir, "dumps")
-        dumps = _dumps_in(batch)
-        batch = _whole_dumps(spark, batch, sorted(set(dumps) & set(done)), landing, archive_dir)
-        stored = state.read_state(spark, summary_dir, DUMP_COUNTS_SCHEMA)
-        merged = stored.where(~F.col("dump_seq").isin(dumps)).unionByName(
-            count_daily_requests(batch))
-        state.write_state(spark, summary_dir, merged,
-                          state.applied_ids(spark, summary_dir) + [batch_id],
-                          extra={"dumps": sorted(set(done) | set(dumps))})
+        batch = _complete_batch(spark, batch, batch_id, landing, archive_dir,
+                                read_day_table(spark, summary_dir, DUMP_COUNTS_SCHEMA))
+        write_partitions(count_daily_requests(batch).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")), summary_dir, ["dump_seq"])
 
     _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return summary_dir
@@ -123,7 +129,7 @@ def stream_request_rollup(spark: SparkSession, landing: str, work: str,
 
 def read_rollup(spark: SparkSession, summary_dir: str) -> DataFrame:
     """The summary: every dump's counts added up."""
-    return fold_additive(state.read_state(spark, summary_dir, DUMP_COUNTS_SCHEMA))
+    return fold_additive(read_day_table(spark, summary_dir, DUMP_COUNTS_SCHEMA))
 
 
 def _recompute_days(spark: SparkSession, landing: str, work: str,
@@ -238,11 +244,8 @@ def stream_dump_ledger(spark: SparkSession, landing: str, work: str,
     ledger_dir = os.path.join(work, "ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = read_day_table(spark, ledger_dir, LEDGER_SCHEMA)
-        if archive_dir:  # a replayed batch may find its own entries
-            known = known.where(F.col("batch_id") < batch_id)
-        again = sorted(set(_dumps_in(batch)) & set(_dumps_in(known)))
-        batch = _whole_dumps(spark, batch, again, landing, archive_dir)
+        batch = _complete_batch(spark, batch, batch_id, landing, archive_dir,
+                                read_day_table(spark, ledger_dir, LEDGER_SCHEMA))
         entries = (batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
                    .groupBy("dump_seq").agg(
                        F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"),

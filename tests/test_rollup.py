@@ -9,7 +9,7 @@ from pyspark.sql import Row
 
 from campuslens.operators.requests import count_daily_requests, merge_counts
 from campuslens.plans import rollup
-from campuslens.sources import state
+from campuslens.sources import ranges, state
 from tests.oracle import assert_same
 
 
@@ -42,14 +42,49 @@ def test_incremental_equals_one_shot(spark, sf_small, scratch):
     seqs = sorted(r[0] for r in requests.select("dump_seq").distinct().collect())
     half = seqs[len(seqs) // 2]
     for mode in ("keep_equal", "additive"):
-        path = os.path.join(scratch, mode)
-        early, ids = rollup.apply_dumps(spark, requests.where(f"dump_seq <= {half}"), path, mode)
-        state.write_state(spark, path, early, ids)
-        late, more = rollup.apply_dumps(spark, requests, path, mode)
-        state.write_state(spark, path, late, ids + more)
-        stepwise = sorted(state.read_state(spark, path, rollup.SUMMARY_SCHEMA).collect())
-        whole, _ = rollup.apply_dumps(spark, requests, os.path.join(scratch, mode + "-1"), mode)
-        assert stepwise == sorted(whole.collect())
+        path, whole = os.path.join(scratch, mode), os.path.join(scratch, mode + "-1")
+        rollup.apply_dumps(spark, requests.where(f"dump_seq <= {half}"), path, mode)
+        rollup.apply_dumps(spark, requests, path, mode)
+        assert rollup.apply_dumps(spark, requests, whole, mode) == seqs
+        stepwise, at_once = (sorted(ranges.read_ranges(spark, stored, rollup.SUMMARY_SCHEMA)
+                                    .collect()) for stored in (path, whole))
+        assert stepwise == at_once and stepwise
+
+
+@pytest.mark.parametrize("mode", ["keep_equal", "additive"])
+def test_new_dump_rewrites_only_its_months(spark, scratch, mode):
+    """Each version holds files of the months that its dump touches, and no others."""
+    columns = "id string, user_id long, course_id long, timestamp_day string, dump_seq int"
+    dumps = [["2022-08-30", "2022-09-01", "2022-10-05"], ["2022-10-05", "2022-10-06"], [""]]
+    for seq, days in enumerate(dumps, 1):
+        rows = [(f"{seq}{day}", 1, 2, day, seq) for day in days]
+        rollup.apply_dumps(spark, spark.createDataFrame(rows, columns), scratch, mode)
+        written = glob.glob(os.path.join(state.version_dir(scratch, seq), "*", "*", "*.parquet"))
+        assert {os.path.basename(os.path.dirname(path)) for path in written} == {
+            f"day_range=m{day[:7]}" for day in days}
+        assert len(written) == len({day[:7] for day in days})
+    counts = {row["timestamp_day"]: row["requests"] for row in ranges.read_ranges(
+        spark, scratch, rollup.SUMMARY_SCHEMA).collect()}
+    assert counts == {"2022-08-30": 1, "2022-09-01": 1, "2022-10-06": 1, "": 1,
+                      "2022-10-05": 1 if mode == "keep_equal" else 2}
+
+
+def test_next_run_reads_only_added_files(spark, sf_small, scratch, monkeypatch):
+    tables, state_dir = os.path.join(scratch, "tables"), os.path.join(scratch, "state")
+    landed = os.path.join(tables, "requests.parquet")
+    requests = spark.read.parquet(os.path.join(sf_small, "requests.parquet"))
+    newest = requests.agg({"dump_seq": "max"}).first()[0]
+    requests.where(f"dump_seq < {newest}").write.parquet(landed)
+    rollup.request_rollup_additive(spark, tables, state_dir=state_dir)
+    before = set(glob.glob(os.path.join(landed, "*.parquet")))
+    requests.where(f"dump_seq = {newest}").coalesce(1).write.mode("append").parquet(landed)
+    read, apply_dumps = [], rollup.apply_dumps
+    monkeypatch.setattr(rollup, "apply_dumps", lambda spark, rows, *rest: (
+        read.extend(rows.inputFiles()), apply_dumps(spark, rows, *rest)))
+    grown = rollup.request_rollup_additive(spark, tables, state_dir=state_dir)
+    assert len(read) == 1 and os.path.basename(read[0]) not in map(os.path.basename, before)
+    whole = rollup.request_rollup_additive(spark, sf_small, state_dir=os.path.join(scratch, "all"))
+    assert sorted(grown.collect()) == sorted(whole.collect())
 
 
 @pytest.mark.parametrize("job", [rollup.request_rollup, rollup.request_rollup_additive])
