@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 
 from campuslens.functions.columns import date_stamp
+from campuslens.sources import fs
 
 # CSV options that keep text exactly as stored: doubled quotes inside quoted
 # fields, blanks at either end preserved, timestamps written with microseconds.
@@ -25,13 +27,16 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None,
     """Write ``df`` as a CSV folder with a header, optionally ordered by ``sort_by``.
 
     A global sort range-partitions the rows, so part files hold consecutive
-    key ranges.  ``single_file`` funnels everything through one task and is
-    meant only for small reports.
+    key ranges.  With ``single_file`` the result is one plain file at ``path``; all
+    rows pass through one task, so it is meant only for small reports.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if not single_file:
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return path
+    parts = f"{path}.{uuid.uuid4().hex}"
+    out.coalesce(1).write.options(**CSV_OPTIONS).csv(parts)
+    fs.move(df.sparkSession, *fs.list_files(df.sparkSession, parts, ".csv"), path)
     return path
 
 

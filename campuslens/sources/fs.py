@@ -86,3 +86,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path``; any added, removed or rewritten file changes it."""
     entries = sorted(files_under(spark, path).items())
     return hashlib.sha1(repr((path, entries)).encode()).hexdigest()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target``, in the place of any file there, or a folder to a free place."""
+    jvm = spark.sparkContext._jvm
+    fs, path = _fs(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(
+        jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(jvm.org.apache.hadoop.fs.Path(source), path, options)
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where missing."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

@@ -25,6 +25,7 @@ from campuslens.operators.requests import count_daily_requests, fold_additive
 from campuslens.plans.rollup import SUMMARY_SCHEMA
 from campuslens.plans.traffic import course_day_counts
 from campuslens.sources import fs, state
+from campuslens.streaming.register import join_register, note_batch
 from campuslens.streaming.source import REQUEST_SCHEMA, request_stream
 from campuslens.streaming.store import read_store, store_new_requests, write_partitions
 
@@ -232,19 +233,27 @@ def read_last_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_dump_ledger(spark: SparkSession, landing: str, work: str,
-                       archive_dir: str | None = None, every: str | None = None) -> str:
+                       archive_dir: str | None = None, every: str | None = None,
+                       register: str | None = None, name: str = "ledger") -> str:
     """Record each consumed dump with its row counts and day range.
 
     A dump is recorded in the same batch that consumed it, by overwriting its
     own ``dump_seq`` partition.  A dump of which more files land later is
     recorded again from all its files.  With ``archive_dir`` the stream moves
     consumed files there after their batch commits, so dumps must land whole.
-    Other streams must not read the same landing folder then.
+    Streams that share the landing folder instead join a ``register`` under a
+    ``name`` each; :func:`campuslens.streaming.register.retire_dumps` then moves what all
+    of them have read.
     """
-    ledger_dir = os.path.join(work, "ledger")
+    ledger_dir, checkpoint = os.path.join(work, "ledger"), os.path.join(work, "checkpoint")
+    if archive_dir and register:
+        raise ValueError("a stream that shares its landing folder must not archive files itself")
+    if register:
+        join_register(spark, register, name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _complete_batch(spark, batch, batch_id, landing, archive_dir,
+        dumps = _dumps_in(batch)
+        batch = _complete_batch(spark, batch, batch_id, landing, archive_dir or register,
                                 read_day_table(spark, ledger_dir, LEDGER_SCHEMA))
         entries = (batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
                    .groupBy("dump_seq").agg(
@@ -254,8 +263,10 @@ def stream_dump_ledger(spark: SparkSession, landing: str, work: str,
                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         write_partitions(entries.select("rows", "distinct_rows", "first_day", "last_day",
                                         "batch_id", "dump_seq"), ledger_dir, ["dump_seq"])
+        if register:
+            note_batch(spark, register, name, batch_id, dumps)
 
-    _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
+    _run(spark, landing, checkpoint, handle, archive_dir, every)
     return ledger_dir
 
 

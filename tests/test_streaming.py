@@ -5,6 +5,7 @@ import os
 import pytest
 
 from campuslens.streaming import jobs
+from campuslens.streaming.register import note_batch, retire_dumps
 from campuslens.streaming.source import REQUEST_SCHEMA
 from campuslens.streaming.store import read_store, store_new_requests
 
@@ -97,6 +98,31 @@ def test_archive_retires_consumed_files(spark, scratch):
     assert archived
 
 
+def test_shared_dumps_leave_after_every_stream_has_read_them(spark, scratch):
+    landing, archive, register = (os.path.join(scratch, name) for name in (
+        "landing", "archive", "register"))
+
+    def run(name):
+        return jobs.stream_dump_ledger(spark, landing, os.path.join(scratch, name),
+                                       register=register, name=name)
+
+    _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
+    run("one"), run("two")
+    _land(spark, _rows(spark, [("b", "2022-09-02", 1, 7, 2)]), landing)
+    run("one")
+    assert retire_dumps(spark, landing, archive, register) == [1]
+    # A batch that was noted but never committed keeps its dump in place.
+    note_batch(spark, register, "two", 1, [2])
+    assert retire_dumps(spark, landing, archive, register) == []
+    ledger = run("two")
+    assert retire_dumps(spark, landing, archive, register) == [2]
+    assert sorted(os.listdir(archive)) == ["dump_seq=1", "dump_seq=2"]
+    assert [row[:2] for row in sorted(jobs.read_ledger(spark, ledger).collect())] == [
+        (1, 1), (2, 1)]
+    with pytest.raises(ValueError, match="must not archive"):
+        jobs.stream_dump_ledger(spark, landing, scratch, archive, register=register)
+
+
 def test_continuous_mode_picks_up_new_dumps(spark, scratch):
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     _land(spark, _rows(spark, [("a", "2022-09-01", 1, 7, 1)]), landing)
