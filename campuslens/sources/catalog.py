@@ -108,19 +108,3 @@ def load_catalog(spark: SparkSession, path: str, table: str) -> list[dict[str, s
     doc = spark.read.option("multiLine", "true").json(path)
     entry = doc.select(F.col(f"`{table}`.columns").alias("columns")).first()
     return [{"name": c["name"], "type": c["type"]} for c in entry["columns"]]
-
-
-def apply_catalog_types(df: DataFrame, columns: list[dict[str, str]],
-                        lenient: bool = False) -> DataFrame:
-    """Name and type a text-typed table from its catalog entries.
-
-    Columns are bound by position.  A value that does not parse fails the job,
-    or becomes null when ``lenient``.
-    """
-    out = []
-    for src, c in zip(df.columns, columns):
-        target = spark_type(c["type"])
-        col = F.col(f"`{src}`")
-        typed = col.try_cast(target) if lenient else col.cast(target)
-        out.append(typed.alias(c["name"]))
-    return df.select(*out)

@@ -17,6 +17,9 @@ from campuslens.sources import fs
 from campuslens.sources.catalog import schema_from_catalog
 
 DUMP_NULL = "\\N"
+# Every way in which dumps and the tools that touch them write a missing value.
+NULL_TOKENS = ("", DUMP_NULL, "NA", "N/A", "n/a", "<NA>", "#N/A", "#NA", "#N/A N/A", "NULL", "null",
+               "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 DUMP_OPTIONS = {

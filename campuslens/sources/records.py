@@ -69,3 +69,36 @@ def scan_api_records(spark: SparkSession, path: str, schema: StructType) -> Data
 def scan_api_pages(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read API pages landed one to a line, each a JSON array of records; lines can be split."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+# The JSON type of a value, by the start of its type name in Spark.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array",
+              "OBJECT": "object"}
+
+
+def load_records(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write landed API records, one JSON object a line, as a table that keeps every value.
+
+    Each record is one ``VARIANT`` value, so a field may appear late or change its type
+    from one landing to the next.  Columns from folder names, such as ``landing_seq=3``,
+    stay beside it.  A line that is no JSON fails the read.
+    """
+    (spark.read.option("singleVariantColumn", "record").option("mode", "FAILFAST").json(path)
+     .write.parquet(out))
+    return spark.read.parquet(out)
+
+
+def field_types(records: DataFrame, landing: str) -> DataFrame:
+    """Each top-level field and JSON type in ``record``, with how many records hold it and when.
+
+    Returns field, json_type, records, first_seq and last_seq (least and greatest
+    ``landing``).  A field that is missing from a record counts nowhere for it.
+    """
+    values = records.select(landing, F.explode(F.col("record").cast("map<string,variant>")).alias(
+        "field", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    named = F.coalesce(*(F.when(kind == name, json) for name, json in JSON_TYPES.items()),
+                       F.lit("number"))
+    return values.groupBy("field", named.alias("json_type")).agg(
+        F.count("*").alias("records"), F.min(landing).alias("first_seq"),
+        F.max(landing).alias("last_seq"))
