@@ -46,7 +46,8 @@ FROM photo_roster r LEFT JOIN {_LATEST_BY_SIS} p ON p.sis_user_id = r.sis_id
 def unknown_roster_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct roster SIS ids matching no profile, with count and first place seen."""
     t = Tables(spark, root)
-    known = t.user_profiles.select(F.col("sis_user_id").alias("sis_id")).distinct()
+    known = t.user_profiles.where("sis_user_id <> ''").select(
+        F.col("sis_user_id").alias("sis_id")).distinct()
     unknown = t.photo_roster.join(known, "sis_id", "left_anti")
     return (unknown.groupBy("sis_id")
             .agg(F.count("*").alias("occurrences"),
@@ -59,7 +60,8 @@ UNKNOWN_ROSTER_IDS_SQL = """
 SELECT sis_id, count(*) AS occurrences, arg_min(roster_file, (roster_file, line_number))
        AS first_file, arg_min(line_number, (roster_file, line_number)) AS first_line
 FROM photo_roster r
-WHERE NOT EXISTS (SELECT 1 FROM user_profiles p WHERE p.sis_user_id = r.sis_id)
+WHERE NOT EXISTS (SELECT 1 FROM user_profiles p
+                  WHERE p.sis_user_id = r.sis_id AND p.sis_user_id <> '')
 GROUP BY sis_id
 """
 

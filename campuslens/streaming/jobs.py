@@ -144,7 +144,9 @@ def _recompute_days(spark: SparkSession, landing: str, work: str,
         _, days = store_new_requests(spark, batch, batch_id, store_dir)
         if days:
             merged = read_store(spark, store_dir, batch.schema, days).drop("batch_id")
-            write_partitions(compute(merged), result_dir, ["timestamp_day"])
+            # As a folder name, an empty day would read back as a missing one.
+            key = F.coalesce(F.concat(F.lit("day "), "timestamp_day"), F.lit("none"))
+            write_partitions(compute(merged).withColumn("day_key", key), result_dir, ["day_key"])
 
     _run(spark, landing, os.path.join(work, "checkpoint"), handle, archive_dir, every)
     return result_dir
@@ -172,7 +174,7 @@ def stream_course_daily_engagement(spark: SparkSession, landing: str, work: str,
 def read_day_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 def _user_batch_summary(new_requests: DataFrame, batch: DataFrame) -> DataFrame:

@@ -156,6 +156,15 @@ def test_rollup_stream_refuses_more_of_an_archived_dump(spark, scratch):
         jobs.stream_request_rollup(spark, landing, work, archive_dir=archive)
 
 
+def test_empty_and_missing_days_stay_apart(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, _rows(spark, [("a", None, 1, 7, 1), ("b", "", 1, 7, 1), ("c", "", 2, 7, 1)]),
+          landing)
+    path = jobs.stream_daily_active_users(spark, landing, os.path.join(scratch, "work"))
+    assert {(row["timestamp_day"], row["requests"]) for row in jobs.read_day_table(
+        spark, path, jobs.DAILY_USERS_SCHEMA).collect()} == {(None, 1), ("", 2)}
+
+
 def test_requests_without_a_day_are_kept(spark, scratch):
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     for dump in 1, 2:
