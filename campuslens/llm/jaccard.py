@@ -34,6 +34,7 @@ PAIRED_SIZE = 1000
 LEADERS = 6
 FIRST_GROUPS = 12
 BINS = 256
+TOKEN_BYTES = 6
 
 
 def token_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -50,6 +51,22 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mixed(mixed(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
+def packed_tokens(tokens: np.ndarray) -> bytes:
+    """A set's tokens cut to their lower 48 bits, for moving it about.
+
+    Two sets of 20,000 tokens hold a false match at odds of one in 700,000.
+    """
+    return tokens.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+
+
+def unpacked_tokens(*packed: bytes) -> np.ndarray:
+    """The tokens of packed sets in a row, as numbers."""
+    short = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, TOKEN_BYTES)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, :TOKEN_BYTES] = short
+    return whole.view(np.uint64).ravel()
+
+
 def bin_counts(tokens: np.ndarray) -> bytes:
     """How many tokens of a set fall into each bin, up to 255."""
     counts = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=BINS)
@@ -182,15 +199,14 @@ def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int,
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             yield pa.record_batch([rows.column("node"), pa.array(
-                [tokens.tobytes() for tokens in token_sets(texts, size)], pa.binary())],
+                [packed_tokens(tokens) for tokens in token_sets(texts, size)], pa.binary())],
                 names=["node", "tokens"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column("one"), batch.column("two"), strict=True):
-                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64)
-                                       for x in (one, two)])
+                both = unpacked_tokens(one.as_buffer(), two.as_buffer())
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
