@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +31,11 @@ FREQUENT = 64
 MOST_FREQUENT = 500_000
 PAIRED_SIZE = 1000
 LEADERS = 6
-FIRST_GROUPS = 12
+BLOCK = 512
 BINS = 256
 TOKEN_BYTES = 6
+WANTED_BITS = 1 << 25
+PART_BITS = 1 << 15  # of one bitmap made by Spark
 
 
 def token_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -157,7 +158,8 @@ def _index(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Da
                  pa.array(np.repeat(nodes, counts)), pa.array(np.repeat(sizes, counts))],
                 names=["entry", "node", "n"])
 
-    return docs.select("text").mapInArrow(index, "entry long, node long, n long")
+    return docs.select("text").mapInArrow(
+        index, "entry long not null, node long not null, n long not null")
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
@@ -193,15 +195,41 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return _with_both(pairs, nodes, "bins").mapInArrow(bound, "a long, b long")
 
 
+def _token_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The token sets of the documents in ``wanted``: columns node and tokens.
+
+    A bitmap of the wanted ids, of fixed size, tells each task which texts to
+    read, so the other texts stay where they are.  A few more texts than wanted
+    pass it, and all do once most bits are set.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS)) + 1
+    parts = wanted.select(place.alias("place")).groupBy(
+        F.bitmap_bucket_number("place").alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    bits = np.zeros((WANTED_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.ravel()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column("place").to_numpy() - 1
+                yield batch.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+        for _, texts in text_slices(chosen()):
+            sets = token_sets(texts, size)
+            yield pa.record_batch([pa.array([set_key(tokens) for tokens in sets], pa.int64()),
+                                   pa.array([packed_tokens(tokens) for tokens in sets],
+                                            pa.binary())], names=["node", "tokens"])
+
+    return docs.select("text", place.alias("place")).mapInArrow(
+        read, "node long, tokens binary").dropDuplicates(["node"])
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int,
              percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, compared token by token."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            yield pa.record_batch([rows.column("node"), pa.array(
-                [packed_tokens(tokens) for tokens in token_sets(texts, size)], pa.binary())],
-                names=["node", "tokens"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -212,40 +240,87 @@ def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int,
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = checkpointed(_possible(pairs, nodes, percent))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = checkpointed(docs.join(nodes.join(needed, "node").select("node", "doc_id"), "doc_id")
-                        .select("node", "text").mapInArrow(read, "node long, tokens binary"))
+    sets = checkpointed(_token_sets(docs, nodes.join(needed, "node").select("doc_id"), size))
     return checkpointed(_with_both(pairs, sets, "tokens").mapInArrow(compare, "a long, b long"))
 
 
-def _unconnected_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs in a group that differ in label and can be similar by their bins.
+def _places(entries: DataFrame) -> DataFrame:
+    """The members of each index entry with two or more: entry, node, n and leader.
 
-    Near copies meet in many groups.  Each member knows the lowest groups it is in,
-    and a pair is left to a lower group when both members list it.
+    Entries of the same members count once.  The leaders are the members of lowest
+    key in each of ``LEADERS`` classes, so entries of the same near copies agree on
+    them.  Members stay rows, however many an entry has.
+    """
+    keys = [F.when(F.pmod("node", F.lit(LEADERS)) == k, F.col("node")) for k in range(LEADERS)]
+    leaders = [f"leader_{k}" for k in range(LEADERS)]
+    groups = entries.groupBy("entry").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("digest"),
+        *(F.min(key).alias(name) for key, name in zip(keys, leaders, strict=True))).where(
+            "members > 1").groupBy("members", "digest", *leaders).agg(F.min("entry").alias("entry"))
+    return entries.join(groups, "entry").select(
+        "entry", "node", "n",
+        F.coalesce(F.col("node").isin(*map(F.col, leaders)), F.lit(False)).alias("leader"))
+
+
+def _blocks(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members to compare with each other, in cells of bounded size.
+
+    ``places`` are an entry's members without its leaders.  Most of a large entry
+    is one component by now.  That component and the other members are dealt into
+    blocks of about ``BLOCK`` members, and each cell holds two blocks, at least one
+    of them of the others.  Adds label, block, first and second (the cell's blocks).
     """
+    rows = places.join(labels, "node", "left").select(
+        "entry", "node", "n", F.coalesce("component", "node").alias("label"))
+    sizes = rows.groupBy("entry", "label").agg(F.count("*").alias("n")).groupBy("entry").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"),
+        F.ceil(F.max("n") / BLOCK).alias("main_blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("blocks")).where("blocks > 0")
+    is_main = F.col("label") == F.col("main")
+    block = F.when(is_main, F.col("blocks") + F.pmod(F.xxhash64("node"), F.col("main_blocks"))
+                   ).otherwise(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    # A block of the main component meets the others' blocks, any other block meets all.
+    met = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1 + F.when(is_main, 0).otherwise(
+        F.col("main_blocks")))
+    return rows.join(sizes, "entry").withColumn("block", block).withColumn(
+        "met", F.explode(met)).select(
+            "entry", "node", "n", "label", "block", F.least("block", "met").alias("first"),
+            F.greatest("block", "met").alias("second"))
+
+
+def _unconnected_pairs(places: DataFrame, labels: DataFrame, nodes: DataFrame,
+                       percent: int) -> DataFrame:
+    """All pairs in an entry that differ in label and can be similar by their bins."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group, members in zip(batch.column("group").to_pylist(), batch.column("members"),
-                                      strict=True):
-                node, label, bins, listed = (members.values.field(k) for k in range(4))
-                lower = np.full((len(node), FIRST_GROUPS), group)
-                sizes = np.array(pc.list_value_length(listed))
-                lower[np.arange(FIRST_GROUPS) < sizes[:, None]] = np.array(listed.flatten())
-                node, label, bins = np.array(node), np.array(label), _bin_matrix(bins)
-                for k in range(len(node) - 1):
-                    other = np.flatnonzero(label[k + 1:] != label[k]) + k + 1
-                    other = other[can_be_similar(bins[k:k + 1], bins[other], percent)]
-                    earlier = lower[k][lower[k] < group]
-                    other = other[~np.isin(lower[other], earlier).any(1)]
-                    if len(other):
-                        ends = np.full(len(other), node[k])
-                        yield pa.record_batch([pa.array(np.minimum(ends, node[other])),
-                                               pa.array(np.maximum(ends, node[other]))],
+            for whole, members in zip(batch.column("whole").to_pylist(),
+                                      batch.column("members"), strict=True):
+                n, node, label, block = (np.array(members.values.field(k)) for k in range(4))
+                bins = _bin_matrix(members.values.field(4))
+                order = np.argsort(n, kind="stable")
+                n, node, label, block, bins = (x[order] for x in (n, node, label, block, bins))
+                ends = np.searchsorted(n, n * 100 // percent, "right")
+                for k, end in enumerate(ends.tolist()):
+                    other = slice(k + 1, end)
+                    apart = label[other] != label[k]
+                    if not whole:
+                        apart &= block[other] != block[k]
+                    found = np.flatnonzero(apart) + k + 1
+                    if len(found):
+                        found = found[can_be_similar(bins[k:k + 1], bins[found], percent)]
+                    if len(found):
+                        same = np.full(len(found), node[k])
+                        yield pa.record_batch([pa.array(np.minimum(same, node[found])),
+                                               pa.array(np.maximum(same, node[found]))],
                                               names=["a", "b"])
 
-    return groups.select("group", "members").mapInArrow(pair, "a long, b long").distinct()
+    cells = _blocks(places, labels).join(nodes.select("node", "bins"), "node").groupBy(
+        "entry", "first", "second").agg(F.collect_list(
+            F.struct("n", "node", "label", "block", "bins")).alias("members"))
+    return cells.where(F.size("members") > 1).select(
+        (F.col("first") == F.col("second")).alias("whole"), "members").mapInArrow(
+            pair, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -267,34 +342,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.min("doc_id").alias("doc_id"), F.any_value("bins").alias("bins")))
 
     entries = _index(docs, np.sort(frequent), size, percent).repartition("entry").distinct()
-    groups = checkpointed(
-        entries.groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("n", "node"))).alias(
-            "members")).where(F.size("members") > 1).select("members").distinct()
-        .withColumn("group", F.xxhash64("members")))
-    # The lowest keys: entries of the same near copies then agree on the leaders.
-    leaders = F.slice(F.sort_array(F.transform("members", lambda member: F.struct(
-        member["node"], member["n"]))), 1, LEADERS)
-    stars = groups.select("members", F.explode(leaders).alias("leader")).select(
-        "leader", F.explode("members").alias("member")).where(
-            (F.col("leader.node") != F.col("member.node"))
-            & (F.least("leader.n", "member.n") * 100 >= F.greatest("leader.n", "member.n")
-               * percent)).select(F.least("leader.node", "member.node").alias("a"),
-                                  F.greatest("leader.node", "member.node").alias("b")).distinct()
+    places = checkpointed(_places(entries))
+    leaders = places.where("leader").select("entry", F.col("node").alias("head"),
+                                            F.col("n").alias("head_n"))
+    stars = places.join(leaders, "entry").where(
+        (F.col("head") != F.col("node"))
+        & (F.least("head_n", "n") * 100 >= F.greatest("head_n", "n") * percent)).select(
+            F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
+    stars = checkpointed(_possible(stars, nodes, percent))
 
     links = _similar(docs, stars, nodes, size, percent)
-    labels = connected_components(links)
-    places = groups.select("group", F.explode("members.node").alias("node"))
-    lowest = places.groupBy("node").agg(F.slice(
-        F.sort_array(F.collect_list("group")), 1, FIRST_GROUPS).alias("lowest"))
-    labelled = nodes.join(lowest, "node").join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("label"), "bins", "lowest")
-    open_groups = (
-        places.join(labelled, "node").groupBy("group").agg(
-            F.collect_list(F.struct("node", "label", "bins", "lowest")).alias("members"))
-        .where(F.size(F.array_distinct("members.label")) > 1))
-    rest = _unconnected_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti")
-    more = _similar(docs, rest, nodes, size, percent)
-    joined = connected_components(links.unionAll(more))
+    joined = connected_components(links)
+    rest = checkpointed(_unconnected_pairs(places.where("not leader"), joined, nodes, percent)
+                        .join(stars, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        joined = connected_components(
+            links.unionAll(_similar(docs, rest, nodes, size, percent)))
 
     smallest = (nodes.join(joined, "node").groupBy("component").agg(
         F.min("doc_id").alias("component_id")))
