@@ -1,9 +1,11 @@
 """Find near-duplicate vectors through an index of nearest reference points.
 
-Each vector is described by its nearest pivots.  Vectors of a class that list the
-same pivot stand in one inverted list; two of them are candidates when they share
-enough pivots, and candidates are verified by their exact cosine.  Long lists are
-split into blocks, and each pair of blocks is one matrix product.
+Each vector is described by its nearest pivots, in order of nearness.  It stands in
+the inverted lists of the first few.  Two vectors of a class that meet in a list are
+candidates when they share enough of all their pivots, and only candidates are
+verified by their exact cosine.  Pivots grow in number with the root of the table,
+so lists stay short, and no two of them are alike, so near copies agree on theirs.
+Long lists are split into blocks that are compared two at a time.
 """
 
 from __future__ import annotations
@@ -19,38 +21,91 @@ from campuslens.llm.components import connected_components
 from campuslens.llm.vectors import usable_matrices
 from campuslens.session import checkpointed
 
-PIVOTS = 48
+MAX_PIVOTS = 8192
+PIVOT_COSINE = 0.8
 NEAREST = 8
-SHARED = 4
+LISTED = 4
+SHARED = 3
 BLOCK_ROWS = 1024
 
 
-def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> dict[int, np.ndarray]:
-    """Reference directions for each vector length: ``count`` rows drawn by hash."""
-    place = F.row_number().over(
-        Window.partitionBy(F.size("vector")).orderBy(F.xxhash64("vector"), "id"))
-    rows = vectors.withColumn("place", place).where(F.col("place") <= count).orderBy(
-        "place").toPandas()
+def apart(units: np.ndarray) -> np.ndarray:
+    """The unit vectors that are not close to one before them."""
+    close = np.zeros(len(units), bool)
+    for start in range(0, len(units), 512):
+        block = units[start:start + 512]
+        alike = block @ units[:start + len(block)].T >= PIVOT_COSINE
+        close[start:start + 512] = np.tril(alike, start - 1).any(1)
+    return units[~close]
+
+
+def choose_pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Reference directions for each vector length, drawn by hash.
+
+    Four times the root of the number of vectors are drawn, up to ``MAX_PIVOTS``.
+    """
+    width = F.size("vector")
+    counts = {row["width"]: min(MAX_PIVOTS, int(4 * row["rows"] ** 0.5) + 1) for row in
+              vectors.groupBy(width.alias("width")).agg(F.count("*").alias("rows")).collect()}
+    place = F.row_number().over(Window.partitionBy(width).orderBy(F.xxhash64("vector"), "id"))
+    rows = vectors.withColumn("place", place).where(
+        F.col("place") <= max(counts.values(), default=0)).orderBy("place").toPandas()
     pivots: dict[int, np.ndarray] = {}
     for _, matrix in usable_matrices(pa.array(rows["id"], pa.int64()), pa.array(
             [None if x is None else list(x) for x in rows["vector"]], pa.list_(pa.float64()))):
-        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-        pivots[matrix.shape[1]] = (matrix / np.maximum(lengths, 1e-300))[lengths[:, 0] > 0]
+        matrix = matrix[:counts[matrix.shape[1]]]
+        pivots[matrix.shape[1]] = apart(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
     return pivots
 
 
-def block_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], pivot: int,
-                least_cosine: float, least_shared: int = SHARED) -> np.ndarray:
-    """Which rows of two blocks of a pivot's list link.
+def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of the pivots nearest to each unit vector, nearest first."""
+    count = min(NEAREST, len(pivots))
+    near = np.zeros((len(units), count), np.int32)
+    for start in range(0, len(units), 512):
+        distance = -(units[start:start + 512] @ pivots.T)
+        some = np.argpartition(distance, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(distance, some, 1), axis=1, kind="stable")
+        near[start:start + 512] = np.take_along_axis(some, order, 1)
+    return near
+
+
+def candidates(one: np.ndarray, two: np.ndarray, pivot: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of two blocks of a pivot's list that share enough of their nearest pivots.
 
-    A block holds unit vectors and which pivots each lists.  A pair counts only
-    in the list of the first pivot that it shares, so no pair counts twice.
+    A pair counts only in the list of the lowest pivot that lists both, so no
+    pair counts twice.
     """
+    known = np.unique(np.concatenate([one.ravel(), two.ravel()]))
+
+    def marks(near: np.ndarray) -> np.ndarray:
+        marked = np.zeros((len(near), len(known)), np.float32)
+        np.put_along_axis(marked, np.searchsorted(known, near), 1, axis=1)
+        return marked
+
+    def earlier(near: np.ndarray) -> np.ndarray:
+        listed = np.zeros((len(near), len(known) + 1), np.float32)
+        first = near[:, :LISTED]
+        np.put_along_axis(listed, np.where(first < pivot, np.searchsorted(known, first),
+                                           len(known)), 1, axis=1)
+        return listed[:, :-1]
+
+    # Vectors of a length with few pivots cannot share more than those.
+    least = min(SHARED, one.shape[1])
+    return np.nonzero((marks(one) @ marks(two).T >= least) & (earlier(one) @ earlier(two).T == 0))
+
+
+def block_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], pivot: int,
+                least_cosine: float) -> np.ndarray:
+    """Which rows of two blocks, each of unit vectors and their nearest pivots, link."""
     (one, one_near), (two, two_near) = left, right
-    shared = one_near.astype(np.float32) @ two_near.T.astype(np.float32)
-    earlier = (one_near[:, :pivot].astype(np.float32)
-               @ two_near[:, :pivot].T.astype(np.float32))
-    return (one @ two.T >= least_cosine) & (shared >= least_shared) & (earlier == 0)
+    links = np.zeros((len(one), len(two)), bool)
+    rows, others = candidates(one_near, two_near, pivot)
+    step = max(1, 4_000_000 // one.shape[1])
+    for start in range(0, len(rows), step):
+        a, b = rows[start:start + step], others[start:start + step]
+        links[a, b] = np.einsum("ij,ij->i", one[a], two[b]) >= least_cosine
+    return links
 
 
 def tile_labels(links: np.ndarray, one: np.ndarray,
@@ -90,28 +145,26 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame
         for batch in batches:
             at = pa.array(np.arange(len(batch)))
             for row, matrix in usable_matrices(at, batch.column("vector")):
-                own = pivots[matrix.shape[1]]
                 matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-                near = np.argsort(-(matrix @ own.T), axis=1, kind="stable")[:, :NEAREST]
-                listed = np.zeros((len(row), PIVOTS), bool)
-                np.put_along_axis(listed, near, True, axis=1)
+                near = nearest_pivots(matrix, pivots[matrix.shape[1]])
                 yield pa.record_batch(
                     [batch.column(name).take(pa.array(row)) for name in ("class", "id", "copies")]
                     + [pa.array([x.tobytes() for x in matrix]),
-                       pa.array([x.tobytes() for x in listed]), pa.array(near.tolist(), pa.list_(pa.int64()))],
-                    names=["class", "id", "copies", "unit", "listed", "near"])
+                       pa.array([x.tobytes() for x in near]),
+                       pa.array(near[:, :LISTED].tolist(), pa.list_(pa.int64()))],
+                    names=["class", "id", "copies", "unit", "near", "lists"])
 
     kind = distinct.schema["class"].dataType.simpleString()
     listed = checkpointed(distinct.mapInArrow(
-        list_pivots, f"class {kind}, id long, copies long, unit binary, listed binary, "
-                     "near array<long>").withColumn("width", F.length("unit")))
-    places = listed.select("class", "width", F.explode("near").alias("pivot"), "id", "copies",
-                           "unit", "listed")
+        list_pivots, f"class {kind}, id long, copies long, unit binary, near binary, "
+                     "lists array<long>").withColumn("width", F.length("unit")))
+    places = listed.select("class", "width", F.explode("lists").alias("pivot"), "id", "copies",
+                           "unit", "near")
     keys = ["class", "width", "pivot"]
     blocks = places.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     packed = checkpointed(
         places.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .groupBy(*keys, "block").agg(F.collect_list(F.struct("id", "copies", "unit", "listed"))
+        .groupBy(*keys, "block").agg(F.collect_list(F.struct("id", "copies", "unit", "near"))
                                      .alias("rows")))
     tiles = packed.withColumnRenamed("rows", "one").join(
         packed.select(*keys, F.col("block").alias("other"), F.col("rows").alias("two")),
@@ -122,16 +175,14 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame
             ids, copies, unit, near = (rows.field(k) for k in range(4))
             return (np.array(ids), np.array(copies),
                     np.frombuffer(b"".join(unit.to_pylist())).reshape(len(ids), -1),
-                    np.frombuffer(b"".join(near.to_pylist()), bool).reshape(len(ids), -1))
+                    np.frombuffer(b"".join(near.to_pylist()), np.int32).reshape(len(ids), -1))
 
         for batch in batches:
             for tile in range(len(batch)):
                 pivot = batch.column("pivot")[tile].as_py()
                 same = batch.column("same")[tile].as_py()
                 one, two = (read(batch.column(name)[tile].values) for name in ("one", "two"))
-                # Vectors of a length with few pivots cannot share more than those.
-                least_shared = min(SHARED, len(pivots[one[2].shape[1]]))
-                links = block_links(one[2:], two[2:], pivot, least_cosine, least_shared)
+                links = block_links(one[2:], two[2:], pivot, least_cosine)
                 if same:
                     np.fill_diagonal(links, False)
                 labels = tile_labels(links, one[0], two[0])
