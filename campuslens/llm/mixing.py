@@ -133,7 +133,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: dropped, kept or repeated."""
     repeats = mix_sources(docs, weights, max_repeats, seed).where("repeats > 0").groupBy(
-        F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("_repeats"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_repeats").cast("int")))
-    return (docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["_id"])).withColumn("_copy", copies)
-            .select(*[F.col(f"`{name}`") for name in docs.columns]))
+        F.col("doc_id").alias("id")).agg(F.max("repeats").cast("int").alias("repeats"))
+    # Whole rows are joined as one column, whatever names theirs have.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    return rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("id"))).select(
+        "row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
