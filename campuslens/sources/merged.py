@@ -3,7 +3,8 @@
 Counting each logged request once takes a shuffle of whole rows.  Rather
 than repeat that shuffle in every report, the log is merged once into a
 table under the shared work folder, and reports read that table (skipping
-row groups or partitions where they filter on them).  Two forms exist:
+row groups or partitions where they filter on them).  The same shuffle that
+brings equal rows together also lays the table out by day.  Two forms exist:
 
 * :func:`merged_requests`: rows equal in every column but ``dump_seq`` are
   one request (re-deliveries count once), sorted by ``timestamp_day`` in each
@@ -31,9 +32,14 @@ from campuslens.sources import fs, state
 from campuslens.sources.tables import table_path
 
 
-def merge_request_log(requests: DataFrame) -> DataFrame:
-    """Rows equal in every column but ``dump_seq`` merged into one (nulls equal)."""
-    return requests.drop("dump_seq").dropDuplicates()
+def distinct_in_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Rows equal in every column merged into one (nulls equal), in ranges of ``column``.
+
+    Whole rows move once.  A hash of the row splits a frequent value's range.  Few log
+    rows repeat, so merging before the shuffle would only fill memory and spill.
+    """
+    hashed = rows.withColumn("row_hash", F.xxhash64(*(f"`{name}`" for name in rows.columns)))
+    return hashed.repartitionByRange(column, "row_hash").dropDuplicates().drop("row_hash")
 
 
 def materialized(spark: SparkSession, source: str, name: str,
@@ -80,19 +86,20 @@ def merged_requests(spark: SparkSession, root: str) -> DataFrame:
     known = dict(state.recorded(spark, path, "files"))
     version = state.latest_version(spark, path)
     parts = state.recorded(spark, path, "earlier") + [version]
-    schema = merge_request_log(raw).schema
+    schema = raw.drop("dump_seq").schema
     if version is None or known != files:
         grown = version is not None and known.items() <= files.items()
         if grown:
             raw = spark.read.schema(raw.schema).option("basePath", source).parquet(
                 *sorted(files.keys() - known.keys()))
-        new = merge_request_log(raw)
+        new = distinct_in_ranges(raw.drop("dump_seq"), "timestamp_day")
         new = new.withColumn("row_digest", row_digest(new))
         if grown:
             stored = spark.read.parquet(*(state.data_dir(spark, path, part) for part in parts))
-            new = new.join(stored.select("row_digest"), "row_digest", "left_anti")
+            new = new.join(stored.select("row_digest"), "row_digest", "left_anti").hint(
+                "rebalance", "timestamp_day")
         earlier = parts if grown else []
-        new = new.hint("rebalance", "timestamp_day").sortWithinPartitions("timestamp_day")
+        new = new.sortWithinPartitions("timestamp_day")
         parts = earlier + [state.write_state(spark, path, new, applied=[], extra={
             "files": sorted(files.items()), "earlier": earlier})]
     return spark.read.schema(schema).parquet(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from campuslens.plans import traffic
 from campuslens.session import work_dir
 from campuslens.sources import fs
-from campuslens.sources.merged import merged_requests
+from campuslens.sources.merged import distinct_in_ranges, merged_requests
 
 
 def _same(one, two):
@@ -38,3 +38,16 @@ def test_log_grows_by_added_files_and_follows_replaced_ones(spark, sf_small, scr
     check()
     assert traffic.daily_active_users(spark, scratch).agg(F.sum("requests")).first()[0] == (
         requests.where(first).drop("dump_seq").distinct().count())
+
+
+def test_equal_rows_merge_in_one_shuffle_and_not_before_it(spark):
+    rows = spark.createDataFrame(
+        [(1, "2022-08-15", "a"), (1, "2022-08-15", "a"), (1, "2022-08-15", None),
+         (None, None, None), (None, None, None), (2, "", "a")],
+        "user_id long, timestamp_day string, url string")
+    merged = distinct_in_ranges(rows, "timestamp_day")
+    assert sorted(merged.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("Initial Plan")[-1].split("Exchange ")
+    assert len(plan) == 2
+    assert "HashAggregate" in plan[0] and "HashAggregate" not in plan[1]
