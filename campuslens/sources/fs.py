@@ -82,6 +82,11 @@ def files_under(spark: SparkSession, path: str) -> dict[str, str]:
         "path", "concat(length, ' ', unix_micros(modificationTime))").collect()}
 
 
+def total_size(files: dict[str, str]) -> int:
+    """The bytes of files as :func:`files_under` lists them."""
+    return sum(int(entry.split()[0]) for entry in files.values())
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path``; any added, removed or rewritten file changes it."""
     entries = sorted(files_under(spark, path).items())

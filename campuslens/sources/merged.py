@@ -31,15 +31,23 @@ from campuslens.session import work_dir
 from campuslens.sources import fs, state
 from campuslens.sources.tables import table_path
 
+# Compressed source bytes merged by one task; in memory its rows take about ten times as much.
+RANGE_BYTES = 16 << 20
 
-def distinct_in_ranges(rows: DataFrame, column: str) -> DataFrame:
+
+def distinct_in_ranges(rows: DataFrame, column: str, source_bytes: int) -> DataFrame:
     """Rows equal in every column merged into one (nulls equal), in ranges of ``column``.
 
-    Whole rows move once.  A hash of the row splits a frequent value's range.  Few log
-    rows repeat, so merging before the shuffle would only fill memory and spill.
+    Whole rows move once.  A hash of the row splits a frequent value's range, and
+    ranges grow in number with the size of the source files, so each one is merged
+    in memory.  Few log rows repeat, so merging before the shuffle would only fill
+    memory and spill.
     """
     hashed = rows.withColumn("row_hash", F.xxhash64(*(f"`{name}`" for name in rows.columns)))
-    return hashed.repartitionByRange(column, "row_hash").dropDuplicates().drop("row_hash")
+    ranges = source_bytes // RANGE_BYTES
+    count = [ranges] if ranges > int(rows.sparkSession.conf.get(
+        "spark.sql.shuffle.partitions")) else []
+    return hashed.repartitionByRange(*count, column, "row_hash").dropDuplicates().drop("row_hash")
 
 
 def materialized(spark: SparkSession, source: str, name: str,
@@ -89,10 +97,11 @@ def merged_requests(spark: SparkSession, root: str) -> DataFrame:
     schema = raw.drop("dump_seq").schema
     if version is None or known != files:
         grown = version is not None and known.items() <= files.items()
+        added = files
         if grown:
-            raw = spark.read.schema(raw.schema).option("basePath", source).parquet(
-                *sorted(files.keys() - known.keys()))
-        new = distinct_in_ranges(raw.drop("dump_seq"), "timestamp_day")
+            added = {name: files[name] for name in files.keys() - known.keys()}
+            raw = spark.read.schema(raw.schema).option("basePath", source).parquet(*sorted(added))
+        new = distinct_in_ranges(raw.drop("dump_seq"), "timestamp_day", fs.total_size(added))
         new = new.withColumn("row_digest", row_digest(new))
         if grown:
             stored = spark.read.parquet(*(state.data_dir(spark, path, part) for part in parts))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from campuslens.plans import traffic
 from campuslens.session import work_dir
 from campuslens.sources import fs
-from campuslens.sources.merged import distinct_in_ranges, merged_requests
+from campuslens.sources.merged import RANGE_BYTES, distinct_in_ranges, merged_requests
 
 
 def _same(one, two):
@@ -45,9 +45,17 @@ def test_equal_rows_merge_in_one_shuffle_and_not_before_it(spark):
         [(1, "2022-08-15", "a"), (1, "2022-08-15", "a"), (1, "2022-08-15", None),
          (None, None, None), (None, None, None), (2, "", "a")],
         "user_id long, timestamp_day string, url string")
-    merged = distinct_in_ranges(rows, "timestamp_day")
+    merged = distinct_in_ranges(rows, "timestamp_day", 0)
     assert sorted(merged.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     plan = plan.split("Initial Plan")[-1].split("Exchange ")
     assert len(plan) == 2
     assert "HashAggregate" in plan[0] and "HashAggregate" not in plan[1]
+
+
+def test_ranges_grow_in_number_with_the_source_files(spark):
+    rows = spark.range(1000).selectExpr("concat('2022-08-1', id % 2) AS timestamp_day", "id")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = distinct_in_ranges(rows, "timestamp_day", 3 * usual * RANGE_BYTES)
+    assert merged.rdd.getNumPartitions() == 3 * usual
+    assert merged.count() == 1000
