@@ -4,7 +4,7 @@ Counting each logged request once takes a shuffle of whole rows.  Rather
 than repeat that shuffle in every report, the log is merged once into a
 table under the shared work folder, and reports read that table (skipping
 row groups or partitions where they filter on them).  The same shuffle that
-brings equal rows together also lays the table out by day.  Two forms exist:
+brings equal rows together also lays the table out by day or dump.  Two forms exist:
 
 * :func:`merged_requests`: rows equal in every column but ``dump_seq`` are
   one request (re-deliveries count once), sorted by ``timestamp_day`` in each
@@ -57,14 +57,12 @@ def materialized(spark: SparkSession, source: str, name: str,
 
     Later calls with unchanged source files read the written table.
     ``schema`` declares the stored columns, so partition values keep their
-    types on the way back.
+    types on the way back; ``build`` keeps rows of one partition value together.
     """
     path = work_dir(spark, name, source=fs.fingerprint(spark, source))
     version = state.latest_version(spark, path)
     if version is None:
         table = build(spark.read.parquet(source))
-        if partition_by:
-            table = table.hint("rebalance", partition_by)
         version = state.write_state(spark, path, table, applied=[],
                                     partition_by=[partition_by] if partition_by else None)
     return state.read_version(spark, path, version, schema)
@@ -118,5 +116,6 @@ def merged_requests(spark: SparkSession, root: str) -> DataFrame:
 def deduped_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Each dump's rows with exact repeats merged, built on first use."""
     source = table_path(root, "requests")
-    return materialized(spark, source, "deduped_dumps", lambda r: r.dropDuplicates(),
+    return materialized(spark, source, "deduped_dumps", lambda r: distinct_in_ranges(
+        r, "dump_seq", fs.total_size(fs.files_under(spark, source))),
                         spark.read.parquet(source).schema, "dump_seq")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from campuslens.plans import traffic
 from campuslens.session import work_dir
 from campuslens.sources import fs
-from campuslens.sources.merged import RANGE_BYTES, distinct_in_ranges, merged_requests
+from campuslens.sources.merged import (
+    RANGE_BYTES, deduped_dumps, distinct_in_ranges, merged_requests)
 
 
 def _same(one, two):
@@ -59,3 +60,13 @@ def test_ranges_grow_in_number_with_the_source_files(spark):
     merged = distinct_in_ranges(rows, "timestamp_day", 3 * usual * RANGE_BYTES)
     assert merged.rdd.getNumPartitions() == 3 * usual
     assert merged.count() == 1000
+
+
+def test_dumps_merge_by_ranges_of_dumps(spark, sf_small, scratch):
+    requests = spark.read.parquet(f"{sf_small}/requests.parquet")
+    requests.union(requests).write.parquet(f"{scratch}/requests.parquet")
+    assert _same(deduped_dumps(spark, scratch).select(requests.columns), requests.distinct())
+    files = fs.files_under(spark, work_dir(spark, "deduped_dumps", source=fs.fingerprint(
+        spark, f"{scratch}/requests.parquet")))
+    dumps = requests.select("dump_seq").distinct().count()
+    assert len([name for name in files if name.endswith(".parquet")]) <= dumps + 8
