@@ -7,9 +7,10 @@ two bytes, which tell languages and word kinds apart, and share a class by their
 counts over the whole corpus.  The state is carried from window to window, so the
 score is the likelihood of the complete text.
 
-Training runs in parallel: in each round every trainer starts from the same
-weights, learns from its own documents by truncated backpropagation, and the
-weights are averaged.
+Training runs in parallel and reads every document: in each round every trainer
+starts from the same weights, learns from its own documents by truncated
+backpropagation, and the weights are averaged.  The documents of a large corpus are
+dealt over the rounds; those of a small one take part in several.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ END_CLASS = CLASSES - 1
 STATE = 32
 LOCAL_WORDS = 1 << 18
 SMOOTHING = 0.1
-# Tokens to train on: a fixed number and a fixed share of the corpus beyond it.
-TRAINING_TOKENS, TRAINING_SHARE = 1_000_000, 1 / 128
-TRAINER_TOKENS = 250_000
-ROUNDS, LANES, WINDOW, RATE = 3, 64, 16, 0.01
+TRAINER_TOKENS = 1_000_000
+# Tokens to learn from in all rounds, by reading a smaller corpus up to once a round.
+LEAST_TOKENS = 3_000_000
+ROUNDS, WINDOW, RATE = 3, 16, 0.01
+# Documents read side by side: more of them where that leaves enough steps.
+LANES, MOST_LANES, STEPS = 64, 256, 250
 CHUNK_TOKENS = 4_000_000
 SHAPES = {"inputs": (END + 1, 2 * STATE), "recur": (STATE, 2 * STATE), "classes": (STATE, CLASSES),
           "class_bias": (CLASSES,), "words": (HEADS, STATE), "word_bias": (HEADS,)}
@@ -185,8 +188,10 @@ def train(flat: np.ndarray, codes: np.ndarray) -> np.ndarray:
     w, slope = unpack(flat), np.zeros_like(flat)
     grads = unpack(slope)
     mean, square = np.zeros_like(flat), np.zeros_like(flat)
-    lanes = min(LANES, max(1, len(codes) // WINDOW))
-    codes = codes[:len(codes) // lanes * lanes].reshape(lanes, -1).T.astype(np.int64)
+    lanes = min(max(LANES, len(codes) // (WINDOW * STEPS)), MOST_LANES,
+                max(1, len(codes) // WINDOW))
+    codes = np.append(codes, np.full(-len(codes) % lanes, END))
+    codes = codes.reshape(lanes, -1).T.astype(np.int64)
     state = np.zeros((lanes, STATE), np.float32)
     for turn, start in enumerate(range(0, len(codes), WINDOW), 1):
         window, states, kept = codes[start:start + WINDOW], [state], []
@@ -198,15 +203,19 @@ def train(flat: np.ndarray, codes: np.ndarray) -> np.ndarray:
         slope[:] = 0
         _, back = log_likelihood(w, np.concatenate(states[:-1]), window.ravel(), grads)
         back = back.reshape(len(window), lanes, STATE)
-        later = np.zeros_like(state)
+        later, slopes = np.zeros_like(state), np.empty((*window.shape, 2 * STATE), np.float32)
         for k in range(len(window) - 1, -1, -1):
             gate, candidate = kept[k]
             later = later * (window[k] != END)[:, None]
-            both = np.concatenate([later * (candidate - states[k]) * gate * (1 - gate),
-                                   later * gate * (1 - candidate ** 2)], 1)
-            np.add.at(grads["inputs"], window[k], both)
-            grads["recur"] += states[k].T @ both
-            later = later * (1 - gate) + both @ w["recur"].T + back[k]
+            slopes[k, :, :STATE] = later * (candidate - states[k]) * gate * (1 - gate)
+            slopes[k, :, STATE:] = later * gate * (1 - candidate ** 2)
+            later = later * (1 - gate) + slopes[k] @ w["recur"].T + back[k]
+        slopes = slopes.reshape(-1, 2 * STATE)
+        grads["recur"] += np.concatenate(states[:-1]).T @ slopes
+        order = np.argsort(window, axis=None, kind="stable")
+        read = window.ravel()[order]
+        first = np.flatnonzero(np.diff(read, prepend=-1))
+        grads["inputs"][read[first]] += np.add.reduceat(slopes[order], first)
         slope /= window.size
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope ** 2 - square)
@@ -216,29 +225,31 @@ def train(flat: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def fit_model(docs: DataFrame, vocabulary: Vocabulary, tokens: int) -> np.ndarray:
-    """Weights learned from whole documents drawn by a hash of their text."""
-    wanted = TRAINING_TOKENS + TRAINING_SHARE * tokens
-    share = min(1.0, wanted / max(1, tokens))
-    trainers = max(1, round(min(wanted, tokens) / TRAINER_TOKENS))
+    """Weights learned from every document, each read whole in at least one round."""
+    repeats = min(ROUNDS, max(1, LEAST_TOKENS // max(1, tokens)))
+    trainers = max(1, round(tokens * repeats / ROUNDS / TRAINER_TOKENS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for rows, texts in text_slices(batches):
             ids, first = word_ids(texts)
             codes = np.split(vocabulary.encode(ids)[0], first[1:-1])
-            yield pa.record_batch([pa.array([np.append(x, np.int16(END)).tobytes()
-                                             for x in codes])], names=["codes"])
+            yield pa.record_batch([rows.column("key"), pa.array(
+                [np.append(x, np.int16(END)).tobytes() for x in codes])], names=["key", "codes"])
 
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    encoded = checkpointed(drawn.select("text").mapInArrow(encode, "codes binary").repartition(
-        trainers, F.xxhash64("codes")))
+    # Copies under different ids are dealt to different trainers.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    encoded = checkpointed(keyed.mapInArrow(encode, "key long, codes binary").repartition(
+        trainers, "key"))
     flat = initial_weights(vocabulary)
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         start = flat
+        dealt = encoded.where(F.pmod(F.pmod("key", F.lit(ROUNDS)) + turn, F.lit(ROUNDS)) < repeats)
 
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start
                   ) -> Iterator[pa.RecordBatch]:
-            codes = np.frombuffer(b"".join(x for batch in batches
-                                           for x in batch.column(0).to_pylist()), np.int16)
+            texts = sorted(row for batch in batches for row in zip(
+                *(column.to_pylist() for column in batch.columns), strict=True))
+            codes = np.frombuffer(b"".join(text for _, text in texts), np.int16)
             if len(codes):
                 learned = train(start, codes) * np.float32(len(codes))
                 yield pa.record_batch([pa.array([learned.tobytes()]), pa.array([len(codes)])],
@@ -249,7 +260,7 @@ def fit_model(docs: DataFrame, vocabulary: Vocabulary, tokens: int) -> np.ndarra
             return pd.DataFrame({"weights": [total.tobytes()], "tokens": [rows["tokens"].sum()]})
 
         # Trainers are summed in groups, so the driver gets few weight vectors.
-        sums = encoded.mapInArrow(learn, "weights binary, tokens long").groupBy(F.pmod(
+        sums = dealt.mapInArrow(learn, "weights binary, tokens long").groupBy(F.pmod(
             F.spark_partition_id(), F.lit(math.isqrt(trainers)))).applyInPandas(
                 add, "weights binary, tokens long").collect()
         if sums:

@@ -265,3 +265,11 @@ def test_empty_tables(spark, docs, tokenizer_file):
     assert packing.pack_documents(none, tokenizer_file).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert scoring.score_texts(none, none).count() == 0
+
+
+def test_language_model_learns_from_every_document_of_a_large_corpus(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat(concat('w', id, ' '), 20) AS text")
+    vocabulary = scoring.build_vocabulary(scoring.word_counts(docs), 60)
+    before = scoring.unpack(scoring.initial_weights(vocabulary))["inputs"]
+    after = scoring.unpack(scoring.fit_model(docs, vocabulary, 20_000_000))["inputs"]
+    assert (before[:60] != after[:60]).any(1).all()
