@@ -5,21 +5,24 @@ any common order.  Tokens are ordered with those of many documents last, and
 each set is indexed by its first tokens: a rare token alone, a frequent token
 only together with another frequent one, for which the prefix is one token
 longer.  A passage that thousands of documents quote therefore brings no two of
-them together by itself.  Equal sets are one node throughout.  Sets that share
-an index entry are compared exactly: first with a few members of each entry, and
-then all pairs that these comparisons have not connected yet, so a large group of
-near copies costs a few comparisons for each member and not one for each pair.  Before
-two sets are fetched, their token counts in 256 bins bound what they can share.
+them together by itself.  Equal sets are one node throughout.
+
+Sets that share an index entry may be similar if their token counts in 256 bins
+allow it.  Such sets are first gathered in groups: with a few members of each entry,
+and then with any other member that these leave in another group.  Only then are token
+sets fetched, once for each member, and compared exactly within their group.  Both
+steps pass on the pairs that connect members and not every pair, so a large group of
+near copies gives about one row for each member.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.llm.components import connected_components
@@ -32,6 +35,7 @@ MOST_FREQUENT = 500_000
 PAIRED_SIZE = 1000
 LEADERS = 6
 BLOCK = 512
+BLOCK_TOKENS = 1 << 19
 BINS = 256
 TOKEN_BYTES = 6
 WANTED_BITS = 1 << 25
@@ -162,13 +166,6 @@ def _index(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Da
         index, "entry long not null, node long not null, n long not null")
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """The pairs (a, b) with their nodes' values as one and two."""
-    one, two = (nodes.select(F.col("node").alias(node), F.col(value).alias(name))
-                for node, name in (("a", "one"), ("b", "two")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two")
-
-
 def can_be_similar(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets can be similar by the bins of their tokens, row by row.
 
@@ -192,7 +189,10 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                                   _bin_matrix(batch.column("two")), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    return _with_both(pairs, nodes, "bins").mapInArrow(bound, "a long, b long")
+    one, two = (nodes.select(F.col("node").alias(node), F.col("bins").alias(name))
+                for node, name in (("a", "one"), ("b", "two")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(
+        bound, "a long, b long")
 
 
 def _token_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -227,22 +227,14 @@ def _token_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         read, "node long, tokens binary").dropDuplicates(["node"])
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int,
-             percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, compared token by token."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("one"), batch.column("two"), strict=True):
-                both = unpacked_tokens(one.as_buffer(), two.as_buffer())
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _lowest_keys() -> dict[str, Column]:
+    """Aggregates for a group's leaders: its lowest node in each of ``LEADERS`` classes."""
+    return {f"leader_{k}": F.min(F.when(F.pmod("node", F.lit(LEADERS)) == k, F.col("node")))
+            for k in range(LEADERS)}
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = checkpointed(_token_sets(docs, nodes.join(needed, "node").select("doc_id"), size))
-    return checkpointed(_with_both(pairs, sets, "tokens").mapInArrow(compare, "a long, b long"))
+
+def _is_leader() -> Column:
+    return F.coalesce(F.col("node").isin(*map(F.col, _lowest_keys())), F.lit(False))
 
 
 def _places(entries: DataFrame) -> DataFrame:
@@ -252,34 +244,34 @@ def _places(entries: DataFrame) -> DataFrame:
     key in each of ``LEADERS`` classes, so entries of the same near copies agree on
     them.  Members stay rows, however many an entry has.
     """
-    keys = [F.when(F.pmod("node", F.lit(LEADERS)) == k, F.col("node")) for k in range(LEADERS)]
-    leaders = [f"leader_{k}" for k in range(LEADERS)]
+    leaders = _lowest_keys()
     groups = entries.groupBy("entry").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("digest"),
-        *(F.min(key).alias(name) for key, name in zip(keys, leaders, strict=True))).where(
+        *(key.alias(name) for name, key in leaders.items())).where(
             "members > 1").groupBy("members", "digest", *leaders).agg(F.min("entry").alias("entry"))
     return entries.join(groups, "entry").select(
-        "entry", "node", "n",
-        F.coalesce(F.col("node").isin(*map(F.col, leaders)), F.lit(False)).alias("leader"))
+        "entry", "node", "n", _is_leader().alias("leader"))
 
 
-def _blocks(places: DataFrame, labels: DataFrame) -> DataFrame:
+def _blocks(places: DataFrame, labels: DataFrame, weight: Column, limit: int) -> DataFrame:
     """Members to compare with each other, in cells of bounded size.
 
-    ``places`` are an entry's members without its leaders.  Most of a large entry
-    is one component by now.  That component and the other members are dealt into
-    blocks of about ``BLOCK`` members, and each cell holds two blocks, at least one
-    of them of the others.  Adds label, block, first and second (the cell's blocks).
+    ``places`` are the members of entries or groups.  Most of a large one is one
+    component by now.  That component and the other members are dealt into blocks
+    whose weights sum to about ``limit``, and each cell holds two blocks, at least one
+    of them of the others.  An entry or group of less weight is one cell.  Adds label,
+    block, first and second (the cell's blocks).
     """
     rows = places.join(labels, "node", "left").select(
         "entry", "node", "n", F.coalesce("component", "node").alias("label"))
-    sizes = rows.groupBy("entry", "label").agg(F.count("*").alias("n")).groupBy("entry").agg(
+    sizes = rows.groupBy("entry", "label").agg(F.sum(weight).alias("n")).groupBy("entry").agg(
         F.max_by("label", F.struct("n", "label")).alias("main"),
-        F.ceil(F.max("n") / BLOCK).alias("main_blocks"),
-        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("blocks")).where("blocks > 0")
-    is_main = F.col("label") == F.col("main")
-    block = F.when(is_main, F.col("blocks") + F.pmod(F.xxhash64("node"), F.col("main_blocks"))
-                   ).otherwise(F.pmod(F.xxhash64("node"), F.col("blocks")))
+        F.when(F.sum("n") > limit, F.ceil(F.max("n") / limit)).otherwise(0).alias("main_blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / limit).alias("blocks")).where("blocks > 0")
+    is_main = (F.col("label") == F.col("main")) & (F.col("main_blocks") > 0)
+    block = F.when(is_main, F.col("blocks") + F.pmod(
+        F.xxhash64("node"), F.greatest("main_blocks", F.lit(1)))).otherwise(
+            F.pmod(F.xxhash64("node"), F.col("blocks")))
     # A block of the main component meets the others' blocks, any other block meets all.
     met = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1 + F.when(is_main, 0).otherwise(
         F.col("main_blocks")))
@@ -289,38 +281,110 @@ def _blocks(places: DataFrame, labels: DataFrame) -> DataFrame:
             F.greatest("block", "met").alias("second"))
 
 
-def _unconnected_pairs(places: DataFrame, labels: DataFrame, nodes: DataFrame,
-                       percent: int) -> DataFrame:
-    """All pairs in an entry that differ in label and can be similar by their bins."""
+def connecting_pairs(n: np.ndarray, label: np.ndarray, block: np.ndarray, percent: int,
+                     near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of near members that connect all labels which near members connect.
+
+    Members come by size ``n``; ``near(k, others)`` tells which others are near
+    member ``k``.  Members of two blocks are compared across the blocks only.  There
+    are fewer pairs than labels, however many members are near each other.
+    """
+    label, pairs = label.copy(), []
+    across = block.min() != block.max()
+    ends = np.searchsorted(n, n * 100 // percent, "right")
+    for k, end in enumerate(ends.tolist()):
+        apart = label[k + 1:end] != label[k]
+        if across:
+            apart &= block[k + 1:end] != block[k]
+        others = np.flatnonzero(apart) + k + 1
+        if len(others):
+            others = others[near(k, others)]
+        if len(others):
+            merged, first = np.unique(label[others], return_index=True)
+            pairs += [(k, other) for other in others[first].tolist()]
+            label[np.isin(label, merged)] = label[k]
+    return pairs
+
+
+def _pair_batch(node: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    ends = np.sort(node[np.array(pairs, np.int64).reshape(-1, 2)], axis=1)
+    return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+
+def _possible_between(places: DataFrame, labels: DataFrame, nodes: DataFrame,
+                      percent: int) -> DataFrame:
+    """Pairs that connect the labels in an entry whose members can be similar by their bins."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for whole, members in zip(batch.column("whole").to_pylist(),
-                                      batch.column("members"), strict=True):
+            for members in batch.column("members"):
                 n, node, label, block = (np.array(members.values.field(k)) for k in range(4))
                 bins = _bin_matrix(members.values.field(4))
                 order = np.argsort(n, kind="stable")
                 n, node, label, block, bins = (x[order] for x in (n, node, label, block, bins))
-                ends = np.searchsorted(n, n * 100 // percent, "right")
-                for k, end in enumerate(ends.tolist()):
-                    other = slice(k + 1, end)
-                    apart = label[other] != label[k]
-                    if not whole:
-                        apart &= block[other] != block[k]
-                    found = np.flatnonzero(apart) + k + 1
-                    if len(found):
-                        found = found[can_be_similar(bins[k:k + 1], bins[found], percent)]
-                    if len(found):
-                        same = np.full(len(found), node[k])
-                        yield pa.record_batch([pa.array(np.minimum(same, node[found])),
-                                               pa.array(np.maximum(same, node[found]))],
-                                              names=["a", "b"])
-
-    cells = _blocks(places, labels).join(nodes.select("node", "bins"), "node").groupBy(
-        "entry", "first", "second").agg(F.collect_list(
-            F.struct("n", "node", "label", "block", "bins")).alias("members"))
-    return cells.where(F.size("members") > 1).select(
-        (F.col("first") == F.col("second")).alias("whole"), "members").mapInArrow(
-            pair, "a long, b long").distinct()
+
+                def near(k: int, others: np.ndarray, bins: np.ndarray = bins) -> np.ndarray:
+                    return can_be_similar(bins[k:k + 1], bins[others], percent)
+
+                yield _pair_batch(node, connecting_pairs(n, label, block, percent, near))
+
+    cells = _blocks(places, labels, F.lit(1), BLOCK).join(
+        nodes.select("node", "bins"), "node").groupBy("entry", "first", "second").agg(
+            F.collect_list(F.struct("n", "node", "label", "block", "bins")).alias("members"))
+    return cells.where(F.size("members") > 1).select("members").mapInArrow(
+        pair, "a long, b long").distinct()
+
+
+def _similar(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect the similar members of each cell, compared token by token."""
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.sort_by("n")
+        n, node, label, block = (members.column(name).to_numpy()
+                                 for name in ("n", "node", "label", "block"))
+        _, tokens = np.unique(unpacked_tokens(*members.column("tokens").to_pylist()),
+                              return_inverse=True)
+        parts = np.split(tokens, np.cumsum(n)[:-1])
+        own = np.zeros(len(tokens), bool)
+
+        def near(k: int, others: np.ndarray) -> np.ndarray:
+            own[parts[k]] = True
+            found = own[np.concatenate([parts[other] for other in others.tolist()])]
+            own[parts[k]] = False
+            starts = np.cumsum(n[others]) - n[others]
+            shared = np.add.reduceat(found, starts, dtype=np.int64)
+            return 100 * shared >= percent * (n[k] + n[others] - shared)
+
+        return pa.Table.from_batches(
+            [_pair_batch(node, connecting_pairs(n, label, block, percent, near))])
+
+    return checkpointed(cells.join(sets, "node").groupBy("entry", "first", "second").applyInArrow(
+        compare, "a long, b long"))
+
+
+def _links(docs: DataFrame, groups: DataFrame, nodes: DataFrame, size: int,
+           percent: int) -> DataFrame:
+    """Pairs of similar sets that connect all that are linked within the groups.
+
+    A group of many tokens is dealt into blocks.  Each is compared with itself and the
+    group's leaders, then with the blocks of what is not connected yet.
+    """
+    members = groups.join(nodes, "node").select(
+        F.col("component").alias("entry"), "node", "n", "doc_id")
+    sets = checkpointed(_token_sets(docs, members, size))
+    sizes = members.groupBy("entry").agg(
+        F.ceil(F.sum("n") / BLOCK_TOKENS).alias("blocks"),
+        *(key.alias(name) for name, key in _lowest_keys().items()))
+    members = checkpointed(members.join(sizes, "entry").select(
+        "entry", "node", "n", "blocks", _is_leader().alias("leader")))
+    met = F.when(F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+                 ).otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    links = _similar(members.select(
+        "entry", "node", "n", F.col("node").alias("label"), F.lit(0).alias("block"),
+        F.explode(met).alias("first"), F.lit(0).alias("second")), sets, percent)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    return links.unionAll(_similar(
+        _blocks(large, connected_components(links), F.col("n"), BLOCK_TOKENS), sets, percent))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -339,7 +403,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 .select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
     members = summary.where("bins is not null")
     nodes = checkpointed(members.where("n > 0").groupBy(F.col("key").alias("node")).agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bins").alias("bins")))
+        F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"),
+        F.any_value("bins").alias("bins")))
 
     entries = _index(docs, np.sort(frequent), size, percent).repartition("entry").distinct()
     places = checkpointed(_places(entries))
@@ -351,13 +416,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
     stars = checkpointed(_possible(stars, nodes, percent))
 
-    links = _similar(docs, stars, nodes, size, percent)
-    joined = connected_components(links)
-    rest = checkpointed(_unconnected_pairs(places.where("not leader"), joined, nodes, percent)
-                        .join(stars, ["a", "b"], "left_anti"))
+    groups = connected_components(stars)
+    rest = checkpointed(_possible_between(places.where("not leader"), groups, nodes, percent))
     if not rest.isEmpty():
-        joined = connected_components(
-            links.unionAll(_similar(docs, rest, nodes, size, percent)))
+        groups = connected_components(stars.unionAll(rest))
+    joined = connected_components(_links(docs, groups, nodes, size, percent))
 
     smallest = (nodes.join(joined, "node").groupBy("component").agg(
         F.min("doc_id").alias("component_id")))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from campuslens.llm import jaccard
@@ -54,3 +55,42 @@ def test_repeated_rows_stay_together(spark):
         spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert len(got) == len(rows)
     assert {(r["doc_id"], r["component_id"]) for r in got} == {(1, 1), (2, 1), (None, 1), (3, 3)}
+
+
+def test_connecting_pairs_do_not_grow_with_the_square_of_a_group():
+    size = 300
+    nodes, one_block = np.arange(size), np.zeros(size, np.int64)
+    everyone = jaccard.connecting_pairs(
+        np.full(size, 50), nodes, one_block, 80, lambda k, others: np.ones(len(others), bool))
+    assert len(everyone) == size - 1
+    parity = jaccard.connecting_pairs(
+        np.full(size, 50), nodes, one_block, 80, lambda k, others: (others - k) % 2 == 0)
+    assert len(parity) == size - 2
+    assert all((a - b) % 2 == 0 for a, b in parity)
+
+
+def test_possible_pairs_of_an_entry_connect_its_members_once(spark):
+    bins = bytes([1] * jaccard.BINS)
+    nodes = spark.createDataFrame([(k, bins) for k in range(60)], "node long, bins binary")
+    places = spark.range(60).selectExpr("7L as entry", "id as node", "256L as n")
+    labels = spark.createDataFrame([], "node long, component long")
+    pairs = jaccard._possible_between(places, labels, nodes, 80).collect()
+    assert len(pairs) == 59
+
+
+@pytest.mark.parametrize("tokens", [500, 1 << 19])
+def test_groups_in_several_blocks_match_brute_force(spark, monkeypatch, tokens):
+    monkeypatch.setattr(jaccard, "BLOCK_TOKENS", tokens)
+    # Made-up words.  Each text changes a few words of the one before, so links form chains.
+    draw = random.Random(5)
+    own, texts = [f"w{k}" for k in range(60)], []
+    for _ in range(120):
+        for _ in range(draw.randrange(1, 5)):
+            own[draw.randrange(60)] = f"new{draw.randrange(10_000)}"
+        texts.append(" ".join(own))
+    draw.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    expected = smallest_reachable([shingle_set(text, 2) for text in texts], 85)
+    assert 5 < len(set(expected)) < 100
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(docs, 2, 85).collect()}
+    assert got == dict(enumerate(expected))
