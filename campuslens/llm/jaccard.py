@@ -171,8 +171,11 @@ def can_be_similar(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray
 
     Sets share at most the smaller count of each bin; a full bin tells nothing.
     """
-    shared = np.minimum(one, two).sum(1, dtype=np.int64)
-    total = one.sum(-1, dtype=np.int64) + two.sum(1, dtype=np.int64)
+    def sums(counts: np.ndarray) -> np.ndarray:
+        return counts.sum(1, dtype=np.uint16).astype(np.int64)  # at most 255 in each of 256 bins
+
+    shared = sums(np.minimum(one, two))
+    total = sums(one) + sums(two)
     full = (one == 255).any(-1) | (two == 255).any(1)
     return full | (100 * shared >= percent * (total - shared))
 
