@@ -102,3 +102,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the job as Parquet and read from there.
+
+    For loops with joins.  A checkpoint keeps the estimated size of its plan, and a
+    join multiplies those of its sides: over some twenty passes the estimate alone
+    becomes a number that fills the driver's memory.  Files have a measured size.
+    """
+    path = work_dir(df.sparkSession, job, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
