@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from campuslens.session import checkpointed
 
 CAPACITY = 2048
 END_ID = 0
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_500_000
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
@@ -42,6 +43,7 @@ class TokenIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
         self._forget()
 
     def _forget(self) -> None:
@@ -54,11 +56,15 @@ class TokenIds:
         at = np.searchsorted(self.hashes, distinct)
         new = np.append(self.hashes, np.uint64(0))[at] != distinct
         new |= at == len(self.hashes)
-        sample, coded = sample[new], []
+        sample = sample[new]
+        coded, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for k in range(0, len(sample), 2_000):
-            coded += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(
-                words.strings(sample[k:k + 2_000]), add_special_tokens=False)]
-        sizes = np.array([len(x) for x in coded], np.int64)
+            part = words.strings(sample[k:k + 2_000])
+            # One call for all, so that no word needs a result object of its own.
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            coded.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+        sizes = np.concatenate(sizes)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.hashes = np.insert(self.hashes, at[new], distinct[new])
         self.starts = np.insert(self.starts, at[new], starts)
@@ -83,6 +89,12 @@ class TokenIds:
         return self.ids[at], np.concatenate([[0], stops[text_ends]])
 
 
+@lru_cache(maxsize=1)
+def kept_token_ids(vocabulary: str) -> TokenIds:
+    """The ids that this worker process keeps from task to task."""
+    return TokenIds(vocabulary)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str,
                      capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids into pieces of at most ``capacity``.
@@ -95,7 +107,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str,
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(vocabulary.value)
+        tokens = kept_token_ids(vocabulary.value)
         for rows, texts in text_slices(batches):
             ids, offsets = tokens.of(texts)
             pieces = -(-np.diff(offsets) // capacity)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,19 @@ def test_packing_round_trip(docs, tokenizer_file):
     assert max(filled.values()) <= 2048
 
 
+def test_words_are_tokenized_once_for_all_tasks_of_a_worker(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = file.read()
+    texts = pa.array(["new words, new ids", ""], pa.large_string())
+    ids, offsets = packing.kept_token_ids(vocabulary).of(texts)
+    kept = packing.kept_token_ids(vocabulary)
+    kept.tokenizer = None  # not asked again for words that an earlier task had
+    again, ends = kept.of(texts.take(pa.array([1, 0])))
+    packing.kept_token_ids.cache_clear()
+    assert again.tolist() == [0, *ids[:-1]] and ends.tolist() == [0, 1, len(ids)]
+    assert offsets.tolist() == [0, len(ids) - 1, len(ids)]
+
+
 def test_plan_places_every_piece():
     histogram = np.random.default_rng(3).poisson(4, 101)
     histogram[0] = 0
