@@ -42,6 +42,7 @@ ROUNDS, WINDOW, RATE = 3, 16, 0.01
 # Documents read side by side: more of them where that leaves enough steps.
 LANES, MOST_LANES, STEPS = 64, 256, 250
 CHUNK_TOKENS = 4_000_000
+SAFE_LOGIT = 60  # sums of exponentials up to here fit 32-bit floats
 SHAPES = {"inputs": (END + 1, 2 * STATE), "recur": (STATE, 2 * STATE), "classes": (STATE, CLASSES),
           "class_bias": (CLASSES,), "words": (HEADS, STATE), "word_bias": (HEADS,)}
 
@@ -147,11 +148,14 @@ def log_likelihood(w: dict[str, np.ndarray], states: np.ndarray, codes: np.ndarr
     of the states are returned as well.
     """
     def softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits -= logits.max(1, keepdims=True)
+        # Scoring needs no maximum of each row while all exponentials and their sums fit.
+        if grads is not None or max(logits.max(), -logits.min()) > SAFE_LOGIT:
+            logits -= logits.max(1, keepdims=True)
         rows = np.arange(len(target))
         hit = logits[rows, target]
         np.exp(logits, out=logits)
-        total = logits.sum(1)
+        total = logits.sum(1) if grads is not None else logits @ np.ones(
+            logits.shape[1], logits.dtype)
         if grads is not None:
             logits /= total[:, None]
             logits[rows, target] -= 1

@@ -287,3 +287,13 @@ def test_language_model_learns_from_every_document_of_a_large_corpus(spark):
     before = scoring.unpack(scoring.initial_weights(vocabulary))["inputs"]
     after = scoring.unpack(scoring.fit_model(docs, vocabulary, 20_000_000))["inputs"]
     assert (before[:60] != after[:60]).any(1).all()
+
+
+def test_scoring_and_training_agree_on_likelihoods_of_any_size():
+    random = np.random.default_rng(4)
+    size = sum(int(np.prod(shape)) for shape in scoring.SHAPES.values())
+    states, codes = random.normal(size=(5, scoring.STATE)), np.array([3, 70, 2050, scoring.END, 3])
+    for spread in (0.1, 200):  # of the second, the exponentials overflow
+        w = scoring.unpack(random.normal(0, spread, size))
+        trained, _ = scoring.log_likelihood(w, states, codes, scoring.unpack(np.zeros(size)))
+        assert np.allclose(scoring.log_likelihood(w, states, codes)[0], trained, rtol=1e-9)
