@@ -7,8 +7,9 @@ only together with another frequent one, for which the prefix is one token
 longer.  A passage that thousands of documents quote therefore brings no two of
 them together by itself.  Equal sets are one node throughout.
 
-Sets that share an index entry may be similar if their token counts in 256 bins
-allow it.  Such sets are first gathered in groups: with a few members of each entry,
+Sets that share an index entry may be similar if their token counts in bins allow
+it.  Long texts have more bins, as many tokens in a bin would make any two of them
+look alike.  Sets that may be similar are first gathered in groups: with a few members of each entry,
 and then with any other member that these leave in another group.  Only then are token
 sets fetched, once for each member, and compared exactly within their group.  Both
 steps pass on the pairs that connect members and not every pair, so a large group of
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ LEADERS = 6
 BLOCK = 512
 BLOCK_TOKENS = 1 << 19
 BINS = 256
+MOST_BINS = 8192
+TOKENS_PER_BIN = 4
 TOKEN_BYTES = 6
 WANTED_BITS = 1 << 25
 PART_BITS = 1 << 15  # of one bitmap made by Spark
@@ -73,8 +77,16 @@ def unpacked_tokens(*packed: bytes) -> np.ndarray:
 
 
 def bin_counts(tokens: np.ndarray) -> bytes:
-    """How many tokens of a set fall into each bin, up to 255."""
-    counts = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=BINS)
+    """How many tokens of a set fall into each bin, up to 255.
+
+    There are ``BINS`` bins, doubled until each has ``TOKENS_PER_BIN`` tokens or less
+    on average or there are ``MOST_BINS``.
+    """
+    bins = BINS
+    while bins < MOST_BINS and len(tokens) > TOKENS_PER_BIN * bins:
+        bins *= 2
+    counts = np.bincount((tokens >> np.uint64(65 - bins.bit_length())).astype(np.int64),
+                         minlength=bins)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
@@ -172,7 +184,8 @@ def can_be_similar(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray
     Sets share at most the smaller count of each bin; a full bin tells nothing.
     """
     def sums(counts: np.ndarray) -> np.ndarray:
-        return counts.sum(1, dtype=np.uint16).astype(np.int64)  # at most 255 in each of 256 bins
+        narrow = counts.shape[1] <= BINS  # 255 in each of 256 bins fit in 16 bits
+        return counts.sum(1, dtype=np.uint16 if narrow else np.uint32).astype(np.int64)
 
     shared = sums(np.minimum(one, two))
     total = sums(one) + sums(two)
@@ -180,16 +193,30 @@ def can_be_similar(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray
     return full | (100 * shared >= percent * (total - shared))
 
 
-def _bin_matrix(bins: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(-1, BINS)
+def bin_matrix(bins: pa.Array, width: int) -> np.ndarray:
+    """The counts of each set in ``width`` bins; those of more bins are summed, up to 255."""
+    widths = pc.binary_length(bins).to_numpy()
+    matrix = np.empty((len(bins), width), np.uint8)
+    for own in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == own)
+        counts = np.frombuffer(b"".join(bins.take(pa.array(rows)).to_pylist()), np.uint8)
+        if own > width:
+            counts = np.minimum(counts.reshape(-1, own // width).sum(1, dtype=np.uint16), 255)
+        matrix[rows] = counts.reshape(-1, width)
+    return matrix
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs that can be similar by the bins of their tokens."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = can_be_similar(_bin_matrix(batch.column("one")),
-                                  _bin_matrix(batch.column("two")), percent)
+            one, two = batch.column("one"), batch.column("two")
+            widths = pc.min_element_wise(pc.binary_length(one), pc.binary_length(two)).to_numpy()
+            keep = np.zeros(len(batch), bool)
+            for width in np.unique(widths).tolist():
+                rows = np.flatnonzero(widths == width)
+                keep[rows] = can_be_similar(*(bin_matrix(bins.take(pa.array(rows)), width)
+                                              for bins in (one, two)), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     one, two = (nodes.select(F.col("node").alias(node), F.col("bins").alias(name))
@@ -314,6 +341,19 @@ def _pair_batch(node: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatc
     return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
 
+def _near_by_bins(bins: pa.Array, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which later members can be similar to a member; they come by size."""
+    widths = pc.binary_length(bins).to_numpy()
+    starts = {width: int(np.searchsorted(widths, width)) for width in np.unique(widths).tolist()}
+    counts = {width: bin_matrix(bins.slice(start), width) for width, start in starts.items()}
+
+    def near(k: int, others: np.ndarray) -> np.ndarray:
+        start, own = starts[int(widths[k])], counts[int(widths[k])]
+        return can_be_similar(own[k - start:k - start + 1], own[others - start], percent)
+
+    return near
+
+
 def _possible_between(places: DataFrame, labels: DataFrame, nodes: DataFrame,
                       percent: int) -> DataFrame:
     """Pairs that connect the labels in an entry whose members can be similar by their bins."""
@@ -321,13 +361,9 @@ def _possible_between(places: DataFrame, labels: DataFrame, nodes: DataFrame,
         for batch in batches:
             for members in batch.column("members"):
                 n, node, label, block = (np.array(members.values.field(k)) for k in range(4))
-                bins = _bin_matrix(members.values.field(4))
                 order = np.argsort(n, kind="stable")
-                n, node, label, block, bins = (x[order] for x in (n, node, label, block, bins))
-
-                def near(k: int, others: np.ndarray, bins: np.ndarray = bins) -> np.ndarray:
-                    return can_be_similar(bins[k:k + 1], bins[others], percent)
-
+                n, node, label, block = (x[order] for x in (n, node, label, block))
+                near = _near_by_bins(members.values.field(4).take(pa.array(order)), percent)
                 yield _pair_batch(node, connecting_pairs(n, label, block, percent, near))
 
     cells = _blocks(places, labels, F.lit(1), BLOCK).join(

@@ -27,7 +27,7 @@ from campuslens.session import checkpointed
 
 CAPACITY = 2048
 END_ID = 0
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 400_000
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
@@ -36,7 +36,8 @@ class TokenIds:
 
     Such a vocabulary never joins characters across white space, nor a letter
     with a sentence mark after it, so each distinct word is tokenized once and
-    its ids are kept for later texts, up to ``KEPT_WORDS`` words.
+    its ids are kept for later texts.  Beyond ``KEPT_WORDS`` words, those that came
+    in one slice of texts only are forgotten, and all if the others are still too many.
     """
 
     def __init__(self, vocabulary: str):
@@ -48,14 +49,28 @@ class TokenIds:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.starts = self.sizes = np.zeros(0, np.int32)
+        self.again = np.zeros(0, bool)
         self.ids = np.array([END_ID], np.uint32)
 
+    def _forget_rare(self) -> None:
+        again = self.again
+        if 2 * np.count_nonzero(again) > KEPT_WORDS:
+            self._forget()
+            return
+        starts, sizes = self.starts[again], self.sizes[again]
+        stops = 1 + np.cumsum(sizes, dtype=np.int32)
+        at = np.arange(1, 1 + sizes.sum()) + np.repeat(starts - (stops - sizes), sizes)
+        self.ids = np.concatenate([self.ids[:1], self.ids[at]])
+        self.hashes, self.starts, self.sizes = self.hashes[again], stops - sizes, sizes
+        self.again = np.zeros(len(sizes), bool)
+
     def _learn(self, words: Words, hashes: np.ndarray) -> None:
         distinct, sample = np.unique(hashes, return_index=True)
         at = np.searchsorted(self.hashes, distinct)
         new = np.append(self.hashes, np.uint64(0))[at] != distinct
         new |= at == len(self.hashes)
+        self.again[at[~new]] = True
         sample = sample[new]
         coded, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for k in range(0, len(sample), 2_000):
@@ -69,12 +84,13 @@ class TokenIds:
         self.hashes = np.insert(self.hashes, at[new], distinct[new])
         self.starts = np.insert(self.starts, at[new], starts)
         self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.again = np.insert(self.again, at[new], False)
         self.ids = np.concatenate([self.ids, *coded])
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end id, and their offsets."""
         if len(self.hashes) > KEPT_WORDS:
-            self._forget()
+            self._forget_rare()
         words = Words(texts, cut_marks=True)
         if b"<|" not in words.data.tobytes():  # special tokens are told apart by case
             words.lower()
@@ -83,7 +99,7 @@ class TokenIds:
         known = np.searchsorted(self.hashes, hashes)
         starts = np.insert(self.starts[known], words.first[1:], 0)
         sizes = np.insert(self.sizes[known], words.first[1:], 1)
-        stops = np.cumsum(sizes)
+        stops = np.cumsum(sizes, dtype=np.int64)
         at = np.arange(stops[-1]) + np.repeat(starts - (stops - sizes), sizes)
         text_ends = words.first[1:] + np.arange(len(texts))
         return self.ids[at], np.concatenate([[0], stops[text_ends]])

@@ -86,6 +86,19 @@ def test_words_are_tokenized_once_for_all_tasks_of_a_worker(tokenizer_file):
     assert offsets.tolist() == [0, len(ids) - 1, len(ids)]
 
 
+def test_only_words_that_come_again_stay_when_there_are_too_many(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 60)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokens = packing.TokenIds(file.read())
+    for k in range(30):
+        text = "common words, everywhere " + " ".join(f"rare{k}x{n}" for n in range(12))
+        ids, _ = tokens.of(pa.array([text], pa.large_string()))
+        assert ids.tolist() == [*tokens.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert len(tokens.hashes) <= 60 + 16
+    tokens._forget_rare()
+    assert len(tokens.hashes) == 4  # the three words and a comma
+
+
 def test_plan_places_every_piece():
     histogram = np.random.default_rng(3).poisson(4, 101)
     histogram[0] = 0

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from campuslens.llm import jaccard
@@ -78,6 +79,17 @@ def test_possible_pairs_of_an_entry_connect_its_members_once(spark):
     assert len(pairs) == 59
 
 
+def test_long_unlike_texts_are_told_apart_by_their_bins():
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 1 << 64, 9000, np.uint64)
+    unlike = draw.integers(0, 1 << 64, 8000, np.uint64)
+    near = np.append(base[:8200], unlike[:300])
+    bins = pa.array([jaccard.bin_counts(x) for x in (base, unlike, near, base[:7300])])
+    width = min(map(len, bins.to_pylist()))
+    one, *others = jaccard.bin_matrix(bins, width)
+    assert jaccard.can_be_similar(one[None], np.array(others), 80).tolist() == [False, True, True]
+
+
 @pytest.mark.parametrize("tokens", [500, 1 << 19])
 def test_groups_in_several_blocks_match_brute_force(spark, monkeypatch, tokens):
     monkeypatch.setattr(jaccard, "BLOCK_TOKENS", tokens)
